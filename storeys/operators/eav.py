@@ -134,6 +134,11 @@ def pivot_strict(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_title(entries: Column, title: str) -> Column:
+    """Entries whose title equals ``title``."""
+    return F.filter(entries, lambda x: x["title"] == F.lit(title))
+
+
 def pivot_first(values: DataFrame, keys: Sequence[str], rank: Column,
                 raw_titles: Sequence[str] = ()) -> DataFrame:
     """Pivot titled values to a map, the first value per title winning.
@@ -151,6 +156,5 @@ def pivot_first(values: DataFrame, keys: Sequence[str], rank: Column,
     first = F.filter(e, lambda x, i: (i == 0) | (x["title"] != _previous(e, i)["title"]))
     out = [*keys, F.map_from_entries(F.transform(first, lambda x: F.struct(x["title"], x["v"]))).alias("attrs")]
     for i, title in enumerate(raw_titles):
-        match = F.filter(first, lambda x, t=title: x["title"] == F.lit(t))
-        out.append(F.try_element_at(match, F.lit(1))["raw"].alias(f"raw_{i}"))
+        out.append(F.try_element_at(_with_title(first, title), F.lit(1))["raw"].alias(f"raw_{i}"))
     return g.select(*out)
