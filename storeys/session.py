@@ -31,24 +31,24 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
-    On a cluster this is a shared file system path configured by the
-    operators.  When it is unset (a local run or a test) a private folder is
-    created and registered, so ``checkpoint()`` keeps working.
+    On a cluster this is the shared file-system path named by
+    ``spark.checkpoint.dir``.  Only when the session names none (a local run
+    or a test) is a private folder created and registered, so
+    ``checkpoint()`` and written intermediate tables keep working.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="storeys-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="storeys-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "storeys") -> SparkSession:
+                  app_name: str = "storeys", conf: dict[str, str] | None = None) -> SparkSession:
     """A local session with the UI off, sized for tests and benchmarks."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -59,7 +59,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.driver.memory", os.environ.get("STOREYS_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in DEFAULTS.items():
+    for key, value in {**DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

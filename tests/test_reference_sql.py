@@ -1,0 +1,33 @@
+"""Each job with reference SQL returns exactly what the SQL returns, on clean and odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from storeys.plans import bundles, catalog, premises, sales, volumes
+from storeys.plans.reference_sql import available, reference_sql
+
+from conftest import assert_same, duck
+
+MODULES = [catalog, premises, sales, volumes, bundles]
+
+
+def job(name):
+    for m in MODULES:
+        fn = getattr(m, name, None)
+        if callable(fn):
+            return fn
+    return None
+
+
+NAMES = [n for n in available() if job(n) is not None]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sf001(spark, sf001, name):
+    assert_same(job(name)(spark, sf001), duck(sf001), reference_sql(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_odd(spark, odd, name):
+    assert_same(job(name)(spark, odd), duck(odd), reference_sql(name))
