@@ -14,21 +14,33 @@ from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
 from storeys.functions import parse_int, parse_number
-from storeys.operators.eav import pivot_strict, titled_values
+from storeys.operators.eav import ELEMENT_KEY, pivot_strict, titled_values
+from storeys.operators.joins import fits_broadcast, join_bounded
 
 SCOPE = ["construction_object_id", "stage"]
 PART_KEY = ["calc_id", "model_version_element_id"]
 
 
-def premise_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame) -> DataFrame:
+def premise_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
+                     calcs_bound: int | None = None) -> DataFrame:
     """One row per (scope, calc, element) of the chosen premises calculations,
     with ``attrs`` (title -> trimmed value) and ``conflicts`` (titles holding
-    two different values)."""
+    two different values).
+
+    ``calcs_bound`` is a proven upper bound on the rows of ``calcs``.  Within
+    the broadcast limit the chosen calculations are broadcast and the values
+    are never shuffled by calculation.  Beyond it the values are joined with a
+    shuffle and then repartitioned by element, so a calculation holding a
+    large share of the rows still spreads over all tasks in the pivot.
+    """
     chosen = calcs.select(*SCOPE, "calc_id")
-    values = titled_values(
+    titled = titled_values(
         param_values.select("calc_id", "model_version_element_id", "param_id", "value"),
         params, [V.PREMISE_FAMILY],
-    ).join(chosen, "calc_id")
+    )
+    values = join_bounded(titled, chosen, "calc_id", "inner", calcs_bound)
+    if not fits_broadcast(calcs_bound):
+        values = values.repartition(*ELEMENT_KEY)
     return pivot_strict(values, [*SCOPE, *PART_KEY])
 
 
@@ -52,13 +64,15 @@ def typed_parts(elements: DataFrame) -> DataFrame:
     return elements.select(*SCOPE, *PART_KEY, *cols, flags.alias("flags"))
 
 
-def premise_parts(param_values: DataFrame, params: DataFrame, calcs: DataFrame) -> DataFrame:
+def premise_parts(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
+                  calcs_bound: int | None = None) -> DataFrame:
     """Typed room parts of the chosen calculations, conflicting elements left out."""
-    e = premise_elements(param_values, params, calcs)
+    e = premise_elements(param_values, params, calcs, calcs_bound)
     return typed_parts(e.filter(F.size("conflicts") == 0))
 
 
-def premise_quarantine(param_values: DataFrame, params: DataFrame, calcs: DataFrame) -> DataFrame:
+def premise_quarantine(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
+                       calcs_bound: int | None = None) -> DataFrame:
     """Elements left out of the parts table, with the titles in conflict."""
-    e = premise_elements(param_values, params, calcs)
+    e = premise_elements(param_values, params, calcs, calcs_bound)
     return e.filter(F.size("conflicts") > 0).select(*SCOPE, *PART_KEY, "conflicts")

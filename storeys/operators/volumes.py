@@ -20,6 +20,7 @@ from storeys import vocabulary as V
 from storeys.functions import clean_text, exact_sum, floor_title, parse_number
 from storeys.operators import catalog as C
 from storeys.operators.eav import pivot_first, titled_values
+from storeys.operators.joins import join_bounded
 from storeys.sources.spec import spec_measures
 
 ELEMENT_KEY = ["calc_id", "model_version_element_id"]
@@ -38,16 +39,16 @@ def family_rank():
 
 
 def elements_of_class(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
-                      spec: DataFrame) -> DataFrame:
+                      spec: DataFrame, calcs_bound: int | None = None) -> DataFrame:
     """(calc_id, element) of the chosen calculations whose class name, trimmed,
     is a spec class.  Only the class-name parameter is read."""
     class_param = params.filter(
         (F.col("family") == "recognition") & (F.col("title") == V.ELEMENT_CLASS_TITLE)
     ).select("param_id")
     classes = spec.select("element_class").distinct()
+    rows = param_values.join(F.broadcast(class_param), "param_id", "left_semi")
     return (
-        param_values.join(F.broadcast(class_param), "param_id", "left_semi")
-        .join(calcs.select("calc_id"), "calc_id", "left_semi")
+        join_bounded(rows, calcs.select("calc_id"), "calc_id", "left_semi", calcs_bound)
         .join(F.broadcast(classes), F.trim(F.col("value")) == classes["element_class"], "left_semi")
         .select(*ELEMENT_KEY)
         .distinct()
@@ -56,7 +57,7 @@ def elements_of_class(param_values: DataFrame, params: DataFrame, calcs: DataFra
 
 def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
                     spec: DataFrame, object_sections: DataFrame, object_floors: DataFrame,
-                    construction_objects: DataFrame) -> DataFrame:
+                    construction_objects: DataFrame, calcs_bound: int | None = None) -> DataFrame:
     """The wide element table of the spec's classes for all buildings and stages.
 
     Per element the first non-null value of each title wins, in family order
@@ -65,13 +66,15 @@ def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame
     label and ``floor`` its normalised title.  Section and floor dimensions are
     left-joined, so unmatched elements keep nulls and repeated matches repeat
     the element.
+
+    ``calcs_bound`` bounds the rows of ``calcs`` (see
+    :mod:`storeys.operators.joins`).  The selected elements are joined on the
+    element key, so the pivot reuses that partitioning and a very large
+    calculation still spreads over all tasks.
     """
-    chosen = elements_of_class(param_values, params, calcs, spec)
-    values = (
-        titled_values(param_values.join(calcs.select("calc_id"), "calc_id", "left_semi"),
-                      params, V.VOLUME_FAMILIES)
-        .join(chosen, ELEMENT_KEY, "left_semi")
-    )
+    chosen = elements_of_class(param_values, params, calcs, spec, calcs_bound)
+    in_calcs = join_bounded(param_values, calcs.select("calc_id"), "calc_id", "left_semi", calcs_bound)
+    values = titled_values(in_calcs, params, V.VOLUME_FAMILIES).join(chosen, ELEMENT_KEY, "left_semi")
     wide = pivot_first(values, ELEMENT_KEY, family_rank(), raw_titles=[V.FLOOR_TITLE])
     lineage = calcs.select("calc_id", "construction_object_id", "stage", "model_id",
                            "model_name", "version_index")

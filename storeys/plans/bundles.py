@@ -117,7 +117,7 @@ def premises_report_bundle(spark: SparkSession, path: str, out: str | None = Non
     folder = run_folder(spark, out, "premises")
     t = tables(spark, path)
     calcs = premise_calcs(t)
-    elems = P.premise_elements(t.param_values, t.params, calcs)
+    elems = P.premise_elements(t.param_values, t.params, calcs, t.version_count)
     write_table(elems, f"{folder}/_elements")
     stored = spark.read.parquet(f"{folder}/_elements")
     write_table(P.typed_parts(stored.filter(F.size("conflicts") == 0)), f"{folder}/premise_parts")

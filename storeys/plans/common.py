@@ -25,7 +25,7 @@ def premise_calcs(t: Tables, version: int = C.LATEST) -> DataFrame:
 
 def parts(t: Tables, version: int = C.LATEST) -> DataFrame:
     """The premise parts table of every scope at its current version."""
-    return P.premise_parts(t.param_values, t.params, premise_calcs(t, version))
+    return P.premise_parts(t.param_values, t.params, premise_calcs(t, version), t.version_count)
 
 
 def volume_calcs(t: Tables) -> DataFrame:
@@ -42,5 +42,5 @@ def elements(t: Tables) -> DataFrame:
     """The volume elements table of the spec's classes."""
     return VO.volume_elements(
         t.param_values, t.params, volume_calcs(t), spec(t),
-        t.object_sections, t.object_floors, t.construction_objects,
+        t.object_sections, t.object_floors, t.construction_objects, t.version_count,
     )

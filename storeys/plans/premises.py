@@ -34,7 +34,7 @@ def premise_parts(spark: SparkSession, path: str, version: int = C.LATEST) -> Da
 def premise_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Elements left out of the parts table because a title holds two values."""
     t = tables(spark, path)
-    return P.premise_quarantine(t.param_values, t.params, premise_calcs(t))
+    return P.premise_quarantine(t.param_values, t.params, premise_calcs(t), t.version_count)
 
 
 def sellable_parts(spark: SparkSession, path: str) -> DataFrame:
