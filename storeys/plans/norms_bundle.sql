@@ -1,3 +1,2 @@
--- uses: takeoff_spec_clean, volume_elements, floor_totals
-SELECT element_class, measure, morphotype, floor_type, avg(total) AS norm, count(*) AS floors
-FROM floor_totals GROUP BY element_class, measure, morphotype, floor_type
+-- uses: takeoff_spec_clean, volume_elements, floor_totals, floor_norms
+SELECT * FROM floor_norms
