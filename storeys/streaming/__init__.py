@@ -1,0 +1,5 @@
+"""Streaming: refresh the premises parts of the scopes that new calculations touch."""
+
+from storeys.streaming.refresh import refresh_parts, refreshed_parts, touched_scopes
+
+__all__ = ["refresh_parts", "refreshed_parts", "touched_scopes"]
