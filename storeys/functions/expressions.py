@@ -14,6 +14,9 @@ from storeys import vocabulary as V
 # volumes with room to spare.
 EXACT = "decimal(18,6)"
 
+# A plain decimal number whose fraction, if any, is all zeros.
+WHOLE_PATTERN = r"^-?[0-9]+(\.0+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,17 +31,20 @@ def clean_text(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """A double when the whole text is a plain decimal number, else null.
 
-    The regular expression guards the cast: Spark's own cast would accept
-    forms such as ``1d`` or ``1e3`` and would fail in ANSI mode on junk.
+    The regular expression decides: Spark's own cast would also accept forms
+    such as ``1d`` or ``1e3``.  ``try_cast`` keeps junk from failing the job
+    in ANSI mode whatever order the expressions are evaluated in.
     """
     c = _col(c)
-    return F.when(c.rlike(V.NUMBER_PATTERN), c.cast("double"))
+    return F.when(c.rlike(V.NUMBER_PATTERN), c.try_cast("double"))
 
 
 def parse_int(c: Column | str) -> Column:
-    """An int when the text is a plain decimal number holding a whole value."""
-    d = parse_number(c)
-    return F.when((d == F.floor(d)) & (F.abs(d) < 2147483648.0), d.cast("int"))
+    """An int when the text is a plain decimal number holding a whole value
+    that fits an int (``2`` and ``2.00`` qualify, ``2.5`` does not)."""
+    c = _col(c)
+    d = c.try_cast("double")
+    return F.when(c.rlike(WHOLE_PATTERN) & (F.abs(d) < 2147483648.0), d.cast("int"))
 
 
 def round2(c: Column | str) -> Column:

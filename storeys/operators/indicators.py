@@ -3,14 +3,16 @@
 Forty-eight figures per section mix three grains: parts (room counts and
 areas), lots (flats by type, counted once however many parts they have) and
 floors (distinct floors).  The plan aggregates parts to (section, set, lot)
-first, so lot conditions become flags, then to the section in one
-conditional aggregate; floors come from a separate small aggregate on
-(section, floor).  A cell with no matching rows is null; the object total is
+first, so lot conditions become flags and each group notes its floors, then
+to the section in one conditional aggregate; distinct floors come from the
+noted floors, so the parts are aggregated only once.  A cell with no matching rows is null; the object total is
 the sum of the section cells.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def _rooms(*n: int) -> Column:
 
 
 # Lot-type flags of flats: (name, condition), in indicator order 6-22.
-def _flat_type_flags() -> list[tuple[str, Column]]:
+@functools.cache
+def _flat_type_flags() -> tuple[tuple[str, Column], ...]:
     flags = [
         ("one_room_flats", _types("С", "1С", "1К", "1Д", "СП", "СД") & _rooms(0, 1)),
         ("one_room_flats_1c", _types("1С", "1К", "1Д")),
@@ -49,7 +52,7 @@ def _flat_type_flags() -> list[tuple[str, Column]]:
             (f"{word}_room_flats_sd", _types("СД") & _rooms(n)),
             (f"{word}_room_flats_sp", _types("СП") & _rooms(n)),
         ]
-    return flags
+    return tuple(flags)
 
 
 def _count_or_null(c: Column) -> Column:
@@ -64,47 +67,64 @@ def _sum_or_null(cond: Column, value: str) -> Column:
     return F.when(F.count(F.when(cond, 1)) > 0, s)
 
 
-def section_indicators(parts: DataFrame) -> DataFrame:
-    """48 indicators per (scope, section) and per scope in total (``is_total``)."""
-    p = parts.filter(F.col("section").isNotNull())
+def _part_conditions() -> dict[str, Column]:
+    """Part-level figures (each part counted once): the matching condition."""
+    kind, name = F.col("kind"), F.col("name")
+    common = kind == V.KIND_COMMON
+    return {
+        "bicycle": common & F.coalesce(contains_ci("name", V.BICYCLE_WORD), F.lit(False)),
+        "stall": kind == V.KIND_STALL,
+        "common_out": common & F.coalesce(~in_parking(), F.lit(False)),
+        "common_in": common & F.coalesce(in_parking(), F.lit(False)),
+        "driveway": name.isin(V.DRIVEWAY_NAMES),
+        "technical": F.col("destination") == V.DEST_TECHNICAL,
+        "footprint": (F.col("destination") == V.DEST_GROSS) & (F.col("floor") == 1),
+    }
+
+
+@functools.cache
+def _lot_aggregates() -> tuple[Column, ...]:
+    """Aggregates per (scope, section, set, lot): lot flags, lot sums, part counts."""
     first = F.col("_first")
-    name, kind = F.col("name"), F.col("kind")
-    has_lot = F.col("lot_no").isNotNull()
     part_one = F.coalesce(F.col("lot_part_no").endswith(".1"), F.lit(False))
     area = F.col("area").cast(EXACT)
-    inside = F.coalesce(in_parking(), F.lit(False))
-    outside = F.coalesce(~in_parking(), F.lit(False))
-    bicycle = (kind == V.KIND_COMMON) & F.coalesce(contains_ci("name", V.BICYCLE_WORD), F.lit(False))
-    stall = kind == V.KIND_STALL
-    common = kind == V.KIND_COMMON
-    driveway = name.isin(V.DRIVEWAY_NAMES)
-    technical = F.col("destination") == V.DEST_TECHNICAL
-    footprint = (F.col("destination") == V.DEST_GROSS) & (F.col("floor") == 1)
-
-    type_flags = _flat_type_flags()
-    # Part-level figures (each part counted once): matching-row count and area.
-    part_conds = {
-        "bicycle": bicycle, "stall": stall, "common_out": common & outside,
-        "common_in": common & inside, "driveway": driveway, "technical": technical,
-        "footprint": footprint,
-    }
-    lot_aggs = [_flag(c).alias(n) for n, c in type_flags]
-    lot_aggs += [
+    aggs = [_flag(c).alias(n) for n, c in _flat_type_flags()]
+    aggs += [
         F.sum(F.when(part_one, F.col("living_area").cast(EXACT))).alias("living"),
         F.sum(F.when(part_one, F.col("indoor_area").cast(EXACT))).alias("indoor"),
         F.sum(F.when(part_one, F.col("weighted_area").cast(EXACT))).alias("weighted"),
         F.count(F.when(part_one, 1)).alias("n_part_one"),
         F.sum(area).alias("a"),
-        _flag(kind == V.KIND_MANAGEMENT).alias("management"),
+        _flag(F.col("kind") == V.KIND_MANAGEMENT).alias("management"),
+        F.max(F.coalesce(in_parking(), F.lit(False)).cast("int")).alias("inside"),
+        F.max(F.coalesce(~in_parking(), F.lit(False)).cast("int")).alias("outside"),
+        # Floors of the group's parts: at most the building's height.
+        F.collect_set("floor").alias("floors_seen"),
     ]
-    for n, c in part_conds.items():
-        lot_aggs.append(F.count(F.when(first & c, 1)).alias(f"n_{n}"))
-        lot_aggs.append(F.sum(F.when(first & c, area)).alias(f"a_{n}"))
-    per_lot = with_sets(p, keep_unsold=True).groupBy(*KEY, "set", "lot_no").agg(
-        *lot_aggs, F.max(inside.cast("int")).alias("inside"), F.max(outside.cast("int")).alias("outside")
-    )
+    for n, c in _part_conditions().items():
+        aggs.append(F.count(F.when(first & c, 1)).alias(f"n_{n}"))
+        aggs.append(F.sum(F.when(first & c, area)).alias(f"a_{n}"))
+    return tuple(aggs)
+
+
+def _lot_count(cond: Column) -> Column:
+    return _count_or_null(F.when(cond, 1))
+
 
+def _part_count(n: str) -> Column:
+    c = F.sum(F.col(f"n_{n}"))
+    return F.when(c > 0, c)
+
+
+def _part_sum(n: str) -> Column:
+    return F.when(F.sum(F.col(f"n_{n}")) > 0, F.coalesce(F.sum(F.col(f"a_{n}")), F.lit(0).cast(EXACT)))
+
+
+@functools.cache
+def _section_figures() -> tuple[Column, ...]:
+    """Aggregates per (scope, section) over the lot rows: one per figure."""
     s = F.col("set")
+    has_lot = F.col("lot_no").isNotNull()
     flat_lot = (s == "flat") & has_lot
     retail_lot = (s == "retail") & has_lot
     pantry_lot = (s == "pantry") & has_lot
@@ -112,96 +132,98 @@ def section_indicators(parts: DataFrame) -> DataFrame:
     pantry_in = pantry_lot & (F.col("inside") == 1)
     mgmt = retail_lot & (F.col("management") == 1)
 
-    def lot_count(cond: Column) -> Column:
-        return _count_or_null(F.when(cond, 1))
-
-    def lot_sum(cond: Column, value: str = "a") -> Column:
-        return _sum_or_null(cond, value)
-
-    def part_count(n: str) -> Column:
-        c = F.sum(F.col(f"n_{n}"))
-        return F.when(c > 0, c)
-
-    def part_sum(n: str) -> Column:
-        return F.when(F.sum(F.col(f"n_{n}")) > 0, F.coalesce(F.sum(F.col(f"a_{n}")), F.lit(0).cast(EXACT)))
-
     def flat_part_one_sum(value: str) -> Column:
         return F.when(F.sum(F.when(flat_lot, F.col("n_part_one"))) > 0,
                       F.coalesce(F.sum(F.when(flat_lot, F.col(value))), F.lit(0).cast(EXACT)))
 
-    figures = {
-        "footprint_area": part_sum("footprint"),
-        "flats": lot_count(flat_lot),
-    }
-    for n, _ in type_flags:
-        figures[n] = lot_count(flat_lot & (F.col(n) == 1))
+    figures = {"footprint_area": _part_sum("footprint"), "flats": _lot_count(flat_lot)}
+    for n, _ in _flat_type_flags():
+        figures[n] = _lot_count(flat_lot & (F.col(n) == 1))
     figures.update({
         "flat_living_area": flat_part_one_sum("living"),
         "flat_indoor_area": flat_part_one_sum("indoor"),
         "flat_weighted_area": flat_part_one_sum("weighted"),
-        "flat_area": lot_sum(flat_lot),
-        "retail_lots": lot_count(retail_lot),
-        "management_lots": lot_count(mgmt),
-        "pantry_lots": lot_count(pantry_lot),
-        "house_pantry_lots": lot_count(pantry_out),
-        "parking_pantry_lots": lot_count(pantry_in),
-        "bicycle_rooms": part_count("bicycle"),
-        "parking_stalls": part_count("stall"),
-        "retail_area": lot_sum(retail_lot),
-        "management_area": lot_sum(mgmt),
-        "pantry_area": lot_sum(pantry_lot),
-        "house_pantry_area": lot_sum(pantry_out),
-        "parking_pantry_area": lot_sum(pantry_in),
-        "bicycle_area": part_sum("bicycle"),
-        "stall_area": part_sum("stall"),
-        "house_common_rooms": part_count("common_out"),
-        "parking_common_rooms": part_count("common_in"),
-        "driveway_rooms": part_count("driveway"),
-        "house_common_area": part_sum("common_out"),
-        "_parking_common_area": part_sum("common_in"),
-        "_driveway_area": part_sum("driveway"),
-        "technical_rooms": part_count("technical"),
-        "technical_area": part_sum("technical"),
+        "flat_area": _sum_or_null(flat_lot, "a"),
+        "retail_lots": _lot_count(retail_lot),
+        "management_lots": _lot_count(mgmt),
+        "pantry_lots": _lot_count(pantry_lot),
+        "house_pantry_lots": _lot_count(pantry_out),
+        "parking_pantry_lots": _lot_count(pantry_in),
+        "bicycle_rooms": _part_count("bicycle"),
+        "parking_stalls": _part_count("stall"),
+        "retail_area": _sum_or_null(retail_lot, "a"),
+        "management_area": _sum_or_null(mgmt, "a"),
+        "pantry_area": _sum_or_null(pantry_lot, "a"),
+        "house_pantry_area": _sum_or_null(pantry_out, "a"),
+        "parking_pantry_area": _sum_or_null(pantry_in, "a"),
+        "bicycle_area": _part_sum("bicycle"),
+        "stall_area": _part_sum("stall"),
+        "house_common_rooms": _part_count("common_out"),
+        "parking_common_rooms": _part_count("common_in"),
+        "driveway_rooms": _part_count("driveway"),
+        "house_common_area": _part_sum("common_out"),
+        "_parking_common_area": _part_sum("common_in"),
+        "_driveway_area": _part_sum("driveway"),
+        "technical_rooms": _part_count("technical"),
+        "technical_area": _part_sum("technical"),
     })
-    sections = per_lot.groupBy(*KEY).agg(*[c.alias(n) for n, c in figures.items()])
+    return tuple(c.alias(n) for n, c in figures.items())
 
-    floors = p.groupBy(*KEY, "floor").agg(F.count(F.lit(1)).alias("_rows")).groupBy(*KEY).agg(
+
+def _net(a: str, b: str = "stall_area") -> Column:
+    """a - b floored at 0; 0 when only one side exists; null when neither."""
+    x, y = F.col(a), F.col(b)
+    return (
+        F.when(x.isNull() & y.isNull(), F.lit(None))
+        .when(x.isNull() | y.isNull(), F.lit(0))
+        .otherwise(F.greatest(x - y, F.lit(0)))
+    )
+
+
+def indicator_names() -> list[str]:
+    """Indicator names in report order (ordinal = position + 1)."""
+    return ["footprint_area", "top_floor", "floors", "underground_floors", "flats",
+            *[n for n, _ in _flat_type_flags()],
+            "flat_living_area", "flat_indoor_area", "flat_weighted_area", "flat_area",
+            "retail_lots", "management_lots", "pantry_lots", "house_pantry_lots",
+            "parking_pantry_lots", "bicycle_rooms", "parking_stalls", "retail_area",
+            "management_area", "pantry_area", "house_pantry_area", "parking_pantry_area",
+            "bicycle_area", "stall_area", "house_common_rooms", "parking_common_rooms",
+            "driveway_rooms", "house_common_area", "parking_common_net_area",
+            "driveway_net_area", "technical_rooms", "technical_area"]
+
+
+@functools.cache
+def _cells() -> Column:
+    """The 48 figures of a section as (ordinal, indicator, value) rows."""
+    computed = {"parking_common_net_area": _net("_parking_common_area"),
+                "driveway_net_area": _net("_driveway_area")}
+    return F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("ordinal"), F.lit(n).alias("indicator"),
+                 computed.get(n, F.col(n)).cast(EXACT).alias("value"))
+        for i, n in enumerate(indicator_names())
+    ]))
+
+
+def section_indicators(parts: DataFrame) -> DataFrame:
+    """48 indicators per (scope, section) and per scope in total (``is_total``)."""
+    p = parts.filter(F.col("section").isNotNull())
+    per_lot = with_sets(p, keep_unsold=True).groupBy(*KEY, "set", "lot_no").agg(*_lot_aggregates())
+    sections = per_lot.groupBy(*KEY).agg(*_section_figures())
+    floors = per_lot.select(*KEY, F.explode("floors_seen").alias("floor")).distinct().groupBy(*KEY).agg(
         F.max("floor").alias("top_floor"),
         _count_or_null(F.col("floor")).alias("floors"),
         _count_or_null(F.when(F.col("floor") < 0, 1)).alias("underground_floors"),
     )
-    g = sections.join(floors, KEY)
-
-    def net(a: str, b: str = "stall_area") -> Column:
-        """a - b floored at 0; 0 when only one side exists; null when neither."""
-        x, y = F.col(a), F.col(b)
-        return (
-            F.when(x.isNull() & y.isNull(), F.lit(None))
-            .when(x.isNull() | y.isNull(), F.lit(0))
-            .otherwise(F.greatest(x - y, F.lit(0)))
-        )
-
-    order = ["footprint_area", "top_floor", "floors", "underground_floors", "flats",
-             *[n for n, _ in type_flags],
-             "flat_living_area", "flat_indoor_area", "flat_weighted_area", "flat_area",
-             "retail_lots", "management_lots", "pantry_lots", "house_pantry_lots",
-             "parking_pantry_lots", "bicycle_rooms", "parking_stalls", "retail_area",
-             "management_area", "pantry_area", "house_pantry_area", "parking_pantry_area",
-             "bicycle_area", "stall_area", "house_common_rooms", "parking_common_rooms",
-             "driveway_rooms", "house_common_area", "parking_common_net_area",
-             "driveway_net_area", "technical_rooms", "technical_area"]
-    computed = {"parking_common_net_area": net("_parking_common_area"),
-                "driveway_net_area": net("_driveway_area")}
-    rows = [
-        F.struct(F.lit(i + 1).alias("ordinal"), F.lit(n).alias("indicator"),
-                 computed.get(n, F.col(n)).cast(EXACT).alias("value"))
-        for i, n in enumerate(order)
-    ]
-    cells = g.select(*KEY, F.inline(F.array(*rows)))
-    totals = cells.groupBy(*SCOPE, "ordinal", "indicator").agg(
-        F.coalesce(F.sum("value"), F.lit(0).cast(EXACT)).alias("value")
-    ).select(*SCOPE, F.lit(None).cast("string").alias("section"), "ordinal", "indicator", "value",
-             F.lit(True).alias("is_total"))
-    out = cells.withColumn("is_total", F.lit(False)).unionByName(totals)
-    return out.select(*SCOPE, "section", "ordinal", "indicator",
-                      F.col("value").cast("double").alias("value"), "is_total")
+    cells = sections.join(floors, KEY).select(*KEY, _cells())
+    # One aggregation yields both levels: each section's cell (a sum over one
+    # row) and the object total (the sum over its sections).
+    section = F.col("section")
+    g = cells.groupingSets(
+        [[*SCOPE, "ordinal", "indicator", section], [*SCOPE, "ordinal", "indicator"]],
+        *SCOPE, "ordinal", "indicator", section,
+    ).agg(F.sum("value").alias("value"), F.grouping("section").alias("_level"))
+    is_total = F.col("_level") == 1
+    value = F.when(is_total, F.coalesce(F.col("value"), F.lit(0).cast(EXACT))).otherwise(F.col("value"))
+    return g.select(*SCOPE, "section", "ordinal", "indicator", value.cast("double").alias("value"),
+                    is_total.alias("is_total"))

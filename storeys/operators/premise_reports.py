@@ -12,6 +12,7 @@ overload one task.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +43,7 @@ def set_condition(set_name: str) -> Column:
     return (F.col("destination") == V.SET_DESTINATIONS[set_name]) & not_common_sale()
 
 
+@functools.cache
 def set_names() -> Column:
     """Array of the sellable sets a part belongs to, in set order."""
     return F.array_compact(F.array(*[

@@ -9,6 +9,8 @@ vocabulary columns and leaves out elements with conflicting values, which
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,15 +55,24 @@ def _typed(attrs: Column, title: str, kind: str) -> Column:
     return v
 
 
-def typed_parts(elements: DataFrame) -> DataFrame:
-    """Vocabulary columns from an element's attrs, with the ``flags`` array:
-    the flag titles whose value is a nonzero number, sorted."""
+@functools.cache
+def part_columns() -> tuple[Column, ...]:
+    """The typed vocabulary columns and the ``flags`` array, read from ``attrs``.
+
+    They depend only on the vocabulary, so they are built once per process.
+    ``flags`` holds the flag titles whose value is a nonzero number, sorted.
+    """
     attrs = F.col("attrs")
     cols = [_typed(attrs, title, kind).alias(name) for name, title, kind in V.PREMISE_COLUMNS]
     flags = F.array_compact(F.array(*[
         F.when(parse_number(attrs[t]) != 0, F.lit(t)) for t in V.FLAG_TITLES
     ]))
-    return elements.select(*SCOPE, *PART_KEY, *cols, flags.alias("flags"))
+    return (*cols, flags.alias("flags"))
+
+
+def typed_parts(elements: DataFrame) -> DataFrame:
+    """Vocabulary columns and flags of each element."""
+    return elements.select(*SCOPE, *PART_KEY, *part_columns())
 
 
 def premise_parts(param_values: DataFrame, params: DataFrame, calcs: DataFrame,

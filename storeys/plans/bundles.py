@@ -9,6 +9,7 @@ Every output goes to a fresh folder; nothing existing is replaced.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from storeys.session import checkpoint_dir
 from storeys.sources.sinks import report_sink, run_folder, write_table
 from storeys.sources.snapshot import snapshot
 
+# Reports of a bundle written concurrently (separate Spark jobs).
+WRITERS = 4
+
 SNAPSHOT_SCHEMA = StructType([
     StructField(n, StringType(), True)
     for n in ("construction_object_id", "stage", "calc_id", "model_version_element_id",
@@ -124,10 +128,12 @@ def premises_report_bundle(spark: SparkSession, path: str, out: str | None = Non
     write_table(stored.filter(F.size("conflicts") > 0).select(*P.SCOPE, *P.PART_KEY, "conflicts"),
                 f"{folder}/premise_quarantine")
     parts = spark.read.parquet(f"{folder}/premise_parts")
-    names = ["premise_parts", "premise_quarantine"]
-    for name, df in premise_reports(parts).items():
-        write_table(df, f"{folder}/{name}")
-        names.append(name)
+    reports = premise_reports(parts)
+    # The reports are independent jobs over the written parts; submitting a
+    # few at once keeps the cluster busy while each one's small final stages run.
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        list(pool.map(lambda item: write_table(item[1], f"{folder}/{item[0]}"), reports.items()))
+    names = ["premise_parts", "premise_quarantine", *reports]
     scopes = parts.select(*R.SCOPE).distinct()
     view = spark.read.parquet(f"{folder}/crm_lot_view")
     reconciled = CR.crm_reconcile(CR.crm_clean(t.crm_lots), view, scopes).drop("_crm", "_bim")
