@@ -141,9 +141,15 @@ def floor_norms(totals: DataFrame) -> DataFrame:
 
 
 def floor_deviations(totals: DataFrame, norms: DataFrame | None = None) -> DataFrame:
-    """Each floor total against its group's norm, as an absolute percentage."""
+    """Each floor total against its group's norm, as an absolute percentage.
+
+    Norms hold one row per (class, measure, morphotype, floor type): spec
+    classes and measures come from the fixed spec, morphotypes and floor types
+    from their dictionaries, so the norms are bounded by dictionary sizes and
+    broadcast; the floor totals are never shuffled by group.
+    """
     norms = floor_norms(totals) if norms is None else norms
-    d = totals.join(norms.select(*GROUP, "norm"), GROUP)
+    d = totals.join(F.broadcast(norms.select(*GROUP, "norm")), GROUP)
     return d.select(
         "element_class", "measure", "construction_object_id", "object_name", "stage",
         "morphotype", "section", "floor", "floor_type", "total", "norm",

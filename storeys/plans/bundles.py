@@ -18,10 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from storeys.operators import crm as CR
 from storeys.operators import indicators as I
 from storeys.operators import premise_reports as R
-from storeys.operators import premises as P
 from storeys.operators import volumes as VO
 from storeys.operators.eav import titled_values
 from storeys.plans.common import elements, premise_calcs, spec, tables
+from storeys.plans.premises import write_parts
 from storeys.session import checkpoint_dir
 from storeys.sources.sinks import report_sink, run_folder, write_table
 from storeys.sources.snapshot import snapshot
@@ -120,14 +120,7 @@ def premises_report_bundle(spark: SparkSession, path: str, out: str | None = Non
     """
     folder = run_folder(spark, out, "premises")
     t = tables(spark, path)
-    calcs = premise_calcs(t)
-    elems = P.premise_elements(t.param_values, t.params, calcs, t.version_count)
-    write_table(elems, f"{folder}/_elements")
-    stored = spark.read.parquet(f"{folder}/_elements")
-    write_table(P.typed_parts(stored.filter(F.size("conflicts") == 0)), f"{folder}/premise_parts")
-    write_table(stored.filter(F.size("conflicts") > 0).select(*P.SCOPE, *P.PART_KEY, "conflicts"),
-                f"{folder}/premise_quarantine")
-    parts = spark.read.parquet(f"{folder}/premise_parts")
+    parts = write_parts(spark, path, folder)
     reports = premise_reports(parts)
     # The reports are independent jobs over the written parts; submitting a
     # few at once keeps the cluster busy while each one's small final stages run.

@@ -12,6 +12,7 @@ from storeys.operators import indicators as I
 from storeys.operators import premise_reports as R
 from storeys.operators import premises as P
 from storeys.plans.common import parts, premise_calcs, tables
+from storeys.sources.sinks import read_written, run_folder, write_clustered, write_table
 
 PARTS_COLUMNS = ["construction_object_id", "stage", "calc_id", "model_version_element_id",
                  "name", "destination", "kind", "category", "lot_no", "lot_part_no", "premise_no",
@@ -26,9 +27,34 @@ def _parts(spark: SparkSession, path: str) -> DataFrame:
     return parts(tables(spark, path))
 
 
-def premise_parts(spark: SparkSession, path: str, version: int = C.LATEST) -> DataFrame:
-    """Typed wide table of room parts of every building and stage at its current version."""
-    return parts(tables(spark, path), version).select(*PARTS_COLUMNS)
+def write_parts(spark: SparkSession, path: str, folder: str, version: int = C.LATEST) -> DataFrame:
+    """Pivot the current calculations once and write the parts table and its quarantine.
+
+    The pivoted elements are written first (``_elements``); the typed parts
+    (stage folders, range-clustered by building) and the quarantined elements
+    with their conflicting titles are both derived from that written table,
+    so the pivot runs once and later steps never recompute it.  Returns the
+    written parts.
+    """
+    t = tables(spark, path)
+    elems = P.premise_elements(t.param_values, t.params, premise_calcs(t, version), t.version_count)
+    write_table(elems, f"{folder}/_elements")
+    stored = spark.read.parquet(f"{folder}/_elements")
+    typed = P.typed_parts(stored.filter(F.size("conflicts") == 0)).select(*PARTS_COLUMNS)
+    write_clustered(typed, f"{folder}/premise_parts", [*P.SCOPE, *P.PART_KEY], partition_by="stage")
+    write_table(stored.filter(F.size("conflicts") > 0).select(*P.SCOPE, *P.PART_KEY, "conflicts"),
+                f"{folder}/premise_quarantine")
+    return read_written(spark, f"{folder}/premise_parts", typed)
+
+
+def premise_parts(spark: SparkSession, path: str, version: int = C.LATEST, out: str | None = None) -> DataFrame:
+    """Typed wide table of room parts of every building and stage at its current version.
+
+    The table is written by scope (with the quarantined elements beside it)
+    to ``out``, or to a fresh folder under the session's checkpoint folder,
+    and returned as written.
+    """
+    return write_parts(spark, path, run_folder(spark, out, "premise-parts"), version)
 
 
 def premise_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from storeys.operators import catalog as C
 from storeys.operators import quality as Q
 from storeys.operators import volumes as VO
 from storeys.plans.common import elements, spec, tables
+from storeys.sources.sinks import read_written, report_sink, run_folder, write_clustered
 from storeys.sources.spec import takeoff_spec_clean as clean_spec
 
 
@@ -16,9 +17,17 @@ def takeoff_spec_clean(spark: SparkSession, path: str) -> DataFrame:
     return clean_spec(tables(spark, path).takeoff_spec)
 
 
-def volume_elements(spark: SparkSession, path: str) -> DataFrame:
-    """Wide table of the spec classes' elements with lineage and location context."""
-    return elements(tables(spark, path))
+def volume_elements(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Wide table of the spec classes' elements with lineage and location context.
+
+    The table is written (range-clustered by building, stage and element) to
+    ``out`` or a fresh folder under the checkpoint folder, and returned as
+    written.
+    """
+    e = elements(tables(spark, path))
+    folder = run_folder(spark, out, "volume-elements")
+    write_clustered(e, folder, ["construction_object_id", "stage", "calc_id", "model_version_element_id"])
+    return read_written(spark, folder, e)
 
 
 def floor_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -47,32 +56,39 @@ def floor_distribution_approx(spark: SparkSession, path: str) -> DataFrame:
     return VO.floor_distribution_approx(floor_totals(spark, path))
 
 
-def bill_of_quantities(spark: SparkSession, path: str) -> DataFrame:
-    """Per spec row, measures totalled by building name, stage and the row's group keys."""
+def bill_of_quantities(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Per spec row, measures totalled by building name, stage and the row's group keys.
+
+    One output per element class is written to ``out`` or a fresh folder under
+    the checkpoint folder; the written rows are returned.
+    """
     t = tables(spark, path)
-    return VO.bill_of_quantities(elements(t), spec(t), C.object_releases(t.construction_objects))
+    boq = VO.bill_of_quantities(elements(t), spec(t), C.object_releases(t.construction_objects))
+    folder = run_folder(spark, out, "bill-of-quantities")
+    report_sink(boq, folder)
+    return read_written(spark, folder, boq)
 
 
 def model_element_counts(spark: SparkSession, path: str) -> DataFrame:
     """Quality log: elements per model name and version."""
-    return Q.model_element_counts(volume_elements(spark, path))
+    return Q.model_element_counts(elements(tables(spark, path)))
 
 
 def section_morphotypes(spark: SparkSession, path: str) -> DataFrame:
     """Quality log: elements per model, section and morphotype."""
-    return Q.section_morphotypes(volume_elements(spark, path))
+    return Q.section_morphotypes(elements(tables(spark, path)))
 
 
 def missing_locations(spark: SparkSession, path: str) -> DataFrame:
     """Quality log: elements without a section or a floor."""
-    return Q.missing_locations(volume_elements(spark, path))
+    return Q.missing_locations(elements(tables(spark, path)))
 
 
 def unmapped_locations(spark: SparkSession, path: str) -> DataFrame:
     """Quality log: located elements whose section or floor is not mapped."""
-    return Q.unmapped_locations(volume_elements(spark, path))
+    return Q.unmapped_locations(elements(tables(spark, path)))
 
 
 def null_profile(spark: SparkSession, path: str) -> DataFrame:
     """Missing values per column of the element table."""
-    return Q.null_profile(volume_elements(spark, path))
+    return Q.null_profile(elements(tables(spark, path)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +36,23 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt:
 def report_sink(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one output per element class."""
     write_table(df, path, "element_class", fmt)
+
+
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partition_by: str | None = None) -> None:
+    """Write rows range-partitioned and sorted on ``keys``.
+
+    Each file then holds a contiguous range of keys, so readers filtering on
+    a building prune files by their min/max statistics, and a key holding a
+    large share of the rows is split over several tasks and files instead of
+    one.
+    """
+    w = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back a written table with the schema and column order of ``like``
+    (partition columns keep their declared types)."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)

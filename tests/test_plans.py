@@ -8,14 +8,30 @@ import re
 
 import pytest
 
+from storeys.operators import volumes as VO
+from storeys.operators.catalog import object_releases
 from storeys.plans import catalog, premises, sales, volumes
+from storeys.plans.common import elements, parts, spec, tables
+
+
+def pivoted_parts(spark, path):
+    return parts(tables(spark, path))
+
+
+def element_table(spark, path):
+    return elements(tables(spark, path))
+
+
+def quantities(spark, path):
+    t = tables(spark, path)
+    return VO.bill_of_quantities(elements(t), spec(t), object_releases(t.construction_objects))
 
 JOBS = [
     catalog.resolve_model_stages, catalog.eav_conflicts, catalog.search_parameters,
-    premises.premise_parts, premises.sellable_summary, premises.section_indicators,
+    pivoted_parts, premises.sellable_summary, premises.section_indicators,
     premises.budget_inputs, premises.window_orientation, premises.technical_register,
-    sales.crm_reconcile, volumes.volume_elements, volumes.bill_of_quantities,
-    volumes.floor_distribution, volumes.null_profile,
+    sales.crm_reconcile, element_table, quantities,
+    volumes.floor_distribution, volumes.floor_deviations, volumes.null_profile,
 ]
 
 
@@ -34,14 +50,14 @@ def test_no_products_or_python(spark, sf001, job):
 
 
 def test_value_scan_reads_only_needed_columns(spark, sf001):
-    text = plan(premises.premise_parts(spark, sf001))
+    text = plan(pivoted_parts(spark, sf001))
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema") and "model_version_element_id" in line]
     assert scans
     assert all("value_id" not in s for s in scans)
 
 
 def test_chosen_calculations_broadcast_within_bound(spark, sf001):
-    text = plan(premises.premise_parts(spark, sf001))
+    text = plan(pivoted_parts(spark, sf001))
     # The values are never shuffled by calculation alone: one large
     # calculation would then be pivoted by a single task.
     assert not re.search(r"hashpartitioning\(calc_id#\d+, \d+\)", text)
