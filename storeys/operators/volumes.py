@@ -55,17 +55,63 @@ def elements_of_class(param_values: DataFrame, params: DataFrame, calcs: DataFra
     )
 
 
+def element_values(param_values: DataFrame, params: DataFrame, calcs: DataFrame, chosen: DataFrame,
+                   calcs_bound: int | None = None) -> DataFrame:
+    """Titled values of the chosen elements in the four families, stacked.
+
+    Each row carries ``family`` and ``family_rank`` (0 recognition, 1
+    standard, 2 calculation, 3 location: the precedence of the first-wins
+    pivot).  ``chosen`` holds (calc_id, model_version_element_id).
+    """
+    in_calcs = join_bounded(param_values, calcs.select("calc_id"), "calc_id", "left_semi", calcs_bound)
+    return (
+        titled_values(in_calcs, params, V.VOLUME_FAMILIES)
+        .join(chosen, ELEMENT_KEY, "left_semi")
+        .select(*ELEMENT_KEY, "value_id", "param_id", "family", "title", "value",
+                family_rank().alias("family_rank"))
+    )
+
+
+LINEAGE = ["construction_object_id", "object_name", "stage", "model_id", "model_name", "version_index"]
+
+
+def element_lineage(elements: DataFrame, calcs: DataFrame, construction_objects: DataFrame) -> DataFrame:
+    """Elements (any frame with calc_id) with their building, building name,
+    stage, model name and version; the frame's own columns are kept."""
+    lineage = calcs.select("calc_id", "construction_object_id", "stage", "model_id", "model_name",
+                           "version_index")
+    names = construction_objects.select("construction_object_id", F.col("name").alias("object_name"))
+    return elements.join(lineage, "calc_id").join(names, "construction_object_id", "left")
+
+
+def enrich_location(elements: DataFrame, object_sections: DataFrame, object_floors: DataFrame) -> DataFrame:
+    """Add section and floor context: the section of the same building whose
+    title equals ``section``, then that section's floor titled ``floor``.
+
+    Both joins are left joins: unmatched elements keep nulls, and repeated
+    matches repeat the element.
+    """
+    sections = C.section_dim(object_sections)
+    floors = C.floor_dim(object_sections, object_floors).select(
+        "construction_object_section_id", "floor", "floor_type", "floor_is_parking"
+    )
+    return (
+        elements.join(sections, ["construction_object_id", "section"], "left")
+        .join(floors, ["construction_object_section_id", "floor"], "left")
+    )
+
+
 def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
                     spec: DataFrame, object_sections: DataFrame, object_floors: DataFrame,
                     construction_objects: DataFrame, calcs_bound: int | None = None) -> DataFrame:
     """The wide element table of the spec's classes for all buildings and stages.
 
-    Per element the first non-null value of each title wins, in family order
-    recognition, standard, calculation, location, then smallest value_id.
-    ``section`` is the location section title, ``floor_label`` the raw floor
-    label and ``floor`` its normalised title.  Section and floor dimensions are
-    left-joined, so unmatched elements keep nulls and repeated matches repeat
-    the element.
+    Steps: select elements by class (:func:`elements_of_class`), read their
+    values in the four families (:func:`element_values`), pivot with the first
+    non-null value per title winning in family order, then smallest value_id,
+    add lineage (:func:`element_lineage`) and locations
+    (:func:`enrich_location`).  ``section`` is the location section title,
+    ``floor_label`` the raw floor label and ``floor`` its normalised title.
 
     ``calcs_bound`` bounds the rows of ``calcs`` (see
     :mod:`storeys.operators.joins`).  The selected elements are joined on the
@@ -73,38 +119,22 @@ def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame
     calculation still spreads over all tasks.
     """
     chosen = elements_of_class(param_values, params, calcs, spec, calcs_bound)
-    in_calcs = join_bounded(param_values, calcs.select("calc_id"), "calc_id", "left_semi", calcs_bound)
-    values = titled_values(in_calcs, params, V.VOLUME_FAMILIES).join(chosen, ELEMENT_KEY, "left_semi")
-    wide = pivot_first(values, ELEMENT_KEY, family_rank(), raw_titles=[V.FLOOR_TITLE])
-    lineage = calcs.select("calc_id", "construction_object_id", "stage", "model_id",
-                           "model_name", "version_index")
-    names = construction_objects.select("construction_object_id", F.col("name").alias("object_name"))
-    e = (
-        wide.join(lineage, "calc_id")
-        .join(names, "construction_object_id", "left")
-        .select(
-            "construction_object_id", "object_name", "stage", "model_id", "model_name",
-            "version_index", *ELEMENT_KEY,
-            F.col("attrs")[V.ELEMENT_CLASS_TITLE].alias("element_class"),
-            F.col("attrs")[V.SECTION_TITLE].alias("section"),
-            F.col("raw_0").alias("floor_label"),
-            floor_title("raw_0").alias("floor"),
-            "attrs",
-        )
+    values = element_values(param_values, params, calcs, chosen, calcs_bound)
+    wide = pivot_first(values, ELEMENT_KEY, F.col("family_rank"), raw_titles=[V.FLOOR_TITLE])
+    e = element_lineage(wide, calcs, construction_objects).select(
+        "construction_object_id", "object_name", "stage", "model_id", "model_name",
+        "version_index", *ELEMENT_KEY,
+        F.col("attrs")[V.ELEMENT_CLASS_TITLE].alias("element_class"),
+        F.col("attrs")[V.SECTION_TITLE].alias("section"),
+        F.col("raw_0").alias("floor_label"),
+        floor_title("raw_0").alias("floor"),
+        "attrs",
     )
-    sections = C.section_dim(object_sections)
-    floors = C.floor_dim(object_sections, object_floors).select(
-        "construction_object_section_id", "floor", "floor_type", "floor_is_parking"
-    )
-    return (
-        e.join(sections, ["construction_object_id", "section"], "left")
-        .join(floors, ["construction_object_section_id", "floor"], "left")
-        .select(
-            "construction_object_id", "object_name", "stage", "model_id", "model_name",
-            "version_index", *ELEMENT_KEY, "element_class", "section", "floor_label", "floor",
-            "construction_object_section_id", "morphotype", "section_is_parking",
-            "floor_type", "floor_is_parking", "attrs",
-        )
+    return enrich_location(e, object_sections, object_floors).select(
+        "construction_object_id", "object_name", "stage", "model_id", "model_name",
+        "version_index", *ELEMENT_KEY, "element_class", "section", "floor_label", "floor",
+        "construction_object_section_id", "morphotype", "section_is_parking",
+        "floor_type", "floor_is_parking", "attrs",
     )
 
 

@@ -13,15 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from storeys.operators import crm as CR
 from storeys.operators import indicators as I
 from storeys.operators import premise_reports as R
 from storeys.operators import volumes as VO
-from storeys.operators.eav import titled_values
-from storeys.plans.common import elements, premise_calcs, spec, tables
-from storeys.plans.premises import write_parts
+from storeys.plans.common import elements, spec, tables
+from storeys.plans.premises import SNAPSHOT_SCHEMA, premise_value_rows, write_parts
 from storeys.session import checkpoint_dir
 from storeys.sources.sinks import report_sink, run_folder, write_table
 from storeys.sources.snapshot import snapshot
@@ -29,30 +27,6 @@ from storeys.sources.snapshot import snapshot
 # Reports of a bundle written concurrently (separate Spark jobs).
 WRITERS = 4
 
-SNAPSHOT_SCHEMA = StructType([
-    StructField(n, StringType(), True)
-    for n in ("construction_object_id", "stage", "calc_id", "model_version_element_id",
-              "param_id", "title", "value")
-])
-
-
-def premise_value_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Titled value rows of every scope's current premises calculation.
-
-    One row per distinct (calc, element, parameter, value), values as stored;
-    the title is null when the dictionary lacks the parameter.
-    """
-    t = tables(spark, path)
-    calcs = premise_calcs(t).select("construction_object_id", "stage", "calc_id")
-    rows = titled_values(
-        t.param_values.select("calc_id", "model_version_element_id", "param_id", "value"),
-        t.params, how="left",
-    ).join(calcs, "calc_id")
-    return rows.select(*SNAPSHOT_SCHEMA.names).dropDuplicates(
-        ["calc_id", "model_version_element_id", "param_id", "value"]
-    )
-
-
 def eav_snapshot(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
     """The premises value snapshot, written once and read back.
 

@@ -6,14 +6,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from storeys.operators import catalog as C
 from storeys.operators import indicators as I
 from storeys.operators import premise_reports as R
 from storeys.operators import premises as P
+from storeys.operators.eav import titled_values
 from storeys.plans.common import parts, premise_calcs, tables
 from storeys.sources.sinks import read_written, run_folder, write_clustered, write_table
 
+SNAPSHOT_SCHEMA = StructType([
+    StructField(n, StringType(), True)
+    for n in ("construction_object_id", "stage", "calc_id", "model_version_element_id",
+              "param_id", "title", "value")
+])
+
+
+def premise_value_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Titled value rows of every scope's current premises calculation.
+
+    One row per distinct (calc, element, parameter, value), values as stored;
+    the title is null when the dictionary lacks the parameter.
+    """
+    t = tables(spark, path)
+    calcs = premise_calcs(t).select("construction_object_id", "stage", "calc_id")
+    rows = titled_values(
+        t.param_values.select("calc_id", "model_version_element_id", "param_id", "value"),
+        t.params, how="left",
+    ).join(calcs, "calc_id")
+    return rows.select(*SNAPSHOT_SCHEMA.names).dropDuplicates(
+        ["calc_id", "model_version_element_id", "param_id", "value"]
+    )
+
+
 PARTS_COLUMNS = ["construction_object_id", "stage", "calc_id", "model_version_element_id",
                  "name", "destination", "kind", "category", "lot_no", "lot_part_no", "premise_no",
                  "section", "section_no", "floor", "lot_index", "position", "flat_type", "sales_type",
@@ -83,6 +109,16 @@ def sellable_summary(spark: SparkSession, path: str) -> DataFrame:
     return R.sellable_summary(_parts(spark, path))
 
 
+def lot_count(spark: SparkSession, path: str) -> DataFrame:
+    """Number of distinct lots per scope and sellable set."""
+    return R.sellable_summary(_parts(spark, path)).select(*R.SCOPE, "set", "lots")
+
+
+def premise_values(spark: SparkSession, path: str) -> DataFrame:
+    """Titled value rows of every scope's current premises calculation."""
+    return premise_value_rows(spark, path)
+
+
 def flat_type_mix(spark: SparkSession, path: str) -> DataFrame:
     """Flats per flat type, by design typology and by sales type."""
     return R.flat_type_mix(_parts(spark, path))

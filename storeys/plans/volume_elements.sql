@@ -1,36 +1,8 @@
--- uses: takeoff_spec_clean
-WITH scopes AS (
-  SELECT ms.model_stage_id, ms.construction_object_id, s.title AS stage
-  FROM model_stages ms JOIN stages s ON s.stage_id = ms.stage_id
-), latest AS (
-  SELECT sc.construction_object_id, sc.stage, m.model_id, m.name AS model_name, v.model_version_id, v.version_index
-  FROM models m
-  JOIN model_versions v ON v.model_id = m.model_id
-  LEFT JOIN scopes sc ON sc.model_stage_id = m.model_stage_id
-  WHERE m.model_type = 'volumes' AND m.is_archived IS NULL
-  QUALIFY v.version_index = max(v.version_index) OVER (PARTITION BY m.model_stage_id, m.name)
-), newest AS (
-  SELECT model_version_id, calc_id FROM calcs
-  QUALIFY row_number() OVER (PARTITION BY model_version_id ORDER BY created_at DESC NULLS LAST, calc_id) = 1
-), vcalcs AS (
-  SELECT l.*, n.calc_id FROM latest l JOIN newest n ON n.model_version_id = l.model_version_id
-), chosen AS (
-  SELECT DISTINCT pv.calc_id, pv.model_version_element_id
-  FROM param_values pv
-  JOIN params p ON p.param_id = pv.param_id AND p.family = 'recognition' AND p.title = 'Имя СК'
-  WHERE pv.calc_id IN (SELECT calc_id FROM vcalcs)
-    AND trim(pv.value) IN (SELECT element_class FROM takeoff_spec_clean)
-), vals AS (
-  SELECT pv.calc_id, pv.model_version_element_id, p.title,
-         CASE p.family WHEN 'recognition' THEN 0 WHEN 'standard' THEN 1 WHEN 'calculation' THEN 2 ELSE 3 END AS rnk,
-         pv.value_id, pv.value
-  FROM param_values pv
-  JOIN params p ON p.param_id = pv.param_id AND p.family IN ('recognition', 'standard', 'calculation', 'location')
-  JOIN chosen c ON c.calc_id = pv.calc_id AND c.model_version_element_id = pv.model_version_element_id
-), firsts AS (
-  SELECT * FROM vals
+-- uses: takeoff_spec_clean, volume_calcs, elements_of_class, element_values
+WITH firsts AS (
+  SELECT * FROM element_values
   QUALIFY row_number() OVER (PARTITION BY calc_id, model_version_element_id, title
-                             ORDER BY rnk, value_id, trim(value), value) = 1
+                             ORDER BY family_rank, value_id, trim(value), value) = 1
 ), wide AS (
   SELECT calc_id, model_version_element_id,
          map_from_entries(list((title, trim(value)))) AS attrs,
@@ -42,7 +14,7 @@ WITH scopes AS (
   SELECT c.construction_object_id, o.name AS object_name, c.stage, c.model_id, c.model_name, c.version_index,
          w.calc_id, w.model_version_element_id, w.element_class, w.section, w.floor_label,
          nullif(regexp_extract(w.floor_label, 'Этаж[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]-?[0-9]+'), '') AS floor, w.attrs
-  FROM wide w JOIN vcalcs c ON c.calc_id = w.calc_id
+  FROM wide w JOIN volume_calcs c ON c.calc_id = w.calc_id
   LEFT JOIN construction_objects o ON o.construction_object_id = c.construction_object_id
 )
 SELECT l.construction_object_id, l.object_name, l.stage, l.model_id, l.model_name, l.version_index,

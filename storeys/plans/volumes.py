@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeys.operators import catalog as C
 from storeys.operators import quality as Q
 from storeys.operators import volumes as VO
-from storeys.plans.common import elements, spec, tables
+from storeys.plans.common import elements, spec, tables, volume_calcs
 from storeys.sources.sinks import read_written, report_sink, run_folder, write_clustered
 from storeys.sources.spec import takeoff_spec_clean as clean_spec
 
@@ -30,6 +30,35 @@ def volume_elements(spark: SparkSession, path: str, out: str | None = None) -> D
     return read_written(spark, folder, e)
 
 
+def _chosen(t):
+    return VO.elements_of_class(t.param_values, t.params, volume_calcs(t), spec(t), t.version_count)
+
+
+def elements_of_class(spark: SparkSession, path: str) -> DataFrame:
+    """(calc_id, element) of the latest volumes calculations whose class is a spec class."""
+    return _chosen(tables(spark, path))
+
+
+def element_values(spark: SparkSession, path: str) -> DataFrame:
+    """Titled values of those elements in the four families, with family precedence."""
+    t = tables(spark, path)
+    return VO.element_values(t.param_values, t.params, volume_calcs(t), _chosen(t), t.version_count)
+
+
+def element_lineage(spark: SparkSession, path: str) -> DataFrame:
+    """Each selected element with its building, building name, stage, model and version."""
+    t = tables(spark, path)
+    return VO.element_lineage(_chosen(t), volume_calcs(t), t.construction_objects).select(
+        *VO.LINEAGE, *VO.ELEMENT_KEY
+    )
+
+
+def fill_defaults(spark: SparkSession, path: str) -> DataFrame:
+    """The element table with missing morphotype, section, floor and floor type
+    replaced by the missing marker, as the volume reports see it."""
+    return VO.fill_defaults(elements(tables(spark, path)))
+
+
 def floor_totals(spark: SparkSession, path: str) -> DataFrame:
     """Total of each spec measure per class, building, stage, section and floor."""
     t = tables(spark, path)
