@@ -96,6 +96,7 @@ def _lot_aggregates() -> tuple[Column, ...]:
         F.count(F.when(part_one, 1)).alias("n_part_one"),
         F.sum(area).alias("a"),
         _flag(F.col("kind") == V.KIND_MANAGEMENT).alias("management"),
+        F.sum(F.when(F.col("kind") == V.KIND_MANAGEMENT, area)).alias("a_management"),
         F.max(F.coalesce(in_parking(), F.lit(False)).cast("int")).alias("inside"),
         F.max(F.coalesce(~in_parking(), F.lit(False)).cast("int")).alias("outside"),
         # Floors of the group's parts: at most the building's height.
@@ -152,7 +153,7 @@ def _section_figures() -> tuple[Column, ...]:
         "bicycle_rooms": _part_count("bicycle"),
         "parking_stalls": _part_count("stall"),
         "retail_area": _sum_or_null(retail_lot, "a"),
-        "management_area": _sum_or_null(mgmt, "a"),
+        "management_area": _sum_or_null(mgmt, "a_management"),
         "pantry_area": _sum_or_null(pantry_lot, "a"),
         "house_pantry_area": _sum_or_null(pantry_out, "a"),
         "parking_pantry_area": _sum_or_null(pantry_in, "a"),
