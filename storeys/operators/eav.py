@@ -79,13 +79,19 @@ def infer_numeric(param_values: DataFrame, params: DataFrame) -> DataFrame:
     """Whether every non-empty value of each (family, title) is a plain number.
 
     This is the rule that decides a wide column's type: one non-number makes
-    the whole column text.
+    the whole column text.  Each row is reduced to two flags before copies
+    are removed, so the de-duplicating shuffle carries ids and flags, not the
+    value texts.
     """
     t = clean_text("value")
-    rows = titled_values(param_values.dropDuplicates(["value_id"]), params)
-    return rows.groupBy("family", "title").agg(
-        F.count(t).alias("values"),
-        F.count(F.when(t.rlike(V.NUMBER_PATTERN), 1)).alias("numeric_values"),
+    flags = param_values.select(
+        "value_id", "param_id",
+        t.isNotNull().cast("int").alias("_filled"),
+        F.coalesce(t.rlike(V.NUMBER_PATTERN), F.lit(False)).cast("int").alias("_number"),
+    ).dropDuplicates(["value_id"])
+    return titled_values(flags, params).groupBy("family", "title").agg(
+        F.sum("_filled").cast("bigint").alias("values"),
+        F.sum("_number").cast("bigint").alias("numeric_values"),
     ).withColumn(
         "numeric", (F.col("values") > 0) & (F.col("values") == F.col("numeric_values"))
     ).select("family", "title", "values", "numeric_values", "numeric")
