@@ -12,10 +12,12 @@ from storeys.sources import Tables
 from storeys.sources.spec import takeoff_spec_clean
 
 
-def tables(spark: SparkSession, path: str) -> Tables:
-    """The tables under ``path``, with the session tuned for the jobs."""
+def tables(spark: SparkSession, path: str | Tables) -> Tables:
+    """The tables under ``path`` (or ``path`` itself when it already is a set of
+    tables, such as :class:`storeys.sources.jdbc.JdbcTables`), with the
+    session tuned for the jobs."""
     tune(spark)
-    return Tables(spark, path)
+    return path if isinstance(path, Tables) else Tables(spark, path)
 
 
 def premise_calcs(t: Tables, version: int = C.LATEST) -> DataFrame:

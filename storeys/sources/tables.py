@@ -78,11 +78,14 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
-            df = read_table(self.spark, self.path, name)
+            df = self._read(name)
             self.__dict__[name] = df
             return df
         raise AttributeError(name)
 
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.path, name)
+
     @cached_property
     def version_count(self) -> int:
         """Rows of ``model_versions``: an upper bound on chosen calculations.
