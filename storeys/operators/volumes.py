@@ -21,6 +21,7 @@ from storeys.functions import clean_text, exact_sum, floor_title, parse_number
 from storeys.operators import catalog as C
 from storeys.operators.eav import pivot_first, titled_values
 from storeys.operators.joins import join_bounded
+from storeys.session import checkpoint_dir
 from storeys.sources.spec import spec_measures
 
 ELEMENT_KEY = ["calc_id", "model_version_element_id"]
@@ -191,23 +192,58 @@ def floor_distribution(totals: DataFrame) -> DataFrame:
     """Exact count, minimum, quartiles and maximum of floor totals per group.
 
     The quantile at p interpolates linearly at position p*(n-1) of the sorted
-    totals.  Totals are ranked with a window, which sorts and spills instead
-    of holding a group in memory; only the two neighbours of each quantile
-    position are kept for the final aggregate.
+    totals.  Exact ranks come from one global sort: range partitioning splits
+    a group holding a large share of the totals over several tasks, and
+    ``monotonically_increasing_id`` numbers the rows of each sorted partition
+    consecutively.  The numbered rows are checkpointed (to the session's
+    checkpoint folder) so every later step sees the same ids; a small table
+    of per-(group, partition) counts, bounded by groups x partitions, then
+    turns ids into ranks.  No group is ever gathered into one task.
     """
-    w = Window.partitionBy(*GROUP)
-    ranked = totals.select(*GROUP, "total").withColumn(
-        "_i", F.row_number().over(w.orderBy("total")) - 1
-    ).withColumn("_n", F.count(F.lit(1)).over(w))
-    aggs = [F.first("_n").alias("floors"), F.min("total").alias("min"), F.max("total").alias("max")]
+    spark = totals.sparkSession
+    checkpoint_dir(spark)
+    ordered = (
+        totals.select(*GROUP, "total").orderBy(*GROUP, "total")
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_p", F.shiftright(F.col("_id"), 33))
+        .checkpoint()
+    )
+    blocks = ordered.groupBy(*GROUP, "_p").agg(
+        F.min("_id").alias("_start"), F.count(F.lit(1)).alias("_rows"),
+    )
+    in_group = Window.partitionBy(*GROUP)
+    blocks = blocks.withColumn(
+        "_offset", F.sum("_rows").over(in_group.orderBy("_p")) - F.col("_rows")
+    ).withColumn("_n", F.sum("_rows").over(in_group))
+    b = F.broadcast(blocks.select(*[F.col(c).alias(f"b_{c}") for c in (*GROUP, "_p", "_start", "_offset", "_n")]))
+    cond = None
+    for c in (*GROUP, "_p"):
+        eq = ordered[c].eqNullSafe(b[f"b_{c}"])
+        cond = eq if cond is None else cond & eq
+    ranked = ordered.join(b, cond).select(
+        *GROUP, "total", F.col("b__n").alias("_n"),
+        (F.col("b__offset") + F.col("_id") - F.col("b__start")).alias("_i"),
+    )
+    positions = {}
+    keep = None
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = (F.col("_n") - 1) * p
-        lo, hi = F.floor(pos), F.ceil(pos)
-        frac = pos - lo
+        positions[name] = (F.floor(pos), F.ceil(pos), pos - F.floor(pos))
+        hit = (F.col("_i") == F.floor(pos)) | (F.col("_i") == F.ceil(pos))
+        keep = hit if keep is None else keep | hit
+    keep = keep | (F.col("_i") == 0) | (F.col("_i") == F.col("_n") - 1)
+    aggs = [
+        F.first("_n").alias("floors"),
+        F.max(F.when(F.col("_i") == 0, F.col("total"))).alias("min"),
+        F.max(F.when(F.col("_i") == F.col("_n") - 1, F.col("total"))).alias("max"),
+    ]
+    for name, (lo, hi, frac) in positions.items():
         lo_v = F.max(F.when(F.col("_i") == lo, F.col("total")))
         hi_v = F.max(F.when(F.col("_i") == hi, F.col("total")))
         aggs.append((lo_v + (hi_v - lo_v) * F.max(frac)).alias(name))
-    return ranked.groupBy(*GROUP).agg(*aggs).select(*GROUP, "floors", "min", "q1", "median", "q3", "max")
+    return ranked.filter(keep).groupBy(*GROUP).agg(*aggs).select(
+        *GROUP, "floors", "min", "q1", "median", "q3", "max"
+    )
 
 
 def floor_distribution_approx(totals: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -49,3 +49,21 @@ def test_approximate_quartiles_within_rank_bound(spark):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks, f"{name} is not one of the totals"
             assert min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_exact_quartiles_when_a_group_spans_many_partitions(spark):
+    df, rows = _totals(spark)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                          "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.element_class: r for r in floor_distribution(df).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    xs = np.array(sorted(r[4] for r in rows if r[0] == "e"))
+    r = got["e"]
+    assert r.floors == len(xs)
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        assert abs(getattr(r, name) - np.percentile(xs, p * 100, method="linear")) < 1e-9
