@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from storeys.plans import bundles, catalog, premises, sales, volumes
+from storeys.__main__ import jobs
 from storeys.plans.reference_sql import available, reference_sql
 
 from conftest import assert_same, duck
 
-MODULES = [catalog, premises, sales, volumes, bundles]
+JOBS = jobs()
 
 
 def job(name):
-    for m in MODULES:
-        fn = getattr(m, name, None)
-        if callable(fn):
-            return fn
-    return None
+    return JOBS.get(name)
 
 
 NAMES = [n for n in available() if job(n) is not None]
