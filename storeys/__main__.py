@@ -32,6 +32,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, then write or show its result."""
     parser = argparse.ArgumentParser(prog="storeys", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("path", nargs="?")

@@ -134,6 +134,7 @@ def _section_figures() -> tuple[Column, ...]:
     mgmt = retail_lot & (F.col("management") == 1)
 
     def flat_part_one_sum(value: str) -> Column:
+        """Sum of a lot-level area over the flats' first parts (".1")."""
         return F.when(F.sum(F.when(flat_lot, F.col("n_part_one"))) > 0,
                       F.coalesce(F.sum(F.when(flat_lot, F.col(value))), F.lit(0).cast(EXACT)))
 

@@ -38,6 +38,8 @@ def not_common_sale(c: str = "sales_type") -> Column:
 
 
 def set_condition(set_name: str) -> Column:
+    """Whether a part belongs to a sellable set: flats, retail and pantries by
+    destination unless sold as common use; parking by the stall kind."""
     if set_name == "parking":
         return F.col("kind") == V.KIND_STALL
     return (F.col("destination") == V.SET_DESTINATIONS[set_name]) & not_common_sale()

@@ -40,6 +40,7 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 

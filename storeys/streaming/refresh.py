@@ -55,6 +55,7 @@ def refresh_parts(spark: SparkSession, path: str, out: str, checkpoint_location:
     stream = spark.readStream.schema(SCHEMAS["calcs"]).parquet(arrivals)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        """Rebuild the touched scopes of one micro-batch into its own snapshot."""
         parts = refreshed_parts(spark, path, batch)
         snapshot(spark, f"{out.rstrip('/')}/batch={batch_id:010d}", lambda: parts, parts.schema)
 
