@@ -44,6 +44,7 @@ TITLES = {
     "area": "Площадь помещения", "full_area": "Площадь квартиры без коэффициентов",
     "flat_type": "Тип квартиры", "rooms": "Количество комнат", "sales_type": "Тип квартиры для продаж",
     "premise_no": "Номер помещения", "lot_index": "Индекс квартиры",
+    "sales_rooms": "Количество комнат для продаж",
 }
 FIELDS = ["id", "destination", "kind", "name", "section", "section_no", "floor", "lot_no", "area",
           "full_area", "flat_type", "rooms", "sales_type"]
@@ -83,6 +84,7 @@ def write_building(spark: SparkSession) -> str:
         elem = f"e-{part['id']:02d}"
         part["premise_no"] = part["lot_no"]
         part["lot_index"] = int(part["lot_no"].split(".")[2]) if part["lot_no"] else None
+        part["sales_rooms"] = part["rooms"]
         for field, title in TITLES.items():
             v = part.get(field)
             if v is not None:

@@ -125,3 +125,37 @@ def test_norms_bundle_writes_all_outputs(spark, path, tmp_path):
         written = spark.read.parquet(f"{out}/{name}")
         assert "element_class" in written.columns
         assert written.count() > 0
+
+
+def test_reconcile_join_types(spark, path):
+    sides = {}
+    for how in ("inner", "left", "right", "full"):
+        r = sales.crm_reconcile(spark, path, how=how)
+        sides[how] = sorted((x.premise_no_crm is not None, x.premise_no_bim is not None) for x in r.collect())
+    assert set(sides["inner"]) == {(True, True)}
+    assert (True, False) in sides["left"] and (False, True) not in sides["left"]
+    assert (False, True) in sides["right"] and (True, False) not in sides["right"]
+    assert len(sides["full"]) == len(sides["left"]) + len(sides["right"]) - len(sides["inner"])
+
+
+def test_pinned_version_and_archive_policy(spark, path):
+    from storeys.plans import catalog
+    assert rows(catalog.select_version(spark, path, version=1), "model_id") == [("m-prem",)]
+    # Version 5 belongs to an archived premises model only.
+    assert catalog.select_version(spark, path, version=5).count() == 0
+    vol = rows(catalog.active_models(spark, path, model_type="volumes"), "model_id")
+    assert vol == [("m-vol-A",), ("m-vol-B",)]
+    prem = rows(catalog.active_models(spark, path, model_type="premise"), "model_id")
+    assert prem == [("m-prem",)]
+
+
+def test_report_parameters(spark, path):
+    found = rows(premises.find_premises(spark, path, pattern=r"^Ж1\.2\.", columns=("name", "area")),
+                 "premise_no", "name", "area")
+    assert found == [("Ж1.2.1", "Балкон", 4.0), ("Ж1.2.1", "Комната", 30.0),
+                     ("Ж1.2.2", "Комната", 40.0), ("Ж1.2.2", "Терраса", 20.0)]
+    assert rows(premises.section_lots(spark, path, set_name="pantry", section_no=4), "lot_no") == [("К4.-1.1",)]
+    assert premises.section_lots(spark, path, set_name="flat", section_no=4).count() == 0
+    # No flat carries a special feature flag in this building.
+    assert premises.flats_with_features(spark, path, sales_rooms=1, min_features=0).count() == 1
+    assert premises.flats_with_features(spark, path).count() == 0
