@@ -10,12 +10,12 @@ being hidden.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
 from storeys.functions import EXACT
-from storeys.operators.premise_reports import SCOPE, sellable
+from storeys.operators.premise_reports import SCOPE, with_sets
 
 MATCH_KEYS = ["kind", "section_no", "floor", "lot_index"]
 AREAS = ["total", "indoor", "balcony", "loggia", "terrace"]
@@ -46,18 +46,43 @@ def _lot_floor():
     return F.when(tok.rlike(r"^-?[0-9]{1,9}$"), tok.cast("int"))
 
 
-def crm_lot_view(parts: DataFrame) -> DataFrame:
-    """The model's sellable lots in sales-extract terms, one row per premise number.
+VIEW_PAYLOAD = ["destination", "kind", "section_no", "lot_no", "position", "lot_index", "rooms", "area",
+                "full_area", "indoor_area", "balcony_area", "warm_loggia_area", "cold_loggia_area",
+                "terrace_area", "sales_type", "flat_type"]
 
-    Per (scope, premise_no) the part with the largest full_area (nulls last)
-    represents the lot, then set order, then smallest element id.
+
+def lot_candidates(parts: DataFrame) -> DataFrame:
+    """Per (scope, premise_no) of sellable parts, the part that represents the
+    lot: largest full_area (nulls last), then set order, then smallest element
+    id.  Every scope of ``parts`` also keeps one row with a null premise_no,
+    so the scopes and the lots come out of one aggregation.
+
+    The choice is a ``min`` over an ordering struct, so it aggregates
+    partially before the shuffle: a premise number repeated on many parts
+    never gathers them in one task.
     """
-    s = sellable(parts).filter(F.col("premise_no").isNotNull())
-    set_order = F.array_position(F.array(*[F.lit(x) for x in V.SETS]), F.col("set"))
-    w = Window.partitionBy(*SCOPE, "premise_no").orderBy(
-        F.col("full_area").desc_nulls_last(), set_order, F.col("model_version_element_id")
+    x = with_sets(parts, keep_unsold=True)
+    set_rank = F.array_position(F.array(*[F.lit(s) for s in V.SETS]), F.col("set"))
+    pno = F.when(F.col("set").isNotNull(), F.col("premise_no"))
+    order = F.struct(
+        F.col("full_area").isNull().alias("_no_full"),
+        (-F.col("full_area")).alias("_neg_full"),
+        set_rank.alias("_set"),
+        F.col("model_version_element_id").alias("_id"),
+        *[F.col(c) for c in VIEW_PAYLOAD],
+        pno.alias("premise_no"),
     )
-    top = s.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return x.groupBy(*SCOPE, pno.alias("_premise_no")).agg(F.min(order).alias("_best"))
+
+
+def view_from_candidates(candidates: DataFrame) -> DataFrame:
+    """The lot view rows of :func:`lot_candidates` (those with a premise number).
+
+    The test reads the premise number from the aggregate's output, so the
+    optimizer cannot push it below the aggregate and this branch shares the
+    aggregated shuffle with :func:`scopes_from_candidates`.
+    """
+    top = candidates.filter(F.col("_best.premise_no").isNotNull()).select(*SCOPE, "_best.*")
     kind = F.col("kind")
     crm_kind = F.coalesce(
         F.create_map(*[x for d, k in V.CRM_KINDS.items() for x in (F.lit(d), F.lit(k))])[F.col("destination")],
@@ -81,6 +106,26 @@ def crm_lot_view(parts: DataFrame) -> DataFrame:
     )
 
 
+def crm_lot_view(parts: DataFrame) -> DataFrame:
+    """The model's sellable lots in sales-extract terms, one row per premise number.
+
+    Per (scope, premise_no) the part with the largest full_area (nulls last)
+    represents the lot, then set order, then smallest element id.
+    """
+    return view_from_candidates(lot_candidates(parts))
+
+
+def scopes_from_candidates(candidates: DataFrame) -> DataFrame:
+    """The distinct scopes of the parts behind :func:`lot_candidates`.
+
+    The scopes are read from the aggregate's output (``_best`` is never null
+    for a group), which keeps this branch on the same aggregated shuffle as
+    the lot view instead of letting the optimizer recompute the keys from the
+    parts, and so the pivot underneath runs once.
+    """
+    return candidates.filter(F.col("_best").isNotNull()).select(*SCOPE).distinct()
+
+
 def crm_reconcile(crm: DataFrame, view: DataFrame, scopes: DataFrame, how: str = "full") -> DataFrame:
     """Match cleaned CRM rows to the model lot view per scope.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
@@ -279,19 +279,31 @@ def classify_equipment(parts: DataFrame) -> DataFrame:
 
 
 def technical_register(parts: DataFrame) -> DataFrame:
-    """Technical rooms and one lift row per section with stairwells."""
-    tech = parts.filter(F.col("destination") == V.DEST_TECHNICAL).select(
-        *SCOPE, "name", "section_no", "floor", equipment_system().alias("system")
-    )
-    stairs = parts.filter(
+    """Technical rooms and one lift row per section with stairwells.
+
+    One pass over the parts: technical rooms and stairwells are kept, and per
+    (scope, section number) the highest stairwell gives the lift row, picked
+    with a window ordered stairwells first by floor.
+    """
+    technical = F.col("destination") == V.DEST_TECHNICAL
+    stair = (
         (F.col("destination") == V.DEST_COMMON) & not_common_sale()
-        & contains_ci("name", V.STAIRWELL_WORD) & F.col("section_no").isNotNull()
+        & F.coalesce(contains_ci("name", V.STAIRWELL_WORD), F.lit(False))
+    )
+    x = parts.filter(technical | stair).select(
+        *SCOPE, "name", "section_no", "floor", technical.alias("_tech"),
+    )
+    per_section = Window.partitionBy(*SCOPE, "section_no").orderBy(
+        F.col("_tech").asc(), F.col("floor").desc_nulls_last()
     )
-    lifts = stairs.groupBy(*SCOPE, "section_no").agg(F.max("floor").alias("floor")).select(
-        *SCOPE, F.lit(V.LIFT_ROOM_NAME).alias("name"), "section_no", "floor",
-        F.lit(V.SYSTEM_LIFT).alias("system"),
+    x = x.withColumn("_rank", F.row_number().over(per_section))
+    lift = ~F.col("_tech") & (F.col("_rank") == 1) & F.col("section_no").isNotNull()
+    rows = x.filter(F.col("_tech") | lift).select(
+        *SCOPE,
+        F.when(F.col("_tech"), F.col("name")).otherwise(F.lit(V.LIFT_ROOM_NAME)).alias("name"),
+        "section_no", "floor",
+        F.when(F.col("_tech"), equipment_system()).otherwise(F.lit(V.SYSTEM_LIFT)).alias("system"),
     )
-    rows = tech.unionByName(lifts)
     equipment = F.when(
         F.col("system") == V.SYSTEM_LIFT,
         F.when(F.col("floor") < V.LIFT_FLOOR_THRESHOLD, F.lit(V.LIFT_LOW)).otherwise(F.lit(V.LIFT_HIGH)),

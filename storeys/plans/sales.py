@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeys.operators import crm as CR
-from storeys.operators.premise_reports import SCOPE
 from storeys.plans.common import parts, tables
 
 RECONCILE_COLUMNS = ["construction_object_id", "stage", "kind", "section_no", "floor", "lot_index",
@@ -25,9 +24,11 @@ def crm_lot_view(spark: SparkSession, path: str) -> DataFrame:
 
 def _reconciled(spark: SparkSession, path: str, how: str) -> DataFrame:
     t = tables(spark, path)
-    p = parts(t)
-    scopes = p.select(*SCOPE).distinct()
-    return CR.crm_reconcile(CR.crm_clean(t.crm_lots), CR.crm_lot_view(p), scopes, how)
+    # The lot view and the scope list come from one aggregation of the parts,
+    # so the pivot behind them runs once.
+    candidates = CR.lot_candidates(parts(t))
+    return CR.crm_reconcile(CR.crm_clean(t.crm_lots), CR.view_from_candidates(candidates),
+                            CR.scopes_from_candidates(candidates), how)
 
 
 def crm_reconcile(spark: SparkSession, path: str, how: str = "full") -> DataFrame:
