@@ -5,7 +5,8 @@ areas), lots (flats by type, counted once however many parts they have) and
 floors (distinct floors).  The plan aggregates parts to (section, set, lot)
 first, so lot conditions become flags and each group notes its floors, then
 to the section in one conditional aggregate; distinct floors come from the
-noted floors, so the parts are aggregated only once.  A cell with no matching rows is null; the object total is
+noted floors.  The lot aggregate is checkpointed, so the parts are
+aggregated only once.  A cell with no matching rows is null; the object total is
 the sum of the section cells.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from storeys import vocabulary as V
 from storeys.functions import EXACT, contains_ci
 from storeys.operators.premise_reports import SCOPE, in_parking, with_sets
+from storeys.session import checkpoint_dir
 
 KEY = [*SCOPE, "section"]
 
@@ -210,14 +212,19 @@ def _cells() -> Column:
 def section_indicators(parts: DataFrame) -> DataFrame:
     """48 indicators per (scope, section) and per scope in total (``is_total``)."""
     p = parts.filter(F.col("section").isNotNull())
-    per_lot = with_sets(p, keep_unsold=True).groupBy(*KEY, "set", "lot_no").agg(*_lot_aggregates())
-    sections = per_lot.groupBy(*KEY).agg(*_section_figures())
+    # The lot-level aggregate (far smaller than the parts) is checkpointed to
+    # the session's checkpoint folder: the figures and the floor counts both
+    # read it, so the parts and the pivot beneath them are computed once.
+    checkpoint_dir(parts.sparkSession)
+    per_lot = with_sets(p, keep_unsold=True).groupBy(*KEY, "set", "lot_no").agg(*_lot_aggregates()).checkpoint()
+    figures = per_lot.groupBy(*KEY).agg(*_section_figures())
     floors = per_lot.select(*KEY, F.explode("floors_seen").alias("floor")).distinct().groupBy(*KEY).agg(
         F.max("floor").alias("top_floor"),
         _count_or_null(F.col("floor")).alias("floors"),
         _count_or_null(F.when(F.col("floor") < 0, 1)).alias("underground_floors"),
     )
-    cells = sections.join(floors, KEY).select(*KEY, _cells())
+    sections = figures.join(floors, KEY, "left")
+    cells = sections.select(*KEY, _cells())
     # One aggregation yields both levels: each section's cell (a sum over one
     # row) and the object total (the sum over its sections).
     section = F.col("section")

@@ -217,13 +217,19 @@ def section_lots(spark: SparkSession, path: str, set_name: str = "pantry",
     return R.section_lots(_parts(spark, path), set_name, section_no)
 
 
-def object_passport(spark: SparkSession, path: str) -> DataFrame:
+def object_passport(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """One long table per scope: object summary, cost inputs, SFA/GFA and section indicators.
 
     Every figure becomes a row (report, ordinal, item, section, value), so the
-    four reports stack into one table keyed by scope.
+    four reports stack into one table keyed by scope.  The parts table is
+    written once (to ``out`` or a fresh folder under the checkpoint folder)
+    and the four reports read it, so the pivot runs once instead of once per
+    report.
     """
-    p = _parts(spark, path)
+    folder = run_folder(spark, out, "passport")
+    typed = _parts(spark, path)
+    write_table(typed, f"{folder}/premise_parts")
+    p = read_written(spark, f"{folder}/premise_parts", typed)
     summary = R.object_summary(p)
     figures = F.array(*[
         F.struct(F.concat(F.col("item"), F.lit(suffix)).alias("item"), F.col(c).cast("double").alias("value"))
