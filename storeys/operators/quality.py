@@ -56,27 +56,36 @@ def unmapped_locations(elements: DataFrame) -> DataFrame:
 
 
 def null_profile(elements: DataFrame) -> DataFrame:
-    """Null counts of every scalar column and of every attrs title."""
+    """Null counts of every scalar column and of every attrs title.
+
+    One pass: each element row becomes one (column, is-null) row per scalar
+    column and one (attrs.<title>, present) row per title it holds; a single
+    aggregation with partial aggregation counts them.  The result has one
+    row per column and title (bounded by the parameter dictionary), so the
+    total row count is spread to the attrs rows with an unpartitioned window.
+    """
     scalar = [f.name for f in elements.schema.fields if f.name != "attrs"]
-    g = elements.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(scalar)],
+    entries = F.concat(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().cast("int").alias("is_null"),
+                           F.lit(False).alias("is_attr")) for c in scalar]),
+        F.transform(F.coalesce(F.map_keys("attrs"), F.array().cast("array<string>")),
+                    lambda k: F.struct(F.concat(F.lit("attrs."), k).alias("column_name"),
+                                       F.lit(0).alias("is_null"), F.lit(True).alias("is_attr"))),
     )
-    scalars = g.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col("_rows").alias("rows"))
-        for i, c in enumerate(scalar)
-    ])))
-    # Per title presence counts, plus one row (null title) counting all rows.
-    # The result holds one row per distinct title, bounded by the parameter
-    # dictionary, so the total is spread to it with an unpartitioned window.
-    keys = elements.select(
-        F.explode(F.array_append(F.transform(F.map_keys("attrs"), lambda k: F.struct(k.alias("title"))),
-                                 F.struct(F.lit(None).cast("string").alias("title")))).alias("k")
-    ).groupBy(F.col("k.title").alias("title")).agg(F.count(F.lit(1)).alias("_present"))
-    total = F.max(F.when(F.col("title").isNull(), F.col("_present"))).over(Window.partitionBy())
-    attrs = keys.withColumn("_rows", total).filter(F.col("title").isNotNull()).select(
-        F.concat(F.lit("attrs."), F.col("title")).alias("column_name"),
-        (F.col("_rows") - F.col("_present")).alias("nulls"),
-        F.col("_rows").alias("rows"),
+    counted = elements.select(F.inline(entries)).groupBy("column_name", "is_attr").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("is_null").alias("_nulls"),
+    )
+    # Every scalar column is listed even when the table is empty.
+    zeros = elements.sparkSession.createDataFrame(
+        [(c, False, 0, 0) for c in scalar], "column_name string, is_attr boolean, _n bigint, _nulls bigint"
+    )
+    g = counted.unionByName(zeros).groupBy("column_name", "is_attr").agg(
+        F.sum("_n").alias("_n"), F.sum("_nulls").alias("_nulls"),
+    )
+    total = F.max(F.when(~F.col("is_attr"), F.col("_n"))).over(Window.partitionBy())
+    g = g.withColumn("rows", total)
+    return g.select(
+        "column_name",
+        F.when(F.col("is_attr"), F.col("rows") - F.col("_n")).otherwise(F.col("_nulls")).cast("bigint").alias("nulls"),
+        F.col("rows").cast("bigint").alias("rows"),
     )
-    return scalars.unionByName(attrs)

@@ -179,7 +179,12 @@ def floor_deviations(totals: DataFrame, norms: DataFrame | None = None) -> DataF
     from their dictionaries, so the norms are bounded by dictionary sizes and
     broadcast; the floor totals are never shuffled by group.
     """
-    norms = floor_norms(totals) if norms is None else norms
+    if norms is None:
+        # Totals (one row per floor) feed both the norms and the join, so they
+        # are checkpointed once instead of being recomputed from the elements.
+        checkpoint_dir(totals.sparkSession)
+        totals = totals.checkpoint()
+        norms = floor_norms(totals)
     d = totals.join(F.broadcast(norms.select(*GROUP, "norm")), GROUP)
     return d.select(
         "element_class", "measure", "construction_object_id", "object_name", "stage",

@@ -122,3 +122,13 @@ def test_lot_floor_token(spark):
     assert (view["Ж1.2.1"].floor, view["Ж1.2.1"].loggia_area, view["Ж1.2.1"].kind) == (2, 2.0, "Квартира")
     assert (view["Ж12"].floor, view["Ж12"].loggia_area) == (None, 1.5)
     assert (view["П1.-1.7"].floor, view["П1.-1.7"].lot_index, view["П1.-1.7"].total_area) == (-1, 7, 13.0)
+
+
+def test_null_profile_of_an_empty_table_lists_columns(spark):
+    from storeys.operators.quality import null_profile
+    empty = spark.createDataFrame([], "section string, floor string, attrs map<string,string>")
+    assert sorted(tuple(r) for r in null_profile(empty).collect()) == [("floor", 0, 0), ("section", 0, 0)]
+    one = spark.createDataFrame([("С1", None, {"Объем": "1"}), (None, None, {})],
+                                "section string, floor string, attrs map<string,string>")
+    assert sorted(tuple(r) for r in null_profile(one).collect()) == [
+        ("attrs.Объем", 1, 2), ("floor", 2, 2), ("section", 1, 2)]
