@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, used to test them against an independent engine.
+"""SQL stating what each job returns, used to test them against an independent engine.
 
 Each ``<name>.sql`` beside the job modules states in plain SQL (DuckDB
 dialect, over the tables registered as views under their names) what the job
@@ -15,7 +15,7 @@ HERE = Path(__file__).parent
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected SQL."""
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
@@ -38,7 +38,7 @@ def _closure(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The complete SQL text for job ``name``, or None when it has none."""
     if not (HERE / f"{name}.sql").exists():
         return None
