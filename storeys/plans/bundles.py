@@ -106,12 +106,14 @@ def premises_report_bundle(spark: SparkSession, path: str, out: str | None = Non
     reconciled = CR.crm_reconcile(CR.crm_clean(t.crm_lots), view, scopes).drop("_crm", "_bim")
     write_table(reconciled, f"{folder}/crm_reconcile")
     names.append("crm_reconcile")
-    counts = [
-        spark.read.parquet(f"{folder}/{n}").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(n).alias("report"), F.lit(f"{folder}/{n}").alias("location"), "rows")
-        for n in names
-    ]
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    return manifest
+    # One job counts every output (the scans read only Parquet row counts);
+    # reports that came out empty keep a row with 0.
+    listed = spark.createDataFrame([(n, f"{folder}/{n}") for n in names], "report string, location string")
+    scans = [spark.read.parquet(f"{folder}/{n}").select(F.lit(n).alias("report")) for n in names]
+    stacked = scans[0]
+    for scan in scans[1:]:
+        stacked = stacked.unionByName(scan)
+    counts = stacked.groupBy("report").agg(F.count(F.lit(1)).alias("rows"))
+    return listed.join(counts, "report", "left").select(
+        "report", "location", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
