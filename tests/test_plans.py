@@ -62,3 +62,20 @@ def test_chosen_calculations_broadcast_within_bound(spark, sf001):
     # calculation would then be pivoted by a single task.
     assert not re.search(r"hashpartitioning\(calc_id#\d+, \d+\)", text)
     assert "BroadcastHashJoin" in text
+
+
+def test_shuffle_path_beyond_the_broadcast_bound(spark, sf001):
+    from storeys.operators import premises as P
+    from storeys.plans.common import premise_calcs
+
+    from conftest import spark_rows
+
+    t = tables(spark, sf001)
+    calcs = premise_calcs(t)
+    small = P.premise_parts(t.param_values, t.params, calcs, t.version_count)
+    # A bound above the broadcast limit: the join shuffles and the values are
+    # repartitioned by element before the pivot.
+    big = P.premise_parts(t.param_values, t.params, calcs, 10**12)
+    text = plan(big)
+    assert re.search(r"hashpartitioning\(calc_id#\d+, model_version_element_id#\d+, \d+\)", text)
+    assert spark_rows(big) == spark_rows(small)
