@@ -79,3 +79,15 @@ def test_shuffle_path_beyond_the_broadcast_bound(spark, sf001):
     text = plan(big)
     assert re.search(r"hashpartitioning\(calc_id#\d+, model_version_element_id#\d+, \d+\)", text)
     assert spark_rows(big) == spark_rows(small)
+
+
+def test_element_table_shuffle_path_matches(spark, sf001):
+    from storeys.operators import volumes as V
+    from storeys.plans.common import volume_calcs
+
+    from conftest import spark_rows
+
+    t = tables(spark, sf001)
+    args = (t.param_values, t.params, volume_calcs(t), spec(t), t.object_sections, t.object_floors,
+            t.construction_objects)
+    assert spark_rows(V.volume_elements(*args, 10**12)) == spark_rows(V.volume_elements(*args, t.version_count))
