@@ -8,11 +8,11 @@ again by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeys.llm.shares import join_counted
-from storeys.llm.text import WHITE_SPACE, ascii_lower, lines, stored
+from storeys.llm.text import WHITE_SPACE, ascii_lower, bound, lines, stored
 
 MIN_DOCUMENTS = 10
 MIN_CHARACTERS = 1
@@ -62,11 +62,14 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     joined = rows.join(
         dropped, F.col("doc")[doc_id].eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
     dropped_at = F.coalesce("dropped", F.array().cast("array<int>"))
-    kept_at = F.array_except(F.sequence(F.lit(0), F.size("cut") - 1), dropped_at)
-    kept = F.array_join(F.transform(kept_at, lambda i: F.col("cut")[i]), "\n")
+
+    def reassembled(cut: Column) -> Column:
+        kept_at = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), dropped_at)
+        return F.struct(F.array_join(F.transform(kept_at, lambda i: cut[i]), "\n").alias("text"),
+                        F.size(cut).cast("long").alias("n_lines"))
+
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return joined.withColumn("cut", lines(F.col("doc")[text])).select(
-        *[kept.alias(c) if c == text else F.col("doc")[c].alias(c) for c in own],
-        F.size("cut").cast("long").alias("n_lines"),
-        F.size(dropped_at).cast("long").alias("n_dropped"),
+    return joined.withColumn("kept", bound(lines(F.col("doc")[text]), reassembled)).select(
+        *[F.col("kept.text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in own],
+        "kept.n_lines", F.size(dropped_at).cast("long").alias("n_dropped"),
     )

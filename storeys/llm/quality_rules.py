@@ -15,7 +15,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeys.llm.text import WHITE_SPACE, ascii_lower, lines, words
+from storeys.llm.text import WHITE_SPACE, ascii_lower, bound, lines, words
+
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
@@ -33,58 +35,56 @@ MIN_RATIO = -0.1
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
 
-def _spans(hashes: str, gap: int) -> Column:
-    """Hashes of each element of a column of hashes and the one ``gap`` places on."""
+def _spans(hashes: Column, gap: int) -> Column:
+    """Hashes of each of ``hashes`` and the one ``gap`` places on."""
     count = F.greatest(F.size(hashes) - gap, F.lit(0))
     return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, gap + 1, count), lambda a, b: F.xxhash64(a, b))
 
 
-def text_statistics(docs: DataFrame, text: str, into: str) -> DataFrame:
-    """``docs`` with a struct column ``into`` of n_words, word_chars, n_symbols,
-    n_dup_lines and n_repeat_words."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    filled = F.filter(lines(F.col(text)), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    count = F.size("_words")
-    some_repeat = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    in_order = F.when(some_repeat, F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
-
-    def is_repeat(entry: Column, at: Column) -> Column:
-        return (F.get("_in_order", at - 1)["h"].eqNullSafe(entry["h"])
-                | F.get("_in_order", at + 1)["h"].eqNullSafe(entry["h"]))
-
-    starts = F.sort_array(F.transform(F.filter("_in_order", is_repeat), lambda entry: entry["i"]))
-    # Windows overlap: each adds the words that the one before did not cover.
-    covered = F.aggregate(
-        starts, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
-        lambda s, i: F.struct((i + WINDOW_WORDS).alias("end"),
-                              (s["words"] + i + WINDOW_WORDS - F.greatest(s["end"], i)).alias("words")))["words"]
-    long = "long"
-    return (
-        docs.withColumn("_words", words(F.col(text)))
-        # Doubling the span of each hash three times makes windows of eight words.
-        .withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn("_two", _spans("_one", 1))
-        .withColumn("_four", _spans("_two", 2))
-        .withColumn("_windows", _spans("_four", 4))
-        .withColumn("_in_order", in_order)
-        .withColumn(into, F.struct(
-            count.cast(long).alias("n_words"),
-            F.length(F.translate(body, WHITE_SPACE, "")).cast(long).alias("word_chars"),
-            (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast(long).alias("n_symbols"),
-            (F.size(filled) - F.size(F.array_distinct(filled))).cast(long).alias("n_dup_lines"),
-            F.coalesce(covered, F.lit(0)).cast(long).alias("n_repeat_words")))
-        .drop("_words", "_one", "_two", "_four", "_windows", "_in_order")
-    )
+def _covered(windows: Column) -> Column:
+    """Words in those of the windows, given by their hashes, that occur twice or more."""
+
+    def counted(in_order: Column) -> Column:
+        def is_repeat(entry: Column, at: Column) -> Column:
+            return (F.get(in_order, at - 1)["h"].eqNullSafe(entry["h"])
+                    | F.get(in_order, at + 1)["h"].eqNullSafe(entry["h"]))
+
+        starts = F.sort_array(F.transform(F.filter(in_order, is_repeat), lambda entry: entry["i"]))
+        # Windows overlap: each adds the words that the one before did not cover.
+        return F.aggregate(
+            starts, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
+            lambda s, i: F.struct((i + WINDOW_WORDS).alias("end"),
+                                  (s["words"] + i + WINDOW_WORDS - F.greatest(s["end"], i)).alias("words")))["words"]
+
+    some_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
+    entries = F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    return F.when(some_repeat, bound(F.sort_array(entries), counted)).otherwise(0)
+
+
+def _repeated_words(hashes: Column) -> Column:
+    """Words in repeated windows; doubling the span three times makes windows of eight."""
+    return bound(_spans(hashes, 1), lambda two: bound(_spans(two, 2), lambda four: bound(_spans(four, 4), _covered)))
 
 
-def _with_ngrams(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with ``_ngrams``: the buckets of the tokens of ``text`` and of
-    the pairs of neighbouring tokens."""
-    lowered = ascii_lower(F.coalesce(F.col(text), F.lit("")))
-    tokens = F.regexp_extract_all(lowered, F.lit(_TOKEN), F.lit(0))
-    return docs.withColumn("_tokens", F.transform(tokens, lambda t: F.xxhash64(t))).withColumn(
-        "_ngrams", F.transform(F.concat("_tokens", _spans("_tokens", 1)),
-                               lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))).drop("_tokens")
+def text_statistics(text: Column) -> Column:
+    """Struct of n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
+    body = F.coalesce(text, F.lit(""))
+    filled = F.filter(lines(text), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+    from_words = bound(F.transform(words(text), lambda w: F.xxhash64(w)), lambda hashes: F.struct(
+        F.size(hashes).alias("count"), _repeated_words(hashes).alias("repeated")))
+    return bound(from_words, lambda found: F.struct(
+        found["count"].cast("long").alias("n_words"),
+        F.length(F.translate(body, WHITE_SPACE, "")).cast("long").alias("word_chars"),
+        (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        bound(filled, lambda rows: F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"),
+        found["repeated"].cast("long").alias("n_repeat_words")))
+
+
+def _ngrams(text: Column) -> Column:
+    """Buckets of the tokens of a text and of the pairs of neighbouring tokens."""
+    tokens = F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), F.lit(0))
+    return bound(F.transform(tokens, lambda t: F.xxhash64(t)), lambda hashes: F.transform(
+        F.concat(hashes, _spans(hashes, 1)), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> list[float]:
@@ -95,10 +95,10 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str, text: st
     """
     chosen = trusted.toDF("_trusted").where(F.col("_trusted").isNotNull()).distinct().orderBy(
         F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_DOCUMENTS)
-    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    marked = _with_ngrams(rows, "_text").join(F.broadcast(chosen), F.col("_id") == F.col("_trusted"), "left")
+    marked = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
+        F.broadcast(chosen), F.col("_id") == F.col("_trusted"), "left")
     counts = (
-        marked.select(F.col("_trusted").isNotNull().cast("long").alias("t"), F.explode("_ngrams").alias("bucket"))
+        marked.select(F.col("_trusted").isNotNull().cast("long").alias("t"), F.explode(_ngrams(F.col("_text"))).alias("bucket"))
         .groupBy("bucket").agg(F.sum("t").alias("target"), F.count(F.lit(1)).alias("corpus")).collect()
     )
     target, corpus = [1.0] * BUCKETS, [1.0] * BUCKETS
@@ -122,15 +122,16 @@ def rated(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     """
     ratios = F.split(F.lit(",".join(f"{r:.5f}" for r in likelihood_ratios(docs, trusted, doc_id, text))), ",")
     weights = ratios.cast("array<double>")
-    total = F.aggregate("_ngrams", F.lit(0.0), lambda sum_, bucket: sum_ + F.get(weights, bucket))
-    own = docs.select(F.struct("*").alias("doc"), F.col(text).alias("_text"))
-    found = text_statistics(own, "_text", "found")
-    rows = (
-        _with_ngrams(found, "_text")
-        .withColumn("ratio", F.coalesce(total / F.nullif(F.size("_ngrams"), F.lit(0)), F.lit(0.0)))
-    )
-    failed = (F.col("found.n_words") < MIN_WORDS) | (
-        100 * F.col("found.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("found.n_words"))
-    verdict = F.struct("found.*", failed.alias("base_failed"), "ratio",
-                       (~failed & (F.col("ratio") >= MIN_RATIO)).alias("kept"))
-    return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != into], verdict.alias(into))
+
+    def mean_ratio(buckets: Column) -> Column:
+        total = F.aggregate(buckets, F.lit(0.0), lambda sum_, bucket: sum_ + F.get(weights, bucket))
+        return F.coalesce(total / F.nullif(F.size(buckets), F.lit(0)), F.lit(0.0))
+
+    def verdict(found: Column) -> Column:
+        failed = (found["n_words"] < MIN_WORDS) | (
+            100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+        return bound(bound(_ngrams(F.col(text)), mean_ratio), lambda ratio: F.struct(
+            *[found[c].alias(c) for c in STATISTICS], failed.alias("base_failed"), ratio.alias("ratio"),
+            (~failed & (ratio >= MIN_RATIO)).alias("kept")))
+
+    return docs.withColumn(into, bound(text_statistics(F.col(text)), verdict))

@@ -7,6 +7,7 @@ the same words whatever its language and whichever engine reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,16 @@ def lines(c: Column) -> Column:
     return F.split(F.coalesce(c, F.lit("")), "\n")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row.
+
+    A column computed in an earlier step may be put back wherever a later step
+    or a pushed-down filter mentions it, even inside a function over array
+    elements; a bound value is not.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 
