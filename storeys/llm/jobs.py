@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeys.llm.bpe_round_trip import round_trip
+from storeys.llm.chat_perspectives import perspectives
 from storeys.llm.exact_dedup import exact_duplicates
+from storeys.llm.license_scan import licence_mentions
 from storeys.llm.line_dedup import drop_repeated_lines
+from storeys.llm.lm_score import text_scores
 from storeys.llm.packing import packed_documents
 from storeys.llm.quality_classifier import THRESHOLD, QualityModel, fit
 from storeys.llm.quality_rules import rated
@@ -72,3 +76,24 @@ def quality_scores(spark: SparkSession, path: str) -> DataFrame:
     score = quality_model(spark, path).score(F.col("text"))
     return _table(spark, path).select("doc_id", _held_out(5).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def licences(spark: SparkSession, path: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licence_mentions(_table(spark, path))
+
+
+def chat_perspectives(spark: SparkSession, path: str) -> DataFrame:
+    """Each conversation as a chat example from every speaker's side."""
+    return perspectives(_table(spark, path, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Log-probability of each document; every tenth is held out from learning."""
+    docs = _table(spark, path).select("doc_id", "text", _held_out(10).alias("held_out"))
+    return text_scores(docs, "held_out")
+
+
+def token_round_trip(spark: SparkSession, path: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    return round_trip(_table(spark, path), with_contents=False)

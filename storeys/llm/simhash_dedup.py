@@ -147,10 +147,10 @@ def near_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     ``prints`` has one column of distinct fingerprints.  Not every such pair
     is returned, but enough of them to connect all that are connected.
     """
-    masks = F.array(*[F.struct(F.lit(k).alias("kept"), F.lit(f).alias("flipped")) for k, f in variant_masks(distance)])
-    fingerprint_ = F.col(prints.columns[0])
-    variants = prints.select(fingerprint_.alias("fingerprint"), F.inline(masks)).select(
-        F.col("fingerprint").bitwiseAND(F.col("kept")).bitwiseXOR(F.col("flipped")).alias("variant"), "fingerprint")
+    kept, flipped = (F.lit(np.array(masks)) for masks in zip(*variant_masks(distance)))
+    variants = prints.toDF("fingerprint").select("fingerprint", F.posexplode(kept).alias("at", "kept")).select(
+        F.col("fingerprint").bitwiseAND(F.col("kept")).bitwiseXOR(F.get(flipped, F.col("at"))).alias("variant"),
+        "fingerprint")
     return (
         variants.repartition("variant").sortWithinPartitions("variant")
         .mapInArrow(lambda it: _meet(it, distance), "a bigint, b bigint").distinct()
