@@ -17,23 +17,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeys.llm.text import ascii_lower, stored, words
+from storeys.llm.text import stored
 
-SHARE = 1 << 20
+SHARE = 1 << 18
 # Quantised counts double every second step.
 STEPS_PER_DOUBLING = 2
 # Bits and probes of the filter: ten bits or more for each possible insertion.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 24
 PROBES = 5
 SMOOTHING = 0.1
 
-# Pairs that a task counts before it passes them on.
-PAIRS_AT_ONCE = 2_000_000
+# Tokens that a task works on at once.
+TOKENS_AT_ONCE = 1_000_000
 
-_END = "\n"  # the text's end counts as a token; no word can equal it
+_END = b"\n"  # the text's end counts as a token; no word can equal it
 _CONTEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,64 +85,96 @@ class CountFilter:
 
 
 class LanguageModel:
-    """Bigram probabilities with the unigrams to fall back on."""
+    """Bigram probabilities of words known by their place in ``frequent``, the
+    sorted hashes of the frequent words; all others are alike."""
 
-    def __init__(self, counts: CountFilter, tokens: int, rare_tokens: int, rare_types: int):
-        self.counts = counts
+    def __init__(self, counts: CountFilter, frequent: np.ndarray, tokens: int, rare_tokens: int, rare_types: int):
+        self.counts, self.frequent = counts, frequent
+        seen = np.maximum(counts.count(frequent), counts.least)
         # Rare words share evenly what frequent ones leave of the corpus.
-        self.rare = (rare_tokens + SMOOTHING) / (tokens + SMOOTHING) / (rare_types + 1)
-        self.tokens = tokens + SMOOTHING
-
-    def log_probabilities(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each token; ``starts`` are the places where texts begin."""
-        own, back = np.unique(tokens, return_inverse=True)
-        seen = self.counts.count(own)
-        alone = np.where(seen > 0, seen / self.tokens, self.rare)[back]
-        before = np.concatenate(([0], back[:-1])) if len(back) else back
-        context = seen[before] if len(own) else np.empty(0)
-        context[starts] = 0
-        paired = self.counts.count(_mixed(own, _CONTEXT))[before]
-        known = context > 0
-        together = np.zeros(len(tokens))
-        together[known] = self.counts.count(_mixed(own[before[known]], tokens[known]))
+        rare = (rare_tokens + SMOOTHING) / (tokens + SMOOTHING) / (rare_types + 1)
+        self.alone = np.append(seen / (tokens + SMOOTHING), rare)
+        self.seen = np.append(seen, 1.0)
         # What the frequent pairs of a word leave of its count falls to all words.
-        left = np.maximum(context - paired, SMOOTHING * context)
-        total = np.maximum(together, 0) + left * alone
-        return np.log10(np.where(known, np.minimum(total / np.maximum(context, 1e-9), 1.0), alone))
-
+        paired = counts.count(_mixed(frequent, _CONTEXT))
+        self.left = np.append(np.maximum(seen - paired, SMOOTHING * seen), 1.0)
+
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of each token among the frequent words; their number for others."""
+        at = np.searchsorted(self.frequent, tokens)
+        found = np.append(self.frequent, 0)[at] == tokens
+        return np.where(found & (at < len(self.frequent)), at, len(self.frequent))
+
+    def log_probabilities(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of each token; ``starts`` are where texts begin."""
+        rare = len(self.frequent)
+        before = np.concatenate(([rare], places[:-1]))
+        before[starts] = rare
+        together = np.zeros(len(places))
+        both = np.flatnonzero((before < rare) & (places < rare))
+        together[both] = self.counts.count(_pair_hashes(before[both], places[both]))
+        return np.log10(np.minimum((together + self.left[before] * self.alone[places]) / self.seen[before], 1.0))
+
+
+def _pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return _mixed(before.astype(np.uint64), after.astype(np.uint64))
+
+
+def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in slices of moderate size, with the hashes of all their tokens and
+    where each row's begin; the last column has the texts."""
+    digest = xxhash.xxh64_intdigest
+    end = digest(_END)
+
+    def finished(batch, first, last, tokens, starts):
+        return batch.slice(first, last - first), np.array(tokens, np.uint64), np.array(starts)
+
+    for batch in batches:
+        first, tokens, starts = 0, [], []
+        for at, text in enumerate(batch.column(batch.num_columns - 1)):
+            starts.append(len(tokens))
+            # On bytes, lower() folds A-Z only and split() cuts at ASCII white space.
+            tokens.extend(map(digest, (text.as_py() or "").encode().lower().split()))
+            tokens.append(end)
+            if len(tokens) >= TOKENS_AT_ONCE:
+                yield finished(batch, first, at + 1, tokens, starts)
+                first, tokens, starts = at + 1, [], []
+        if tokens:
+            yield finished(batch, first, batch.num_rows, tokens, starts)
+
+
+def _counted(values: np.ndarray, name: str) -> pa.RecordBatch:
+    distinct, n = np.unique(values, return_counts=True)
+    return pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], [name, "n"])
+
+
+def token_counts(texts: DataFrame) -> DataFrame:
+    """(token, n): how often each token, given by its hash, occurs in a text column."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, _ in _tokenised(batches):
+            yield _counted(tokens, "token")
 
-def _arrays(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of a batch, and where each row's tokens start (with the end)."""
-    lists = batch.column(column)
-    offsets = lists.offsets.to_numpy()
-    return lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), offsets - offsets[0]
+    return texts.mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(tokens: DataFrame) -> DataFrame:
-    """(before, pair, n): hashes of neighbours within each row's ``tokens``."""
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        before, after = np.concatenate(held, axis=1)
-        pairs, first, n = np.unique(_mixed(before, after), return_index=True, return_counts=True)
-        return pa.record_batch([pa.array(before[first].view(np.int64)), pa.array(pairs.view(np.int64)), pa.array(n)],
-                               ["before", "pair", "n"])
+def pair_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(pair, n) of neighbours that are both among the sorted hashes ``frequent``;
+    no other pair can be frequent.  ``pair`` is the first one's place times
+    twice ``SHARE`` plus the second one's."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            values, starts = _arrays(batch, "tokens")
-            inside = np.ones(len(values), bool)
-            inside[starts[:-1]] = False
-            after = np.flatnonzero(inside)
-            held.append(np.array([values[after - 1], values[after]]))
-            size += len(after)
-            if size >= PAIRS_AT_ONCE:
-                yield summed(held)
-                held, size = [], 0
-        if held:
-            yield summed(held)
-
-    return tokens.select("tokens").mapInArrow(run, "before bigint, pair bigint, n bigint").groupBy("pair").agg(
-        F.first("before").alias("before"), F.sum("n").alias("n"))
+        hashes = np.append(shared.value, 0)
+        for _, tokens, starts in _tokenised(batches):
+            at = np.searchsorted(hashes[:-1], tokens)
+            known = hashes[at] == tokens
+            follows = np.ones(len(tokens), bool)
+            follows[starts] = False
+            after = np.flatnonzero(follows & known)
+            after = after[known[after - 1]]
+            yield _counted(at[after - 1] * (2 * SHARE) + at[after], "pair")
+
+    return texts.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
@@ -160,67 +193,59 @@ def text_scores(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: st
     ``score`` the model's log10 probability.  Repeated rows are learned from and
     scored as often as they come.  Words are told apart by 64-bit hashes.
     """
-    tokens = F.concat(F.transform(words(ascii_lower(F.col(text))), lambda w: F.xxhash64(w)),
-                      F.array(F.xxhash64(F.lit(_END))))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"),
-                       F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), tokens.alias("tokens"))
-    training = rows.where(~F.col("held_out"))
+                       F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col(text).alias("text"))
+    training = docs.where(~F.coalesce(F.col(held_out), F.lit(False))).select(text)
 
-    counted = stored(training.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("n")), "token-counts")
+    counted = stored(token_counts(training), "token-counts")
     total, types = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = max(total / SHARE, 1.0)
     frequent, counts = _columns(counted.where(F.col("n") >= least), "token", "n")
     order = np.argsort(frequent.view(np.uint64))
     frequent, counts = frequent.view(np.uint64)[order], counts[order]
 
-    pairs = stored(_pair_counts(training).where(F.col("n") >= least), "pair-counts")
+    pair, pair_n = _columns(pair_counts(training, frequent).where(F.col("n") >= least), "pair", "n")
+    before, after = np.divmod(pair, 2 * SHARE)
     filled = CountFilter(least)
     filled.insert(frequent, counts)
-    pair, pair_n = _columns(pairs, "pair", "n")
-    filled.insert(pair.view(np.uint64), pair_n)
-    before, before_n = _columns(pairs.groupBy("before").agg(F.sum("n").alias("n")), "before", "n")
-    filled.insert(_mixed(before.view(np.uint64), _CONTEXT), before_n)
-    model = LanguageModel(filled, total, total - int(counts.sum()), types - len(frequent))
-    shared = docs.sparkSession.sparkContext.broadcast((model, frequent, counts))
+    filled.insert(_pair_hashes(before, after), pair_n)
+    paired = np.bincount(before, pair_n, len(frequent))
+    filled.insert(_mixed(frequent[paired > 0], _CONTEXT), paired[paired > 0])
+    model = LanguageModel(filled, frequent, total, total - int(counts.sum()), types - len(frequent))
+    shared = docs.sparkSession.sparkContext.broadcast((model, counts))
     floor = total + SMOOTHING * (types + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document (no token), and one per document and rare token."""
-        model, frequent, counts = shared.value
-        for batch in batches:
-            values, starts = _arrays(batch, "tokens")
-            if not len(values):
-                continue
-            at = np.minimum(np.searchsorted(frequent, values), max(len(frequent) - 1, 0))
-            known = frequent[at] == values if len(frequent) else np.zeros(len(values), bool)
-            base = np.zeros(len(values))
-            base[known] = np.log10((counts[at[known]] + SMOOTHING) / floor)
-            sums = [np.add.reduceat(v, starts[:-1]) for v in (
-                known.astype(np.int64), base, model.log_probabilities(values, starts[:-1]))]
-            number = batch.column("row").to_numpy()
-            nothing = pa.nulls(batch.num_rows, pa.int64())
-            yield pa.record_batch([batch.column("row"), batch.column("id"), batch.column("held_out"), nothing,
-                                   pa.array(np.diff(starts).astype(np.int64)), *map(pa.array, sums)], names)
+        """A row per document (no token), and one per place of a rare token."""
+        model, counts = shared.value
+        logs = np.append(np.log10((counts + SMOOTHING) / floor), 0.0)
+        for part, tokens, starts in _tokenised(batches):
+            places = model.places(tokens)
+            known = places < len(counts)
+            sums = [np.add.reduceat(v, starts) for v in (
+                known.astype(np.int64), logs[places], model.log_probabilities(places, starts))]
+            lengths = np.diff(np.append(starts, len(tokens)))
+            row, own_id, held = part.columns[:3]
+            yield pa.record_batch([row, own_id, held, pa.nulls(len(row), pa.int64()), pa.array(lengths),
+                                   *map(pa.array, sums)], names)
             rare = np.flatnonzero(~known)
             if len(rare):
-                place = np.repeat(np.arange(batch.num_rows), np.diff(starts))[rare]
-                both, n = np.unique(np.array([place.astype(np.uint64), values[rare]]), axis=1, return_counts=True)
-                blank = len(n)
+                of_row = pa.array(row.to_numpy()[np.repeat(np.arange(len(row)), lengths)[rare]])
                 yield pa.record_batch([
-                    pa.array(number[both[0].astype(np.int64)]), pa.nulls(blank, batch.column("id").type),
-                    pa.nulls(blank, pa.bool_()), pa.array(both[1].view(np.int64)), pa.array(n.astype(np.int64)),
-                    pa.nulls(blank, pa.int64()), pa.nulls(blank, pa.float64()), pa.nulls(blank, pa.float64())], names)
+                    of_row, pa.nulls(len(rare), own_id.type), pa.nulls(len(rare), pa.bool_()),
+                    pa.array(tokens[rare].view(np.int64)), *(pa.nulls(len(rare), t) for t in (
+                        pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
 
     names = ["row", "id", "held_out", "token", "n", "known", "base", "score"]
     scored = stored(rows.mapInArrow(
         score, f"row bigint, id {rows.dtypes[1][1]}, held_out boolean, token bigint, n bigint, known bigint, "
                "base double, score double"), "partial-scores")
-    looked_up = scored.where(F.col("token").isNotNull()).select("row", "token", F.col("n").alias("times")).join(
-        counted.where(F.col("n") < least), "token", "left")
-    rare = looked_up.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / floor)).alias("rare_base"))
+    rare = (
+        scored.where(F.col("token").isNotNull()).select("row", "token")
+        .join(counted.where(F.col("n") < least), "token", "left")
+        .groupBy("row").agg(F.count("n").alias("rare_known"),
+                            F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / floor)).alias("rare_base"))
+    )
     whole = scored.where(F.col("token").isNull()).join(rare, "row", "left")
     return whole.select(
         F.col("id").alias(doc_id), "held_out", F.col("n").alias("n_tokens"),
