@@ -29,12 +29,14 @@ def _exploded(docs: DataFrame, doc_id: str, text: str, min_characters: int) -> D
     )
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   min_documents: int = MIN_DOCUMENTS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
+def repeated_lines(places: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(line, documents, places) of each key found in at least ``min_documents``
-    distinct documents; ``line`` is the key's MD5, ``places`` counts all its lines."""
+    distinct documents.
+
+    ``places`` has the columns ``line``, the key's hash, and ``id``.
+    """
     return (
-        _exploded(docs, doc_id, text, min_characters)
+        places
         # One row per line and document first, so a line repeated within one
         # document, or in most documents, is summed up before it meets others.
         .groupBy("line", "id").agg(F.count(F.lit(1)).alias("places"))
@@ -52,9 +54,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     as does a text that loses every line.  Rows that repeat an id count as one
     document but keep their own texts.  No row is dropped.
     """
-    repeated = stored(repeated_lines(docs, doc_id, text, min_documents, min_characters), "repeated-lines")
+    places = stored(_exploded(docs, doc_id, text, min_characters), "lines")
+    repeated = stored(repeated_lines(places, min_documents), "repeated-lines")
     dropped = (
-        join_counted(_exploded(docs, doc_id, text, min_characters), "line", F.struct("id", "position"),
+        join_counted(places, "line", F.struct("id", "position"),
                      repeated.select("line", "places"), "places", "inner")
         .groupBy("id", "text_hash").agg(F.collect_set("position").alias("dropped"))
     )
