@@ -5,10 +5,9 @@ code generation; none calls back into Python.
 """
 
 from storeys.functions.expressions import (
-    EXACT,
     clean_text,
     contains_ci,
-    exact_sum,
+    sum_values,
     first_rule,
     floor_title,
     parse_int,
@@ -18,10 +17,9 @@ from storeys.functions.expressions import (
 )
 
 __all__ = [
-    "EXACT",
     "clean_text",
     "contains_ci",
-    "exact_sum",
+    "sum_values",
     "first_rule",
     "floor_title",
     "parse_int",

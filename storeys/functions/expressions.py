@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
 
-# Sums are taken as decimals so that they do not depend on the order in which
-# partitions are combined; 6 decimals and 12 integer digits cover areas and
-# volumes with room to spare.
-EXACT = "decimal(18,6)"
-
 # A plain decimal number whose fraction, if any, is all zeros.
-WHOLE_PATTERN = r"^-?[0-9]+(\.0+)?$"
+WHOLE_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,12 +47,12 @@ def round2(c: Column | str) -> Column:
     return F.rint(_col(c) * 100) / 100
 
 
-def exact_sum(c: Column | str, empty_zero: bool = True) -> Column:
-    """Order-independent sum of a double column, returned as double.
+def sum_values(c: Column | str, empty_zero: bool = True) -> Column:
+    """Sum of a double column.
 
     Nulls are skipped; with ``empty_zero`` an empty or all-null sum is 0.
     """
-    s = F.sum(_col(c).cast(EXACT)).cast("double")
+    s = F.sum(_col(c))
     return F.coalesce(s, F.lit(0.0)) if empty_zero else s
 
 

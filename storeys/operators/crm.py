@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
-from storeys.functions import EXACT
 from storeys.operators.premise_reports import SCOPE, with_sets
 
 MATCH_KEYS = ["kind", "section_no", "floor", "lot_index"]
@@ -43,7 +42,7 @@ def crm_clean(crm_lots: DataFrame) -> DataFrame:
 def _lot_floor():
     """Floor as the second '.'-separated token of lot_no, when it is an integer."""
     tok = F.try_element_at(F.split(F.col("lot_no"), r"\."), F.lit(2))
-    return F.when(tok.rlike(r"^-?[0-9]{1,9}$"), tok.cast("int"))
+    return F.when(tok.rlike(r"^-?[0-9]+\z"), tok.try_cast("int"))
 
 
 VIEW_PAYLOAD = ["destination", "kind", "section_no", "lot_no", "position", "lot_index", "rooms", "area",
@@ -151,8 +150,8 @@ def crm_reconcile(crm: DataFrame, view: DataFrame, scopes: DataFrame, how: str =
     j = c.join(b, cond, {"full": "full_outer", "left": "left_outer", "right": "right_outer"}.get(how, how))
     areas = []
     for a in AREAS:
-        cv = F.coalesce(F.col(f"c_{a}"), F.lit(0.0)).cast(EXACT)
-        bv = F.coalesce(F.col(f"b_{a}"), F.lit(0.0)).cast(EXACT)
+        cv = F.coalesce(F.col(f"c_{a}"), F.lit(0.0))
+        bv = F.coalesce(F.col(f"b_{a}"), F.lit(0.0))
         if a == "total":
             areas += [cv.cast("double").alias("total_crm"), bv.cast("double").alias("total_bim")]
         areas.append((cv - bv).cast("double").alias(f"{a}_delta"))
@@ -172,6 +171,6 @@ def crm_reconcile_summary(reconciled: DataFrame) -> DataFrame:
         F.count(F.when(both, 1)).alias("matched"),
         F.count(F.when(F.col("_crm") & ~F.col("_bim"), 1)).alias("crm_only"),
         F.count(F.when(F.col("_bim") & ~F.col("_crm"), 1)).alias("bim_only"),
-        F.sum(F.col("total_delta").cast(EXACT)).cast("double").alias("total_delta"),
+        F.sum(F.col("total_delta")).cast("double").alias("total_delta"),
         F.max(F.when(both, F.abs("total_delta"))).alias("max_abs_delta"),
     )

@@ -140,18 +140,19 @@ def pivot_strict(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_title(entries: Column, title: str) -> Column:
-    """Entries whose title equals ``title``."""
-    return F.filter(entries, lambda x: x["title"] == F.lit(title))
+def _with_title(entries: Column, title: str, rank: int) -> Column:
+    """Entries of one title and rank."""
+    return F.filter(entries, lambda x: (x["title"] == F.lit(title)) & (x["rank"] == F.lit(rank)))
 
 
 def pivot_first(values: DataFrame, keys: Sequence[str], rank: Column,
-                raw_titles: Sequence[str] = ()) -> DataFrame:
+                picked: Sequence[tuple[str, int]] = ()) -> DataFrame:
     """Pivot titled values to a map, the first value per title winning.
 
     Precedence is ``rank`` (e.g. the family order), then the smallest value_id.
-    Values are trimmed; texts of ``raw_titles`` are also returned untrimmed in
-    ``raw_<i>`` columns.  Repeated identical rows collapse naturally.
+    Values are trimmed.  Each (title, rank) of ``picked`` adds a column
+    ``picked_<i>`` with that title's first value of that rank alone, trimmed
+    (``v``) and as stored (``raw``).  Repeated identical rows collapse naturally.
     """
     entry = F.struct(
         F.col("title"), rank.alias("rank"), F.col("value_id"),
@@ -161,6 +162,6 @@ def pivot_first(values: DataFrame, keys: Sequence[str], rank: Column,
     e = F.col("_e")
     first = F.filter(e, lambda x, i: (i == 0) | (x["title"] != _previous(e, i)["title"]))
     out = [*keys, F.map_from_entries(F.transform(first, lambda x: F.struct(x["title"], x["v"]))).alias("attrs")]
-    for i, title in enumerate(raw_titles):
-        out.append(F.try_element_at(_with_title(first, title), F.lit(1))["raw"].alias(f"raw_{i}"))
+    for i, (title, wanted) in enumerate(picked):
+        out.append(F.try_element_at(_with_title(e, title, wanted), F.lit(1)).alias(f"picked_{i}"))
     return g.select(*out)

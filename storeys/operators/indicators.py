@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
-from storeys.functions import EXACT, contains_ci
+from storeys.functions import contains_ci
 from storeys.operators.premise_reports import SCOPE, in_parking, with_sets
 from storeys.session import checkpoint_dir
 
@@ -65,7 +65,7 @@ def _count_or_null(c: Column) -> Column:
 def _sum_or_null(cond: Column, value: str) -> Column:
     """Sum of ``value`` over matching rows; 0 when they have no values; null
     when no row matches."""
-    s = F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0).cast(EXACT))
+    s = F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0.0))
     return F.when(F.count(F.when(cond, 1)) > 0, s)
 
 
@@ -89,12 +89,12 @@ def _lot_aggregates() -> tuple[Column, ...]:
     """Aggregates per (scope, section, set, lot): lot flags, lot sums, part counts."""
     first = F.col("_first")
     part_one = F.coalesce(F.col("lot_part_no").endswith(".1"), F.lit(False))
-    area = F.col("area").cast(EXACT)
+    area = F.col("area")
     aggs = [_flag(c).alias(n) for n, c in _flat_type_flags()]
     aggs += [
-        F.sum(F.when(part_one, F.col("living_area").cast(EXACT))).alias("living"),
-        F.sum(F.when(part_one, F.col("indoor_area").cast(EXACT))).alias("indoor"),
-        F.sum(F.when(part_one, F.col("weighted_area").cast(EXACT))).alias("weighted"),
+        F.sum(F.when(part_one, F.col("living_area"))).alias("living"),
+        F.sum(F.when(part_one, F.col("indoor_area"))).alias("indoor"),
+        F.sum(F.when(part_one, F.col("weighted_area"))).alias("weighted"),
         F.count(F.when(part_one, 1)).alias("n_part_one"),
         F.sum(area).alias("a"),
         _flag(F.col("kind") == V.KIND_MANAGEMENT).alias("management"),
@@ -120,7 +120,7 @@ def _part_count(n: str) -> Column:
 
 
 def _part_sum(n: str) -> Column:
-    return F.when(F.sum(F.col(f"n_{n}")) > 0, F.coalesce(F.sum(F.col(f"a_{n}")), F.lit(0).cast(EXACT)))
+    return F.when(F.sum(F.col(f"n_{n}")) > 0, F.coalesce(F.sum(F.col(f"a_{n}")), F.lit(0.0)))
 
 
 @functools.cache
@@ -138,7 +138,7 @@ def _section_figures() -> tuple[Column, ...]:
     def flat_part_one_sum(value: str) -> Column:
         """Sum of a lot-level area over the flats' first parts (".1")."""
         return F.when(F.sum(F.when(flat_lot, F.col("n_part_one"))) > 0,
-                      F.coalesce(F.sum(F.when(flat_lot, F.col(value))), F.lit(0).cast(EXACT)))
+                      F.coalesce(F.sum(F.when(flat_lot, F.col(value))), F.lit(0.0)))
 
     figures = {"footprint_area": _part_sum("footprint"), "flats": _lot_count(flat_lot)}
     for n, _ in _flat_type_flags():
@@ -204,7 +204,7 @@ def _cells() -> Column:
                 "driveway_net_area": _net("_driveway_area")}
     return F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("ordinal"), F.lit(n).alias("indicator"),
-                 computed.get(n, F.col(n)).cast(EXACT).alias("value"))
+                 computed.get(n, F.col(n)).cast("double").alias("value"))
         for i, n in enumerate(indicator_names())
     ]))
 
@@ -233,6 +233,6 @@ def section_indicators(parts: DataFrame) -> DataFrame:
         *SCOPE, "ordinal", "indicator", section,
     ).agg(F.sum("value").alias("value"), F.grouping("section").alias("_level"))
     is_total = F.col("_level") == 1
-    value = F.when(is_total, F.coalesce(F.col("value"), F.lit(0).cast(EXACT))).otherwise(F.col("value"))
+    value = F.when(is_total, F.coalesce(F.col("value"), F.lit(0.0))).otherwise(F.col("value"))
     return g.select(*SCOPE, "section", "ordinal", "indicator", value.cast("double").alias("value"),
                     is_total.alias("is_total"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
-from storeys.functions import EXACT, contains_ci, exact_sum, first_rule, round2
+from storeys.functions import contains_ci, first_rule, round2, sum_values
 
 SCOPE = ["construction_object_id", "stage"]
 
@@ -79,8 +79,8 @@ def in_parking(c: str = "section") -> Column:
 
 
 def _dsum(c: Column) -> Column:
-    """Exact sum kept as decimal, for further exact sums."""
-    return F.sum(c.cast(EXACT))
+    """Sum of a column, null when it has no values."""
+    return F.sum(c)
 
 
 def _to_double(c: Column, empty_zero: bool = True) -> Column:
@@ -170,7 +170,7 @@ def area_mismatches(parts: DataFrame) -> DataFrame:
     areas, both rounded to 2 decimals."""
     s = sellable(parts).filter(_has_lot())
     g = s.groupBy(*SCOPE, "set", "lot_no").agg(
-        F.min("full_area").alias("full_area"), exact_sum(F.col("area")).alias("parts_area")
+        F.min("full_area").alias("full_area"), sum_values(F.col("area")).alias("parts_area")
     )
     return g.filter(
         F.col("full_area").isNull() | (round2("full_area") != round2("parts_area"))
@@ -199,7 +199,7 @@ def multi_level_flats(parts: DataFrame) -> DataFrame:
 def summer_areas(parts: DataFrame) -> DataFrame:
     """Area of each kind of summer room inside flats."""
     flats = sellable(parts).filter(_is("flat") & F.col("name").isin(V.SUMMER_ROOM_NAMES))
-    return flats.groupBy(*SCOPE, "name").agg(exact_sum(F.col("area"), empty_zero=False).alias("area"))
+    return flats.groupBy(*SCOPE, "name").agg(sum_values(F.col("area"), empty_zero=False).alias("area"))
 
 
 def flats_with_summer_rooms(parts: DataFrame) -> DataFrame:
@@ -245,7 +245,7 @@ def gross_area_by_floor(parts: DataFrame) -> DataFrame:
     g = parts.filter(
         (F.col("destination") == V.DEST_GROSS) & F.col("section").isNotNull() & F.col("floor").isNotNull()
     )
-    return g.groupBy(*SCOPE, "section", "floor").agg(exact_sum(F.col("area")).alias("gross_area"))
+    return g.groupBy(*SCOPE, "section", "floor").agg(sum_values(F.col("area")).alias("gross_area"))
 
 
 # ---------------------------------------------------------------------------
@@ -291,11 +291,13 @@ def technical_register(parts: DataFrame) -> DataFrame:
         & F.coalesce(contains_ci("name", V.STAIRWELL_WORD), F.lit(False))
     )
     x = parts.filter(technical | stair).select(
-        *SCOPE, "name", "section_no", "floor", technical.alias("_tech"),
-    )
-    per_section = Window.partitionBy(*SCOPE, "section_no").orderBy(
-        F.col("_tech").asc(), F.col("floor").desc_nulls_last()
+        *SCOPE, "model_version_element_id", "name", "section_no", "floor",
+        F.coalesce(technical, F.lit(False)).alias("_tech"),
     )
+    # Only stairwells are ranked; technical rooms are spread out by element.
+    per_section = Window.partitionBy(
+        *SCOPE, "section_no", F.when(F.col("_tech"), F.col("model_version_element_id"))
+    ).orderBy(F.col("floor").desc_nulls_last())
     x = x.withColumn("_rank", F.row_number().over(per_section))
     lift = ~F.col("_tech") & (F.col("_rank") == 1) & F.col("section_no").isNotNull()
     rows = x.filter(F.col("_tech") | lift).select(

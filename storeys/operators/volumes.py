@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeys import vocabulary as V
-from storeys.functions import clean_text, exact_sum, floor_title, parse_number
+from storeys.functions import clean_text, sum_values, floor_title, parse_number
 from storeys.operators import catalog as C
 from storeys.operators.eav import pivot_first, titled_values
 from storeys.operators.joins import join_bounded
@@ -73,16 +73,22 @@ def element_values(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
     )
 
 
+# Sections and floors are read from the location family alone.
+LOCATION_RANK = V.VOLUME_FAMILIES.index("location")
+
 LINEAGE = ["construction_object_id", "object_name", "stage", "model_id", "model_name", "version_index"]
 
 
-def element_lineage(elements: DataFrame, calcs: DataFrame, construction_objects: DataFrame) -> DataFrame:
+def element_lineage(elements: DataFrame, calcs: DataFrame, construction_objects: DataFrame,
+                    calcs_bound: int | None = None) -> DataFrame:
     """Elements (any frame with calc_id) with their building, building name,
     stage, model name and version; the frame's own columns are kept."""
     lineage = calcs.select("calc_id", "construction_object_id", "stage", "model_id", "model_name",
                            "version_index")
     names = construction_objects.select("construction_object_id", F.col("name").alias("object_name"))
-    return elements.join(lineage, "calc_id").join(names, "construction_object_id", "left")
+    # Names join the few chosen calculations, so elements meet one small table.
+    named = lineage.join(names, "construction_object_id", "left")
+    return join_bounded(elements, named, "calc_id", "inner", calcs_bound)
 
 
 def enrich_location(elements: DataFrame, object_sections: DataFrame, object_floors: DataFrame) -> DataFrame:
@@ -121,14 +127,15 @@ def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame
     """
     chosen = elements_of_class(param_values, params, calcs, spec, calcs_bound)
     values = element_values(param_values, params, calcs, chosen, calcs_bound)
-    wide = pivot_first(values, ELEMENT_KEY, F.col("family_rank"), raw_titles=[V.FLOOR_TITLE])
-    e = element_lineage(wide, calcs, construction_objects).select(
+    wide = pivot_first(values, ELEMENT_KEY, F.col("family_rank"), 
+                       picked=[(V.SECTION_TITLE, LOCATION_RANK), (V.FLOOR_TITLE, LOCATION_RANK)])
+    e = element_lineage(wide, calcs, construction_objects, calcs_bound).select(
         "construction_object_id", "object_name", "stage", "model_id", "model_name",
         "version_index", *ELEMENT_KEY,
         F.col("attrs")[V.ELEMENT_CLASS_TITLE].alias("element_class"),
-        F.col("attrs")[V.SECTION_TITLE].alias("section"),
-        F.col("raw_0").alias("floor_label"),
-        floor_title("raw_0").alias("floor"),
+        F.col("picked_0.v").alias("section"),
+        F.col("picked_1.raw").alias("floor_label"),
+        floor_title("picked_1.raw").alias("floor"),
         "attrs",
     )
     return enrich_location(e, object_sections, object_floors).select(
@@ -158,7 +165,7 @@ def floor_totals(elements: DataFrame, spec: DataFrame) -> DataFrame:
     e = fill_defaults(elements).join(m, "element_class")
     return (
         e.groupBy(*TOTAL_KEY)
-        .agg(exact_sum(measure_value()).alias("total"), F.min("object_name").alias("object_name"))
+        .agg(sum_values(measure_value()).alias("total"), F.min("object_name").alias("object_name"))
         .select("element_class", "measure", "construction_object_id", "object_name", "stage",
                 "morphotype", "section", "floor", "floor_type", "total")
     )
@@ -280,7 +287,7 @@ def bill_of_quantities(elements: DataFrame, spec: DataFrame, releases: DataFrame
     g = (
         e.withColumn("group_values", group_values)
         .groupBy("object_name", "stage", "element_class", "group_keys", "group_values", "measure")
-        .agg(exact_sum(measure_value()).alias("value"))
+        .agg(sum_values(measure_value()).alias("value"))
     )
     return g.join(releases.select("object_name", "release_name"), "object_name", "left").select(
         "object_name", "stage", "element_class", "group_keys", "group_values", "measure",

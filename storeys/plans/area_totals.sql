@@ -1,11 +1,11 @@
 -- uses: premise_parts, sellable, lots, scope_sets
 WITH bp AS (
-  SELECT construction_object_id, stage, "set", sum(CAST(area AS DECIMAL(18,6))) AS a FROM sellable GROUP BY ALL
+  SELECT construction_object_id, stage, "set", sum(CAST(area AS DOUBLE)) AS a FROM sellable GROUP BY ALL
 ), bl AS (
   SELECT construction_object_id, stage, "set",
-         sum(CAST(full_area AS DECIMAL(18,6))) AS full_area, sum(CAST(weighted_area AS DECIMAL(18,6))) AS weighted_area,
-         sum(CAST(indoor_area AS DECIMAL(18,6))) AS indoor_area, sum(CAST(summer_area AS DECIMAL(18,6))) AS summer_area,
-         sum(CAST(living_area AS DECIMAL(18,6))) AS living_area
+         sum(CAST(full_area AS DOUBLE)) AS full_area, sum(CAST(weighted_area AS DOUBLE)) AS weighted_area,
+         sum(CAST(indoor_area AS DOUBLE)) AS indoor_area, sum(CAST(summer_area AS DOUBLE)) AS summer_area,
+         sum(CAST(living_area AS DOUBLE)) AS living_area
   FROM lots GROUP BY ALL
 )
 SELECT k.construction_object_id, k.stage, k."set",

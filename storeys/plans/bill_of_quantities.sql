@@ -8,7 +8,7 @@ x AS (
   FROM volume_elements e JOIN r ON r.element_class = e.element_class
 ), g AS (
   SELECT object_name, stage, element_class, group_keys, group_values, measure,
-         CAST(sum(CAST(amount AS DECIMAL(18,6))) AS DOUBLE) AS value
+         CAST(sum(CAST(amount AS DOUBLE)) AS DOUBLE) AS value
   FROM x GROUP BY ALL
 )
 SELECT g.*, rel.release_name FROM g LEFT JOIN rel ON rel.object_name = g.object_name

@@ -2,24 +2,24 @@
 WITH sc AS (SELECT DISTINCT construction_object_id, stage FROM premise_parts),
 s AS (
   SELECT construction_object_id, stage,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE true), 0) AS all_sets,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat'), 0) AS flat,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'retail'), 0) AS retail,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'pantry'), 0) AS pantry,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat' AND name = 'Терраса'), 0) AS terrace,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat' AND name = 'Терраса на земле'), 0) AS ground,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat' AND contains(name, 'Балкон')), 0) AS balcony,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat' AND contains(name, 'Лоджия')), 0) AS loggia,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'parking'), 0) AS parking,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE true), 0) AS all_sets,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat'), 0) AS flat,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'retail'), 0) AS retail,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'pantry'), 0) AS pantry,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat' AND name = 'Терраса'), 0) AS terrace,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat' AND name = 'Терраса на земле'), 0) AS ground,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat' AND contains(name, 'Балкон')), 0) AS balcony,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat' AND contains(name, 'Лоджия')), 0) AS loggia,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'parking'), 0) AS parking,
     count(DISTINCT lot_no) FILTER (WHERE "set" = 'parking') AS stall_lots
   FROM sellable GROUP BY ALL
 ), p AS (
   SELECT construction_object_id, stage,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE kind = 'МОП'), 0) AS common,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE kind = 'Технические помещения'), 0) AS technical,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE floor = 3 AND category IS NOT NULL), 0) AS f3,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE floor = 3 AND category IS NOT NULL AND kind IS DISTINCT FROM 'МОП'), 0) AS f3_private,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE category = 'Паркинг' AND contains(name, 'Автостоянк')), 0) AS hall
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE kind = 'МОП'), 0) AS common,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE kind = 'Технические помещения'), 0) AS technical,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE floor = 3 AND category IS NOT NULL), 0) AS f3,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE floor = 3 AND category IS NOT NULL AND kind IS DISTINCT FROM 'МОП'), 0) AS f3_private,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE category = 'Паркинг' AND contains(name, 'Автостоянк')), 0) AS hall
   FROM premise_parts GROUP BY ALL
 ), j AS (
   SELECT sc.construction_object_id, sc.stage,

@@ -20,8 +20,8 @@ from storeys.operators import premise_reports as R
 from storeys.operators import volumes as VO
 from storeys.plans.common import elements, spec, tables
 from storeys.plans.premises import SNAPSHOT_SCHEMA, premise_value_rows, write_parts
-from storeys.session import checkpoint_dir
-from storeys.sources.sinks import report_sink, run_folder, write_table
+from storeys.session import shared_folder
+from storeys.sources.sinks import read_written, report_sink, run_folder, write_table
 from storeys.sources.snapshot import snapshot
 
 # Reports of a bundle written concurrently (separate Spark jobs).
@@ -35,8 +35,9 @@ def eav_snapshot(spark: SparkSession, path: str, location: str | None = None) ->
     source reuse it without rereading the source tables.
     """
     if location is None:
-        key = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
-        location = f"{checkpoint_dir(spark).rstrip('/')}/storeys-snapshots/premise-values-{key}"
+        source = path if isinstance(path, str) else str(path.path)
+        key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+        location = f"{shared_folder(spark).rstrip('/')}/storeys-snapshots/premise-values-{key}"
     return snapshot(spark, location, lambda: premise_value_rows(spark, path), SNAPSHOT_SCHEMA)
 
 
@@ -52,9 +53,10 @@ def norms_bundle(spark: SparkSession, path: str, out: str | None = None) -> Data
     totals = spark.read.parquet(f"{folder}/floor_totals")
     norms = VO.floor_norms(totals)
     report_sink(norms, f"{folder}/norms")
-    report_sink(VO.floor_deviations(totals, spark.read.parquet(f"{folder}/norms")), f"{folder}/deviations")
+    written = read_written(spark, f"{folder}/norms", norms)
+    report_sink(VO.floor_deviations(totals, written), f"{folder}/deviations")
     report_sink(VO.floor_distribution(totals), f"{folder}/distributions")
-    return spark.read.parquet(f"{folder}/norms").select(*VO.GROUP, "norm", "floors")
+    return written.select(*VO.GROUP, "norm", "floors")
 
 
 def premise_reports(parts: DataFrame) -> dict[str, DataFrame]:
@@ -109,7 +111,8 @@ def premises_report_bundle(spark: SparkSession, path: str, out: str | None = Non
     # One job counts every output (the scans read only Parquet row counts);
     # reports that came out empty keep a row with 0.
     listed = spark.createDataFrame([(n, f"{folder}/{n}") for n in names], "report string, location string")
-    scans = [spark.read.parquet(f"{folder}/{n}").select(F.lit(n).alias("report")) for n in names]
+    scans = [(parts if n == "premise_parts" else spark.read.parquet(f"{folder}/{n}")).select(F.lit(n).alias("report"))
+             for n in names]
     stacked = scans[0]
     for scan in scans[1:]:
         stacked = stacked.unionByName(scan)

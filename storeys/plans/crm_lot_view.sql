@@ -11,9 +11,9 @@ SELECT construction_object_id, stage, premise_no,
        CASE destination WHEN 'Жилье' THEN 'Квартира' WHEN 'Кладовки' THEN 'Кладовая'
                         WHEN 'Паркинг' THEN 'Паркинг' WHEN 'Ритейл' THEN 'Офис' ELSE kind END AS kind,
        section_no,
-       CASE WHEN regexp_full_match(split_part(lot_no, '.', 2), '-?[0-9]{1,9}')
+       CASE WHEN regexp_full_match(split_part(lot_no, '.', 2), '-?[0-9]+')
             AND len(string_split(lot_no, '.')) >= 2
-            THEN CAST(split_part(lot_no, '.', 2) AS INTEGER) END AS floor,
+            THEN TRY_CAST(split_part(lot_no, '.', 2) AS INTEGER) END AS floor,
        CASE WHEN kind = 'Машино-место' THEN position ELSE lot_index END AS lot_index,
        rooms,
        CASE WHEN kind = 'Машино-место' THEN area ELSE full_area END AS total_area,

@@ -11,13 +11,13 @@ SELECT coalesce(c.construction_object_id, b.construction_object_id) AS construct
        CASE WHEN c.crm_id IS NOT NULL THEN c.floor ELSE b.floor END AS floor,
        CASE WHEN c.crm_id IS NOT NULL THEN c.lot_index ELSE b.lot_index END AS lot_index,
        c.premise_no AS premise_no_crm, b.premise_no AS premise_no_bim,
-       CAST(CAST(coalesce(c.total_area, 0) AS DECIMAL(18,6)) AS DOUBLE) AS total_crm,
-       CAST(CAST(coalesce(b.total_area, 0) AS DECIMAL(18,6)) AS DOUBLE) AS total_bim,
-       CAST(CAST(coalesce(c.total_area, 0) AS DECIMAL(18,6)) - CAST(coalesce(b.total_area, 0) AS DECIMAL(18,6)) AS DOUBLE) AS total_delta,
-       CAST(CAST(coalesce(c.indoor_area, 0) AS DECIMAL(18,6)) - CAST(coalesce(b.indoor_area, 0) AS DECIMAL(18,6)) AS DOUBLE) AS indoor_delta,
-       CAST(CAST(coalesce(c.balcony_area, 0) AS DECIMAL(18,6)) - CAST(coalesce(b.balcony_area, 0) AS DECIMAL(18,6)) AS DOUBLE) AS balcony_delta,
-       CAST(CAST(coalesce(c.loggia_area, 0) AS DECIMAL(18,6)) - CAST(coalesce(b.loggia_area, 0) AS DECIMAL(18,6)) AS DOUBLE) AS loggia_delta,
-       CAST(CAST(coalesce(c.terrace_area, 0) AS DECIMAL(18,6)) - CAST(coalesce(b.terrace_area, 0) AS DECIMAL(18,6)) AS DOUBLE) AS terrace_delta,
+       CAST(CAST(coalesce(c.total_area, 0) AS DOUBLE) AS DOUBLE) AS total_crm,
+       CAST(CAST(coalesce(b.total_area, 0) AS DOUBLE) AS DOUBLE) AS total_bim,
+       CAST(CAST(coalesce(c.total_area, 0) AS DOUBLE) - CAST(coalesce(b.total_area, 0) AS DOUBLE) AS DOUBLE) AS total_delta,
+       CAST(CAST(coalesce(c.indoor_area, 0) AS DOUBLE) - CAST(coalesce(b.indoor_area, 0) AS DOUBLE) AS DOUBLE) AS indoor_delta,
+       CAST(CAST(coalesce(c.balcony_area, 0) AS DOUBLE) - CAST(coalesce(b.balcony_area, 0) AS DOUBLE) AS DOUBLE) AS balcony_delta,
+       CAST(CAST(coalesce(c.loggia_area, 0) AS DOUBLE) - CAST(coalesce(b.loggia_area, 0) AS DOUBLE) AS DOUBLE) AS loggia_delta,
+       CAST(CAST(coalesce(c.terrace_area, 0) AS DOUBLE) - CAST(coalesce(b.terrace_area, 0) AS DOUBLE) AS DOUBLE) AS terrace_delta,
        c.crm_id IS NOT NULL AS on_crm, b.premise_no IS NOT NULL AS on_bim
 FROM c FULL OUTER JOIN crm_lot_view b
   ON c.construction_object_id = b.construction_object_id AND c.stage = b.stage

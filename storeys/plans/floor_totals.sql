@@ -8,5 +8,5 @@ x AS (
   FROM volume_elements e JOIN m ON m.element_class = e.element_class
 )
 SELECT element_class, measure, construction_object_id, min(object_name) AS object_name, stage, morphotype,
-       section, floor, floor_type, CAST(sum(CAST(amount AS DECIMAL(18,6))) AS DOUBLE) AS total
+       section, floor, floor_type, CAST(sum(CAST(amount AS DOUBLE)) AS DOUBLE) AS total
 FROM x GROUP BY element_class, measure, construction_object_id, stage, morphotype, section, floor, floor_type

@@ -2,15 +2,15 @@
 WITH sc AS (SELECT DISTINCT construction_object_id, stage FROM premise_parts),
 g AS (
   SELECT construction_object_id, stage,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat'), 0) AS DOUBLE) AS flat,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat' AND name IN ('Балкон', 'Лоджия', 'Лоджия (холодная)', 'Терраса на земле', 'Терраса') AND NOT contains(name, 'Терраса')), 0) AS DOUBLE) AS summer,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'flat' AND name IN ('Балкон', 'Лоджия', 'Лоджия (холодная)', 'Терраса на земле', 'Терраса') AND contains(name, 'Терраса')), 0) AS DOUBLE) AS terr,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'retail'), 0) AS DOUBLE) AS retail,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'retail' AND regexp_matches(lot_no, '.-')), 0) AS DOUBLE) AS retail_below,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'parking'), 0) AS DOUBLE) AS parking,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'parking' AND floor <= -1), 0) AS DOUBLE) AS parking_below,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'pantry'), 0) AS DOUBLE) AS pantry,
-    CAST(coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'pantry' AND floor <= -1), 0) AS DOUBLE) AS pantry_below,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat'), 0) AS DOUBLE) AS flat,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat' AND name IN ('Балкон', 'Лоджия', 'Лоджия (холодная)', 'Терраса на земле', 'Терраса') AND NOT contains(name, 'Терраса')), 0) AS DOUBLE) AS summer,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'flat' AND name IN ('Балкон', 'Лоджия', 'Лоджия (холодная)', 'Терраса на земле', 'Терраса') AND contains(name, 'Терраса')), 0) AS DOUBLE) AS terr,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'retail'), 0) AS DOUBLE) AS retail,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'retail' AND regexp_matches(lot_no, '.-')), 0) AS DOUBLE) AS retail_below,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'parking'), 0) AS DOUBLE) AS parking,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'parking' AND floor <= -1), 0) AS DOUBLE) AS parking_below,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'pantry'), 0) AS DOUBLE) AS pantry,
+    CAST(coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'pantry' AND floor <= -1), 0) AS DOUBLE) AS pantry_below,
     count(DISTINCT lot_no) FILTER (WHERE "set" = 'flat') AS n_flat,
     count(DISTINCT lot_no) FILTER (WHERE "set" = 'retail') AS n_retail,
     count(DISTINCT lot_no) FILTER (WHERE "set" = 'parking') AS n_parking,

@@ -13,6 +13,7 @@ from storeys.operators import indicators as I
 from storeys.operators import premise_reports as R
 from storeys.operators import premises as P
 from storeys.operators.eav import titled_values
+from storeys.operators.joins import join_bounded
 from storeys.plans.common import parts, premise_calcs, tables
 from storeys.sources.sinks import read_written, run_folder, write_clustered, write_table
 
@@ -31,13 +32,9 @@ def premise_value_rows(spark: SparkSession, path: str) -> DataFrame:
     """
     t = tables(spark, path)
     calcs = premise_calcs(t).select("construction_object_id", "stage", "calc_id")
-    rows = titled_values(
-        t.param_values.select("calc_id", "model_version_element_id", "param_id", "value"),
-        t.params, how="left",
-    ).join(calcs, "calc_id")
-    return rows.select(*SNAPSHOT_SCHEMA.names).dropDuplicates(
-        ["calc_id", "model_version_element_id", "param_id", "value"]
-    )
+    stored = t.param_values.select("calc_id", "model_version_element_id", "param_id", "value")
+    chosen = join_bounded(stored, calcs, "calc_id", "inner", t.version_count)
+    return titled_values(chosen, t.params, how="left").select(*SNAPSHOT_SCHEMA.names).distinct()
 
 
 PARTS_COLUMNS = ["construction_object_id", "stage", "calc_id", "model_version_element_id",

@@ -1,8 +1,8 @@
 -- uses: premise_parts, sellable, lots, scope_sets
 WITH bp AS (
-  SELECT construction_object_id, stage, "set", sum(CAST(area AS DECIMAL(18,6))) AS a FROM sellable GROUP BY ALL
+  SELECT construction_object_id, stage, "set", sum(CAST(area AS DOUBLE)) AS a FROM sellable GROUP BY ALL
 ), bl AS (
-  SELECT construction_object_id, stage, "set", sum(CAST(full_area AS DECIMAL(18,6))) AS f FROM lots GROUP BY ALL
+  SELECT construction_object_id, stage, "set", sum(CAST(full_area AS DOUBLE)) AS f FROM lots GROUP BY ALL
 )
 SELECT k.construction_object_id, k.stage, k."set",
        CAST(coalesce(bp.a, 0) AS DOUBLE) AS by_part, CAST(coalesce(bl.f, 0) AS DOUBLE) AS by_lot

@@ -1,7 +1,7 @@
 -- uses: premise_parts, sellable, scope_sets
 WITH g AS (
   SELECT construction_object_id, stage, "set", count(DISTINCT lot_no) AS lots,
-         sum(CAST(area AS DECIMAL(18,6))) AS a
+         sum(CAST(area AS DOUBLE)) AS a
   FROM sellable GROUP BY ALL
 )
 SELECT k.construction_object_id, k.stage, k."set", CAST(coalesce(g.lots, 0) AS BIGINT) AS lots,

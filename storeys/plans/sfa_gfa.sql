@@ -2,13 +2,13 @@
 WITH sc AS (SELECT DISTINCT construction_object_id, stage FROM premise_parts),
 s AS (
   SELECT construction_object_id, stage,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" IN ('flat', 'retail', 'pantry') AND section IS NOT NULL AND NOT contains(lower(section), 'паркинг')), 0) AS house_sfa,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE "set" = 'parking' OR ("set" = 'pantry' AND contains(lower(section), 'паркинг'))), 0) AS parking_sfa
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" IN ('flat', 'retail', 'pantry') AND section IS NOT NULL AND NOT contains(lower(section), 'паркинг')), 0) AS house_sfa,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE "set" = 'parking' OR ("set" = 'pantry' AND contains(lower(section), 'паркинг'))), 0) AS parking_sfa
   FROM sellable GROUP BY ALL
 ), p AS (
   SELECT construction_object_id, stage,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE kind IN ('МОП', 'Технические помещения') AND section IS NOT NULL AND NOT contains(lower(section), 'паркинг')), 0) AS house_service,
-    coalesce(sum(CAST(area AS DECIMAL(18,6))) FILTER (WHERE kind IN ('МОП', 'Технические помещения') AND contains(lower(section), 'паркинг')), 0) AS parking_gfa
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE kind IN ('МОП', 'Технические помещения') AND section IS NOT NULL AND NOT contains(lower(section), 'паркинг')), 0) AS house_service,
+    coalesce(sum(CAST(area AS DOUBLE)) FILTER (WHERE kind IN ('МОП', 'Технические помещения') AND contains(lower(section), 'паркинг')), 0) AS parking_gfa
   FROM premise_parts GROUP BY ALL
 ), j AS (
   SELECT sc.construction_object_id, sc.stage,

@@ -48,7 +48,7 @@ def element_values(spark: SparkSession, path: str) -> DataFrame:
 def element_lineage(spark: SparkSession, path: str) -> DataFrame:
     """Each selected element with its building, building name, stage, model and version."""
     t = tables(spark, path)
-    return VO.element_lineage(_chosen(t), volume_calcs(t), t.construction_objects).select(
+    return VO.element_lineage(_chosen(t), volume_calcs(t), t.construction_objects, t.version_count).select(
         *VO.LINEAGE, *VO.ELEMENT_KEY
     )
 

@@ -43,10 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="storeys-checkpoint-"))
     return sc.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session;
+    Spark itself writes to a new folder under it each time."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "storeys", conf: dict[str, str] | None = None) -> SparkSession:
     """A local session with the UI off, sized for tests and benchmarks."""

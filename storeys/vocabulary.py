@@ -166,7 +166,7 @@ MODEL_VOLUMES = "volumes"
 
 # Pattern of a plain decimal number: optional minus, digits, optional dot and
 # digits.  Decimal commas, units and exponents do not qualify.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Normalised floor: 'Этаж', one Unicode white-space character, an optional
 # minus and digits, kept as written.
