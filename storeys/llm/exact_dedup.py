@@ -84,6 +84,12 @@ def _passed_on(state: _Bucket, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def _digested(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(id, digest, length) of every document."""
+    return docs.select(F.col(doc_id).alias("id"), digest(F.col(text)).alias("digest"),
+                       F.coalesce(F.length(text), F.lit(0)).cast("long").alias("length"))
+
+
 def live_digests(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  known: DataFrame | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
     """One row per distinct text: (digest, group_size, keep_length, keep_id).
@@ -93,7 +99,11 @@ def live_digests(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     this function that the documents are added to; ``withdrawn`` has a column
     ``digest`` of texts to take out, whoever holds them.
     """
-    id_type = docs.select(doc_id).dtypes[0][1]
+    return _live(_digested(docs, doc_id, text), known, withdrawn)
+
+
+def _live(digested: DataFrame, known: DataFrame | None, withdrawn: DataFrame | None) -> DataFrame:
+    id_type = digested.dtypes[0][1]
     ddl = f"bucket int, digest string, group_size bigint, keep_length bigint, keep_id {id_type}"
     arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
     schema = pa.schema([("bucket", pa.int32()), ("digest", pa.string()), ("group_size", pa.int64()),
@@ -101,9 +111,8 @@ def live_digests(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     bucket = F.conv(F.substring("digest", 1, 4), 16, 10).cast("int").alias("bucket")
     insert = F.lit(INSERT).alias("change")
 
-    rows = docs.select(digest(F.col(text)).alias("digest"), F.lit(1).cast("long").alias("group_size"),
-                       F.coalesce(F.length(text), F.lit(0)).cast("long").alias("keep_length"),
-                       F.col(doc_id).alias("keep_id")).select(bucket, insert, "*")
+    rows = digested.select(bucket, insert, "digest", F.lit(1).cast("long").alias("group_size"),
+                           F.col("length").alias("keep_length"), F.col("id").alias("keep_id"))
     # A text that most documents share leaves each task as one row.
     changes = rows.mapInArrow(lambda it: _gather(it, schema, False), ddl).select(bucket, insert, *schema.names[1:])
     if known is not None:
@@ -127,8 +136,9 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     kept: they are one document delivered twice.  A withdrawn text has no
     ``keep_id``, a ``group_size`` of 0 and is not kept.
     """
-    live = stored(live_digests(docs, doc_id, text, known, withdrawn), "live-digests")
-    rows = docs.select(F.col(doc_id).alias("id"), digest(F.col(text)).alias("digest"))
+    digested = stored(_digested(docs, doc_id, text), "digests")
+    live = stored(_live(digested, known, withdrawn), "live-digests")
+    rows = digested.select("id", "digest")
     found = join_counted(rows, "digest", F.col("id"), live.drop("keep_length"), "group_size")
     return found.select(
         F.col("id").alias(doc_id), "digest", F.coalesce("group_size", F.lit(0).cast("long")).alias("group_size"),
