@@ -2,7 +2,7 @@
 
 Runs one named job over the tables under ``path`` and writes its result to
 ``--out`` (or shows the first rows when no output is given).  ``--list``
-prints the jobs.
+prints the jobs.  ``--building``, ``--stage`` and ``--version`` narrow any job.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import argparse
 import inspect
 
 from storeys.plans import bundles, catalog, premises, sales, volumes
+from storeys.plans.choice import ChosenTables
 from storeys.session import local_session, tune
+from storeys.sources import Tables
 
 MODULES = (catalog, premises, sales, volumes, bundles)
 
@@ -39,6 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="local[N] for a local run; omit on a cluster")
+    parser.add_argument("--building", action="append", help="only this building id; may be repeated")
+    parser.add_argument("--stage", action="append", help="only this design stage title; may be repeated")
+    parser.add_argument("--version", type=int, help="version index of the premises models; the newest if omitted")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
@@ -52,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from pyspark.sql import SparkSession
         spark = tune(SparkSession.builder.appName(f"storeys-{args.job}").getOrCreate())
-    df = available[args.job](spark, args.path)
+    df = available[args.job](spark, ChosenTables(Tables(spark, args.path), args.building, args.stage, args.version))
     if args.out:
         writer = df.write.mode("errorifexists").format(args.format)
         if args.format == "csv":

@@ -20,6 +20,7 @@ from storeys.operators import premise_reports as R
 from storeys.operators import volumes as VO
 from storeys.plans.common import elements, spec, tables
 from storeys.plans.premises import SNAPSHOT_SCHEMA, premise_value_rows, write_parts
+from storeys.plans.sales import RECONCILE_COLUMNS
 from storeys.session import shared_folder
 from storeys.sources.sinks import read_written, report_sink, run_folder, write_table
 from storeys.sources.snapshot import snapshot
@@ -35,8 +36,8 @@ def eav_snapshot(spark: SparkSession, path: str, location: str | None = None) ->
     source reuse it without rereading the source tables.
     """
     if location is None:
-        source = path if isinstance(path, str) else str(path.path)
-        key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+        source = path.rstrip("/") if isinstance(path, str) else path.identity
+        key = hashlib.sha1(source.encode()).hexdigest()[:12]
         location = f"{shared_folder(spark).rstrip('/')}/storeys-snapshots/premise-values-{key}"
     return snapshot(spark, location, lambda: premise_value_rows(spark, path), SNAPSHOT_SCHEMA)
 
@@ -83,6 +84,8 @@ def premise_reports(parts: DataFrame) -> dict[str, DataFrame]:
         "sfa_gfa": R.sfa_gfa(parts),
         "section_indicators": I.section_indicators(parts),
         "flats_with_features": R.flats_with_features(parts),
+        "find_premises": R.find_premises(parts),
+        "section_lots": R.section_lots(parts),
         "crm_lot_view": CR.crm_lot_view(parts),
     }
 
@@ -91,8 +94,8 @@ def premises_report_bundle(spark: SparkSession, path: str, out: str | None = Non
     """Compute and write every premises report for the whole portfolio.
 
     The parts table (and the quarantined elements) are written first and read
-    back, so each report starts from storage.  The sales reconciliation is
-    included.  Returns one row per written report with its row count.
+    back, so each report starts from storage.  The sales reconciliation and
+    its summary are included.  Returns one row per written report with its row count.
     """
     folder = run_folder(spark, out, "premises")
     t = tables(spark, path)
@@ -105,9 +108,12 @@ def premises_report_bundle(spark: SparkSession, path: str, out: str | None = Non
     names = ["premise_parts", "premise_quarantine", *reports]
     scopes = parts.select(*R.SCOPE).distinct()
     view = spark.read.parquet(f"{folder}/crm_lot_view")
-    reconciled = CR.crm_reconcile(CR.crm_clean(t.crm_lots), view, scopes).drop("_crm", "_bim")
-    write_table(reconciled, f"{folder}/crm_reconcile")
-    names.append("crm_reconcile")
+    reconciled = CR.crm_reconcile(CR.crm_clean(t.crm_lots), view, scopes)
+    write_table(reconciled, f"{folder}/_reconciled")
+    matched = read_written(spark, f"{folder}/_reconciled", reconciled)
+    write_table(matched.select(*RECONCILE_COLUMNS), f"{folder}/crm_reconcile")
+    write_table(CR.crm_reconcile_summary(matched), f"{folder}/crm_reconcile_summary")
+    names += ["crm_reconcile", "crm_reconcile_summary"]
     # One job counts every output (the scans read only Parquet row counts);
     # reports that came out empty keep a row with 0.
     listed = spark.createDataFrame([(n, f"{folder}/{n}") for n in names], "report string, location string")

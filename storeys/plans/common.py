@@ -14,18 +14,22 @@ from storeys.sources.spec import takeoff_spec_clean
 
 def tables(spark: SparkSession, path: str | Tables) -> Tables:
     """The tables under ``path`` (or ``path`` itself when it already is a set of
-    tables, such as :class:`storeys.sources.jdbc.JdbcTables`), with the
-    session tuned for the jobs."""
+    tables, such as :class:`storeys.sources.jdbc.JdbcTables` or
+    :class:`storeys.plans.choice.ChosenTables`), with the session tuned for the
+    jobs."""
     tune(spark)
     return path if isinstance(path, Tables) else Tables(spark, path)
 
 
-def premise_calcs(t: Tables, version: int = C.LATEST) -> DataFrame:
-    """Each scope's current premises calculations."""
+def premise_calcs(t: Tables, version: int | None = None) -> DataFrame:
+    """Each scope's current premises calculations, of the model version given
+    here or with the tables, else of the newest."""
+    version = t.premise_version if version is None else version
+    version = C.LATEST if version is None else version
     return C.premise_calcs(t.models, t.model_stages, t.stages, t.model_versions, t.calcs, version)
 
 
-def parts(t: Tables, version: int = C.LATEST) -> DataFrame:
+def parts(t: Tables, version: int | None = None) -> DataFrame:
     """The premise parts table of every scope at its current version."""
     return P.premise_parts(t.param_values, t.params, premise_calcs(t, version), t.version_count)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from storeys.operators import catalog as C
 from storeys.operators import indicators as I
 from storeys.operators import premise_reports as R
 from storeys.operators import premises as P
@@ -50,7 +49,7 @@ def _parts(spark: SparkSession, path: str) -> DataFrame:
     return parts(tables(spark, path))
 
 
-def write_parts(spark: SparkSession, path: str, folder: str, version: int = C.LATEST) -> DataFrame:
+def write_parts(spark: SparkSession, path: str, folder: str, version: int | None = None) -> DataFrame:
     """Pivot the current calculations once and write the parts table and its quarantine.
 
     The pivoted elements are written first (``_elements``); the typed parts
@@ -70,7 +69,7 @@ def write_parts(spark: SparkSession, path: str, folder: str, version: int = C.LA
     return read_written(spark, f"{folder}/premise_parts", typed)
 
 
-def premise_parts(spark: SparkSession, path: str, version: int = C.LATEST, out: str | None = None) -> DataFrame:
+def premise_parts(spark: SparkSession, path: str, version: int | None = None, out: str | None = None) -> DataFrame:
     """Typed wide table of room parts of every building and stage at its current version.
 
     The table is written by scope (with the quarantined elements beside it)

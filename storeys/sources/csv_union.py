@@ -24,12 +24,14 @@ def _split_header(line: str, sep: str) -> list[str]:
 
 
 def csv_union(spark: SparkSession, paths: str | Sequence[str], schema: StructType,
-              sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
+              sep: str = ";", encoding: str = "UTF-8", line_breaks: bool = False) -> DataFrame:
     """Read delimited files with headers and stack them by column name.
 
     ``paths`` are files or folders of files.  The result has ``schema``'s
     columns and types; a column a file lacks reads as null, a column that is
-    not in ``schema`` is dropped.  Empty fields read as null.
+    not in ``schema`` is dropped.  Empty fields read as null; a quote within a
+    quoted field is written twice.  Set ``line_breaks`` when quoted fields may
+    hold line breaks: each file is then read by one task instead of in splits.
     """
     files: list[str] = []
     for p in [paths] if isinstance(paths, str) else paths:
@@ -50,6 +52,8 @@ def csv_union(spark: SparkSession, paths: str | Sequence[str], schema: StructTyp
             .option("header", True)
             .option("sep", sep)
             .option("encoding", encoding)
+            .option("escape", '"')
+            .option("multiLine", line_breaks)
             .option("mode", "FAILFAST")
             .csv(group)
         )

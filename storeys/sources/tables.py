@@ -75,6 +75,13 @@ class Tables:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # Version index of the premises models to report; None for the newest.
+        self.premise_version: int | None = None
+
+    @property
+    def identity(self) -> str:
+        """A text that differs between sets of tables with different rows."""
+        return self.path.rstrip("/")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:

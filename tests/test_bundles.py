@@ -20,7 +20,8 @@ def bundle(spark, sf001, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["premise_parts", "sellable_summary", "section_indicators",
-                                  "technical_register", "crm_lot_view"])
+                                  "technical_register", "crm_lot_view", "find_premises",
+                                  "section_lots", "crm_reconcile", "crm_reconcile_summary"])
 def test_bundle_outputs_equal_jobs(spark, sf001, bundle, name):
     out, manifest = bundle
     written = spark.read.parquet(f"{out}/{name}")

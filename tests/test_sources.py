@@ -47,6 +47,14 @@ def test_csv_union_binds_by_header(spark, tmp_path):
     assert df.schema == SCHEMA
 
 
+def test_csv_union_keeps_texts_as_they_are(spark, tmp_path):
+    # Made-up values with outer spaces, a line break, a separator and a quote.
+    _write(str(tmp_path), "a.csv", 'lot_id;code;kind\n1;"  A-1 ";"two\nlines; ""quoted"""\n2;\\;\n')
+    df = csv_union(spark, str(tmp_path), SCHEMA, line_breaks=True)
+    assert sorted(tuple(r) for r in df.collect()) == [
+        (1, "  A-1 ", None, 'two\nlines; "quoted"'), (2, "\\", None, None)]
+
+
 def test_csv_union_of_nothing_is_empty(spark, tmp_path):
     assert csv_union(spark, str(tmp_path), SCHEMA).count() == 0
 
