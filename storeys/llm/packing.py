@@ -10,7 +10,6 @@ their rank among those of equal length.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -33,6 +32,9 @@ PATTERN_SIZE = 4
 # Documents of one length are ranked in so many groups.
 RANK_GROUPS = 1024
 
+# Texts that a task encodes at once.
+TEXTS_AT_ONCE = 500
+
 
 def patterns(classes: int, size: int) -> list[tuple[int, ...]]:
     """Every way to fill ``classes`` with up to ``size`` classes, largest first."""
@@ -182,18 +184,17 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for at, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
                 ids += end
                 rows += [(at, piece, start // 4, ids[start:start + 4 * capacity])
                          for piece, start in enumerate(range(0, len(ids), 4 * capacity))]
-            if rows:
-                at, piece, start, ids = zip(*rows)
-                yield pa.record_batch(
-                    [batch.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["id", "piece", "start", "length", "ids"])
+            at, piece, start, ids = zip(*rows)
+            yield pa.record_batch(
+                [batch.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                 pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
+                ["id", "piece", "start", "length", "ids"])
 
     rows = docs.select(F.col(doc_id).alias("id"), text)
     return rows.mapInArrow(run, f"id {rows.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary")
@@ -245,13 +246,6 @@ def packed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     encodes the text again confirm the piece.  An empty table gives no rows,
     and repeated rows are packed as often as they come.
     """
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = pa.array([zlib.crc32(i.as_buffer()) for i in batch.column("ids")], pa.int64())
-            yield pa.record_batch([*batch.columns[:4], crc], ["id", "piece", "start", "length", "ids_crc32"])
-
     pieces = token_pieces(docs, doc_id, text, capacity, end_id, tokenizer)
-    id_type = pieces.dtypes[0][1]
-    checked = pieces.mapInArrow(summed, f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    checked = pieces.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(stored(checked, "token-pieces"), capacity).withColumnRenamed("id", doc_id)
