@@ -10,12 +10,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from storeys.plans import bundles, catalog, premises, sales, volumes
+from storeys.plans import bundles, catalog, changes, premises, sales, snapshots, volumes
 from storeys.plans.choice import ChosenTables
 from storeys.session import local_session, tune
 from storeys.sources import Tables
 
-MODULES = (catalog, premises, sales, volumes, bundles)
+MODULES = (catalog, premises, sales, volumes, changes, snapshots, bundles)
 
 
 def jobs() -> dict[str, object]:

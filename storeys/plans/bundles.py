@@ -8,7 +8,6 @@ Every output goes to a fresh folder; nothing existing is replaced.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from storeys.operators import volumes as VO
 from storeys.plans.common import elements, spec, tables
 from storeys.plans.premises import SNAPSHOT_SCHEMA, premise_value_rows, write_parts
 from storeys.plans.sales import RECONCILE_COLUMNS
-from storeys.session import shared_folder
+from storeys.plans.snapshots import refreshed_rows, snapshot_location
 from storeys.sources.sinks import read_written, report_sink, run_folder, write_table
 from storeys.sources.snapshot import snapshot
 
@@ -33,12 +32,13 @@ def eav_snapshot(spark: SparkSession, path: str, location: str | None = None) ->
 
     Without ``location`` the snapshot lives under the session's shared
     checkpoint folder, keyed by the source path, so later runs over the same
-    source reuse it without rereading the source tables.
+    source reuse it without rereading the source tables.  A snapshot that has
+    been refreshed is returned as of its last refresh.
     """
-    if location is None:
-        source = path.rstrip("/") if isinstance(path, str) else path.identity
-        key = hashlib.sha1(source.encode()).hexdigest()[:12]
-        location = f"{shared_folder(spark).rstrip('/')}/storeys-snapshots/premise-values-{key}"
+    location = snapshot_location(spark, path, location)
+    refreshed = refreshed_rows(spark, location)
+    if refreshed is not None:
+        return refreshed
     return snapshot(spark, location, lambda: premise_value_rows(spark, path), SNAPSHOT_SCHEMA)
 
 

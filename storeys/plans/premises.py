@@ -23,14 +23,14 @@ SNAPSHOT_SCHEMA = StructType([
 ])
 
 
-def premise_value_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Titled value rows of every scope's current premises calculation.
+def premise_value_rows(spark: SparkSession, path: str, calcs: DataFrame | None = None) -> DataFrame:
+    """Titled value rows of every scope's current premises calculation, or of ``calcs``.
 
     One row per distinct (calc, element, parameter, value), values as stored;
     the title is null when the dictionary lacks the parameter.
     """
     t = tables(spark, path)
-    calcs = premise_calcs(t).select("construction_object_id", "stage", "calc_id")
+    calcs = (premise_calcs(t) if calcs is None else calcs).select("construction_object_id", "stage", "calc_id")
     stored = t.param_values.select("calc_id", "model_version_element_id", "param_id", "value")
     chosen = join_bounded(stored, calcs, "calc_id", "inner", t.version_count)
     return titled_values(chosen, t.params, how="left").select(*SNAPSHOT_SCHEMA.names).distinct()
