@@ -91,6 +91,12 @@ def variant_masks(distance: int) -> list[tuple[int, int]]:
     ]
 
 
+def _bits_apart(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """In how many bits signed fingerprints differ."""
+    # Of a signed number, numpy counts the bits of its absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _forest(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that join exactly those of ``prints`` that are connected by steps
     of at most ``distance`` bits: one less than each connected set has members."""
@@ -100,7 +106,7 @@ def _forest(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             here = reached.pop()
-            near = np.bitwise_count(rest ^ here) <= distance
+            near = _bits_apart(rest, here) <= distance
             links += [(int(here), int(there)) for there in rest[near]]
             reached += list(rest[near])
             rest = rest[~near]
@@ -127,7 +133,7 @@ def _meet(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Recor
         starts = np.flatnonzero(np.concatenate(([True], variants[1:] != variants[:-1])))
         sizes = np.diff(np.append(starts, len(variants)))
         pairs = starts[sizes == 2]
-        near = np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= distance
+        near = _bits_apart(prints[pairs], prints[pairs + 1]) <= distance
         links = [np.column_stack([prints[pairs], prints[pairs + 1]])[near]]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
             links.append(np.array(_forest(prints[start:start + size], distance), np.int64).reshape(-1, 2))

@@ -22,7 +22,7 @@ from storeys.llm.lm_score import text_scores
 from storeys.llm.packing import packed_documents, plan
 from storeys.llm.quality_classifier import fit
 from storeys.llm.quality_rules import rated
-from storeys.llm.simhash_dedup import _forest, fingerprint, near_duplicates, variant_masks
+from storeys.llm.simhash_dedup import _forest, fingerprint, near_duplicates, near_fingerprints, variant_masks
 
 SCHEMA = "doc_id long, text string, kept string, n_lines string, quality string"
 
@@ -116,6 +116,18 @@ def test_forest_joins_all_that_are_connected():
     assert len(_forest(chain, 3)) == 3
 
 
+def test_the_top_bit_counts_as_one(spark):
+    # Pairs that differ in these bits, far from each other; the last two are too far apart.
+    apart = [(63,), (63, 5), (63, 20, 5), (63, 62, 61), (63, 62, 61, 60), (63, 20, 10, 5)]
+    pairs = []
+    for bits, a in zip(apart, np.random.default_rng(4).integers(0, 2**63, len(apart)).tolist()):
+        pairs.append((a, (a ^ sum(1 << bit for bit in bits)) - 2**64))
+    near = {tuple(sorted(pair)) for pair in pairs[:4]}
+    prints = spark.createDataFrame([(p,) for pair in pairs for p in pair], "fingerprint long")
+    assert {tuple(r) for r in near_fingerprints(prints).collect()} == near
+    assert [len(_forest(np.array(pair), 3)) for pair in pairs] == [1, 1, 1, 1, 0, 0]
+
+
 def test_near_duplicates(docs, nothing):
     prints = [fingerprint(t) for t in TEXTS]
     smallest = list(range(len(TEXTS)))
