@@ -1,14 +1,10 @@
-"""Language-model scores from quantised n-gram counts in a Bloom filter.
+"""Language-model scores from the counts of all words and word pairs of a corpus.
 
-Words and word pairs are counted over the whole corpus.  The frequent ones go
-into a log-frequency Bloom filter: an n-gram of quantised count q is inserted
-with each of the numbers 1 to q, so its count is found again by asking for 1, 2,
-3 ... until the filter says no.  An n-gram is frequent if it makes up one part
-in ``SHARE`` of the corpus, which bounds the filter whatever the corpus:
-quantised counts grow slower than counts, and counts add up to the corpus.
-
-Besides, each text gets its exact unigram score.  Counts of frequent words are
-sent to all workers, those of the others are joined by shuffle.
+No count is left out, however rare the pair and however large the corpus.  Each
+distinct pair gets its log-probability once.  Those of the most frequent pairs
+are sent to all workers: a pair is frequent if it makes up one part in ``SHARE``
+of the corpus, so there are ``SHARE`` of them at most.  All other pairs of a text
+meet theirs by shuffle, and none is common enough to slow down a task.
 """
 
 from __future__ import annotations
@@ -21,105 +17,27 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeys.llm.shares import join_counted
 from storeys.llm.text import stored
 
+# Pairs that make up one part in so many are looked up without a shuffle.
 SHARE = 1 << 18
-# Quantised counts double every second step.
-STEPS_PER_DOUBLING = 2
-# Bits and probes of the filter: ten bits or more for each possible insertion.
-FILTER_BITS = 1 << 24
-PROBES = 5
 SMOOTHING = 0.1
 
 # Tokens that a task works on at once.
 TOKENS_AT_ONCE = 1_000_000
 
 _END = b"\n"  # the text's end counts as a token; no word can equal it
-_CONTEXT = np.uint64(0x9E3779B97F4A7C15)
+_START = np.uint64(0)  # stands before the first token of a text
 
 
-def _mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A well-spread hash of two 64-bit values."""
     x = (a ^ (a >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + b
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-class CountFilter:
-    """A log-frequency Bloom filter: n-gram hashes to approximate counts."""
-
-    def __init__(self, least: float):
-        """``least`` is the smallest count that is kept."""
-        self.least = least
-        self.bits = np.zeros(FILTER_BITS // 8, np.uint8)
-
-    @staticmethod
-    def _spread(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """First place and distance between places of n-grams at one level."""
-        first = _mixed(hashes, np.uint64(level))
-        return first, _mixed(first, _CONTEXT) | np.uint64(1)
-
-    def insert(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        levels = 1 + np.floor(STEPS_PER_DOUBLING * np.log2(counts / self.least) + 1e-9).astype(int)
-        for level in range(1, levels.max(initial=0) + 1):
-            first, step = self._spread(hashes[levels >= level], level)
-            for probe in range(PROBES):
-                at = (first + np.uint64(probe) * step) & np.uint64(FILTER_BITS - 1)
-                np.bitwise_or.at(self.bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-
-    def count(self, hashes: np.ndarray) -> np.ndarray:
-        """Approximate counts; 0 for n-grams that are not frequent."""
-        levels = np.zeros(len(hashes), int)
-        asked, level = np.arange(len(hashes)), 1
-        while len(asked):
-            left = np.arange(len(asked))
-            first, step = self._spread(hashes[asked], level)
-            for probe in range(PROBES):
-                at = (first[left] + np.uint64(probe) * step[left]) & np.uint64(FILTER_BITS - 1)
-                left = left[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
-            asked = asked[left]
-            levels[asked] = level
-            level += 1
-        middle = 2 ** (0.5 / STEPS_PER_DOUBLING)
-        return np.where(levels, self.least * middle * 2.0 ** ((levels - 1) / STEPS_PER_DOUBLING), 0.0)
-
-
-class LanguageModel:
-    """Bigram probabilities of words known by their place in ``frequent``, the
-    sorted hashes of the frequent words; all others are alike."""
-
-    def __init__(self, counts: CountFilter, frequent: np.ndarray, tokens: int, rare_tokens: int, rare_types: int):
-        self.counts, self.frequent = counts, frequent
-        seen = np.maximum(counts.count(frequent), counts.least)
-        # Rare words share evenly what frequent ones leave of the corpus.
-        rare = (rare_tokens + SMOOTHING) / (tokens + SMOOTHING) / (rare_types + 1)
-        self.alone = np.append(seen / (tokens + SMOOTHING), rare)
-        self.seen = np.append(seen, 1.0)
-        # What the frequent pairs of a word leave of its count falls to all words.
-        paired = counts.count(_mixed(frequent, _CONTEXT))
-        self.left = np.append(np.maximum(seen - paired, SMOOTHING * seen), 1.0)
-
-    def places(self, tokens: np.ndarray) -> np.ndarray:
-        """Place of each token among the frequent words; their number for others."""
-        at = np.searchsorted(self.frequent, tokens)
-        found = np.append(self.frequent, 0)[at] == tokens
-        return np.where(found & (at < len(self.frequent)), at, len(self.frequent))
-
-    def log_probabilities(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each token; ``starts`` are where texts begin."""
-        rare = len(self.frequent)
-        before = np.concatenate(([rare], places[:-1]))
-        before[starts] = rare
-        together = np.zeros(len(places))
-        both = np.flatnonzero((before < rare) & (places < rare))
-        together[both] = self.counts.count(_pair_hashes(before[both], places[both]))
-        return np.log10(np.minimum((together + self.left[before] * self.alone[places]) / self.seen[before], 1.0))
-
-
-def _pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return _mixed(before.astype(np.uint64), after.astype(np.uint64))
-
-
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows in slices of moderate size, with the hashes of all their tokens and
     where each row's begin; the last column has the texts."""
@@ -143,43 +61,54 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield finished(batch, first, batch.num_rows, tokens, starts)
 
 
-def _counted(values: np.ndarray, name: str) -> pa.RecordBatch:
-    distinct, n = np.unique(values, return_counts=True)
-    return pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], [name, "n"])
+def _before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The token before each; ``starts`` are where texts begin."""
+    before = np.concatenate(([_START], tokens[:-1]))
+    before[starts] = _START
+    return before
 
 
-def token_counts(texts: DataFrame) -> DataFrame:
-    """(token, n): how often each token, given by its hash, occurs in a text column."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, _ in _tokenised(batches):
-            yield _counted(tokens, "token")
-
-    return texts.mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+def _hashes(tokens: np.ndarray) -> pa.Array:
+    """Tokens as signed longs, null for the start of a text."""
+    return pa.array(tokens.view(np.int64), mask=tokens == _START)
 
 
-def pair_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(pair, n) of neighbours that are both among the sorted hashes ``frequent``;
-    no other pair can be frequent.  ``pair`` is the first one's place times
-    twice ``SHARE`` plus the second one's."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(before, after, uses, n) of neighbouring tokens, given by their hashes.
 
+    ``texts`` has a boolean column, true for texts not to learn from, and the
+    text.  ``uses`` counts a pair in all texts, ``n`` in those learned from.
+    ``before`` is null for the first token of a text, so every token is the
+    ``after`` of one pair.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = np.append(shared.value, 0)
-        for _, tokens, starts in _tokenised(batches):
-            at = np.searchsorted(hashes[:-1], tokens)
-            known = hashes[at] == tokens
-            follows = np.ones(len(tokens), bool)
-            follows[starts] = False
-            after = np.flatnonzero(follows & known)
-            after = after[known[after - 1]]
-            yield _counted(at[after - 1] * (2 * SHARE) + at[after], "pair")
-
-    return texts.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
-    table = df.select(*names).toArrow()
-    return [table.column(name).to_numpy() for name in names]
+        for part, tokens, starts in _tokenised(batches):
+            before = _before(tokens, starts)
+            learned = np.repeat(~np.array(part.column(0).to_pylist(), bool), np.diff(np.append(starts, len(tokens))))
+            _, first, which = np.unique(_mixed(before, tokens), return_index=True, return_inverse=True)
+            yield pa.record_batch([
+                _hashes(before[first]), _hashes(tokens[first]), pa.array(np.bincount(which)),
+                pa.array(np.bincount(which, learned).astype(np.int64))], ["before", "after", "uses", "n"])
+
+    return texts.mapInArrow(run, "before bigint, after bigint, uses bigint, n bigint").groupBy("before", "after").agg(
+        F.sum("uses").alias("uses"), F.sum("n").alias("n"))
+
+
+def _pair_logs(pairs: DataFrame, words: DataFrame, total: int, types: int) -> DataFrame:
+    """(before, after, uses, known, base, score): what one place of each pair adds
+    to a text's number of known tokens and to its two scores."""
+    def of(side: str) -> DataFrame:
+        return words.select(F.col("token").alias(side), F.col("uses").alias(side + "_uses"), F.col("n").alias(side + "_n"))
+
+    met = join_counted(pairs, "before", F.col("after"), of("before"), "before_uses")
+    met = join_counted(met, "after", F.col("before"), of("after"), "after_uses")
+    alone = F.greatest(F.col("after_n"), F.lit(SMOOTHING)) / (total + SMOOTHING)
+    # After a word never learned from, as at the start, a token is as likely as anywhere.
+    likely = F.when(F.col("before_n") > 0, F.col("n") / F.col("before_n") + SMOOTHING * alone).otherwise(alone)
+    return met.select(
+        "before", "after", "uses", (F.col("after_n") > 0).cast("long").alias("known"),
+        F.log10((F.col("after_n") + SMOOTHING) / (total + SMOOTHING * (types + 1))).alias("base"),
+        F.log10(F.least(likely, F.lit(1.0))).alias("score"))
 
 
 def text_scores(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,64 +119,59 @@ def text_scores(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: st
     from.  Tokens are the words, A-Z lower-cased, and one end per text, so a null
     or empty text has one.  ``base_score`` is the log10 probability under
     smoothed unigram counts, ``n_known`` the tokens found in training, and
-    ``score`` the model's log10 probability.  Repeated rows are learned from and
-    scored as often as they come.  Words are told apart by 64-bit hashes.
+    ``score`` the log10 probability of each token after the one before it.
+    Repeated rows are learned from and scored as often as they come.  Words are
+    told apart by 64-bit hashes.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"),
                        F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    training = docs.where(~F.coalesce(F.col(held_out), F.lit(False))).select(text)
-
-    counted = stored(token_counts(training), "token-counts")
-    total, types = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(total / SHARE, 1.0)
-    frequent, counts = _columns(counted.where(F.col("n") >= least), "token", "n")
-    order = np.argsort(frequent.view(np.uint64))
-    frequent, counts = frequent.view(np.uint64)[order], counts[order]
-
-    pair, pair_n = _columns(pair_counts(training, frequent).where(F.col("n") >= least), "pair", "n")
-    before, after = np.divmod(pair, 2 * SHARE)
-    filled = CountFilter(least)
-    filled.insert(frequent, counts)
-    filled.insert(_pair_hashes(before, after), pair_n)
-    paired = np.bincount(before, pair_n, len(frequent))
-    filled.insert(_mixed(frequent[paired > 0], _CONTEXT), paired[paired > 0])
-    model = LanguageModel(filled, frequent, total, total - int(counts.sum()), types - len(frequent))
-    shared = docs.sparkSession.sparkContext.broadcast((model, counts))
-    floor = total + SMOOTHING * (types + 1)
+
+    pairs = stored(pair_counts(rows.select("held_out", "text")), "pair-counts")
+    words = stored(pairs.groupBy(F.col("after").alias("token")).agg(
+        F.sum("uses").alias("uses"), F.sum("n").alias("n")), "token-counts")
+    uses, total, types = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in (
+        F.col("uses"), F.col("n"), (F.col("n") > 0).cast("long"))]).first()
+    logs = stored(_pair_logs(pairs, words, total, types), "pair-logs")
+
+    frequent = logs.where(F.col("uses") * SHARE >= uses).drop("uses").toArrow()
+    before, after = (frequent.column(c).fill_null(0).to_numpy().view(np.uint64) for c in ("before", "after"))
+    hashes = _mixed(before, after)
+    order = np.argsort(hashes)
+    # The last entry is for pairs that are not frequent: they add nothing yet.
+    added = [np.append(frequent.column(c).to_numpy()[order], 0) for c in ("known", "base", "score")]
+    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], added))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document (no token), and one per place of a rare token."""
-        model, counts = shared.value
-        logs = np.append(np.log10((counts + SMOOTHING) / floor), 0.0)
+        """A row per document (no ``after``), and one per place of a pair that is not frequent."""
+        hashes, added = shared.value
         for part, tokens, starts in _tokenised(batches):
-            places = model.places(tokens)
-            known = places < len(counts)
-            sums = [np.add.reduceat(v, starts) for v in (
-                known.astype(np.int64), logs[places], model.log_probabilities(places, starts))]
+            before = _before(tokens, starts)
+            pair = _mixed(before, tokens)
+            at = np.searchsorted(hashes, pair)
+            at[np.append(hashes, 0)[at] != pair] = len(hashes)
             lengths = np.diff(np.append(starts, len(tokens)))
             row, own_id, held = part.columns[:3]
-            yield pa.record_batch([row, own_id, held, pa.nulls(len(row), pa.int64()), pa.array(lengths),
-                                   *map(pa.array, sums)], names)
-            rare = np.flatnonzero(~known)
+            whole = pa.StructArray.from_arrays(
+                [own_id, held, pa.array(lengths), *(pa.array(np.add.reduceat(v[at], starts)) for v in added)], names)
+            yield pa.record_batch(
+                [row, pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.int64()), whole], columns)
+            rare = np.flatnonzero(at == len(hashes))
             if len(rare):
-                of_row = pa.array(row.to_numpy()[np.repeat(np.arange(len(row)), lengths)[rare]])
-                yield pa.record_batch([
-                    of_row, pa.nulls(len(rare), own_id.type), pa.nulls(len(rare), pa.bool_()),
-                    pa.array(tokens[rare].view(np.int64)), *(pa.nulls(len(rare), t) for t in (
-                        pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
-
-    names = ["row", "id", "held_out", "token", "n", "known", "base", "score"]
-    scored = stored(rows.mapInArrow(
-        score, f"row bigint, id {rows.dtypes[1][1]}, held_out boolean, token bigint, n bigint, known bigint, "
-               "base double, score double"), "partial-scores")
-    rare = (
-        scored.where(F.col("token").isNotNull()).select("row", "token")
-        .join(counted.where(F.col("n") < least), "token", "left")
-        .groupBy("row").agg(F.count("n").alias("rare_known"),
-                            F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / floor)).alias("rare_base"))
-    )
-    whole = scored.where(F.col("token").isNull()).join(rare, "row", "left")
-    return whole.select(
-        F.col("id").alias(doc_id), "held_out", F.col("n").alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
+                of_row = np.repeat(row.to_numpy(), lengths)[rare]
+                yield pa.record_batch([pa.array(of_row), _hashes(before[rare]), _hashes(tokens[rare]),
+                                       pa.nulls(len(rare), whole.type)], columns)
+
+    columns, names = ["row", "before", "after", "whole"], ["id", "held_out", "n", "known", "base", "score"]
+    scored = rows.mapInArrow(
+        score, f"row bigint, before bigint, after bigint, whole struct<id:{rows.dtypes[1][1]},held_out:boolean,n:bigint,"
+               "known:bigint,base:double,score:double>")
+    pair = F.xxhash64("before", "after")
+    # Rows of documents have no pair to meet and are dealt out by their number.
+    waiting = scored.select("row", "whole", F.when(F.col("after").isNull(), F.xxhash64("row")).otherwise(pair).alias("pair"))
+    rare = logs.where(F.col("uses") * SHARE < uses).select(pair.alias("pair"), F.struct("known", "base", "score").alias("found"))
+    sums = waiting.join(rare, "pair", "left").groupBy("row").agg(
+        *[F.first(F.col("whole")[c], ignorenulls=True).alias(c) for c in names[:3]],
+        *[F.sum(F.coalesce(F.col("whole")[c], F.col("found")[c])).alias(c) for c in names[3:]])
+    return sums.select(
+        F.col("id").alias(doc_id), "held_out", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")

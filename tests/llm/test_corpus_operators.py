@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from storeys.llm import lm_score
 from storeys.llm.bpe_round_trip import round_trip
 from storeys.llm.chat_perspectives import perspectives
 from storeys.llm.cuckoo import CuckooIndex
@@ -209,6 +210,22 @@ def test_language_model_scores(docs, nothing):
     assert text_scores(nothing.selectExpr("*", "false as held_out"), "held_out").count() == 0
 
 
+@pytest.mark.parametrize("share", [4, 1 << 18])
+def test_rare_pairs_count_in_a_corpus_of_any_size(docs, monkeypatch, share):
+    # With a small share most words and pairs are as rare as in a huge corpus.
+    monkeypatch.setattr(lm_score, "SHARE", share)
+    tokens = [re.findall("[^\x20\x09-\x0D]+", _lower(t)) + ["\n"] for t in TEXTS]
+    learned = [t for i, t in [*enumerate(tokens), (6, tokens[6])] if i % 5]
+    words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:]))
+    total = sum(words.values()) + 0.1
+    for r in text_scores(docs.selectExpr("*", "doc_id % 5 = 0 as held_out"), "held_out").collect():
+        own, expected = tokens[r.doc_id], 0.0
+        for before, after in zip([None, *own], own):
+            alone = max(words[after], 0.1) / total
+            expected += np.log10(min(pairs[before, after] / words[before] + 0.1 * alone, 1) if words[before] else alone)
+        assert r.score == pytest.approx(expected)
+
+
 def test_round_trip_equals_the_library(docs, nothing):
     library = Tokenizer.from_str(tokenizer_json())
     for r in round_trip(docs).collect():
