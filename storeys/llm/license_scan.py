@@ -1,11 +1,12 @@
 """Finding licence notices in documents.
 
 Fixed phrases name a licence outright.  Notices that are reworded or wrapped in
-other text are found by an exact set-similarity join of text lines with licence
-templates: words are ordered by how rare they are in the whole corpus, a line
-must hold one of a template's rarest words to be a candidate, lines too short or
-matching too late are passed over, and what remains is compared word by word.
-Nothing that meets the threshold is missed.
+other text are found by an exact set-similarity join of texts with licence templates:
+words are ordered by how rare they are in the whole corpus, a text must hold one
+of a template's rarest words to be a candidate, texts too short or matching too
+late are passed over, and in what remains every line and every stretch of words,
+wherever it is broken into lines, is compared with the template.  Nothing that
+meets the threshold is missed.
 """
 
 from __future__ import annotations
@@ -41,8 +42,10 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 ]
 
-# Share of a template's distinct words that one line must hold.
+# Share of a template's distinct words that one line or stretch must hold.
 CONTAINMENT = 0.9
+# Words in a stretch for each word of the template: a notice may have words added.
+STRETCH = 2
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -53,29 +56,47 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").translate(_LOWER))
 
 
+def most_together(run: list[str], own: set[str], reach: int) -> int:
+    """Most distinct words of ``own`` in any ``reach`` neighbouring words of ``run``."""
+    places = [(at, word) for at, word in enumerate(run) if word in own]
+    held, first, most = Counter(), 0, 0
+    for at, word in places:
+        held[word] += 1
+        while places[first][0] <= at - reach:
+            gone = places[first][1]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+            first += 1
+        most = max(most, len(held))
+    return most
+
+
 class TemplateIndex:
     """Templates by their rarest words, for the words' counts in a corpus."""
 
     def __init__(self, templates: list[tuple[str, str]], counts: dict[str, int], containment: float):
-        distinct = [(label, set(words(text))) for label, text in templates]
-        ordered = sorted(set().union(*(s for _, s in distinct)), key=lambda w: (counts.get(w, 0), w))
+        distinct = [(label, set(words(text)), STRETCH * len(words(text))) for label, text in templates]
+        ordered = sorted(set().union(*(own for _, own, _ in distinct)), key=lambda w: (counts.get(w, 0), w))
         self.rank = {word: at for at, word in enumerate(ordered)}
         self.needed = []
         self.templates = []
         self.prefixes = defaultdict(list)
-        for number, (label, own) in enumerate(distinct):
+        for number, (label, own, reach) in enumerate(distinct):
             tokens = sorted(own, key=self.rank.__getitem__)
             needed = math.ceil(round(containment * len(tokens), 9))
-            self.templates.append((label, own))
+            self.templates.append((label, own, reach))
             self.needed.append(needed)
-            # A line without any of these words lacks too many to reach the threshold.
+            # A text without any of these words lacks too many to reach the threshold.
             for position, word in enumerate(tokens[: len(tokens) - needed + 1]):
                 self.prefixes[word].append((number, len(tokens) - position))
         self.vocabulary = self.rank.keys()
 
-    def find(self, line: set[str]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of each template that the line's words contain."""
-        tokens = sorted(line & self.vocabulary, key=self.rank.__getitem__)
+    def find(self, lines: list[list[str]]) -> Iterator[tuple[str, float]]:
+        """(label, containment) of each template that a line or a stretch of words
+        over any number of lines contains."""
+        run = [word for line in lines for word in line]
+        tokens = sorted(set(run) & self.vocabulary, key=self.rank.__getitem__)
         seen = set()
         for position, word in enumerate(tokens):
             for number, template_rest in self.prefixes.get(word, ()):
@@ -85,8 +106,10 @@ class TemplateIndex:
                 seen.add(number)
                 needed = self.needed[number]
                 if len(tokens) >= needed and min(template_rest, len(tokens) - position) >= needed:
-                    label, own = self.templates[number]
-                    common = len(own.intersection(tokens))
+                    label, own, reach = self.templates[number]
+                    if len(own.intersection(tokens)) < needed:
+                        continue
+                    common = max(most_together(run, own, reach), *(len(own.intersection(line)) for line in lines))
                     if common >= needed:
                         yield label, common / len(own)
 
@@ -113,8 +136,8 @@ def scan_text(text: str | None, index: TemplateIndex, phrases: dict[tuple[str, .
     starts, base, labels, score, before = [], set(), set(), 0.0, 0
     tail: list[str] = []
     longest = max(map(len, phrases), default=1) - 1
-    for line in (text or "").split("\n"):
-        own = words(line)
+    lines = [words(line) for line in (text or "").split("\n")]
+    for own in lines:
         distinct = set(own)
         if not distinct.isdisjoint(by_last):
             # Phrases may run over a line end, so the last words of earlier lines join in.
@@ -125,12 +148,11 @@ def scan_text(text: str | None, index: TemplateIndex, phrases: dict[tuple[str, .
                     if start >= 0 and tuple(run[start:at + 1]) == phrase:
                         starts.append(before - len(tail) + start)
                         base.add(phrases[phrase])
-        if not distinct.isdisjoint(index.prefixes):
-            for label, containment in index.find(distinct):
-                labels.add(label)
-                score = max(score, containment)
         before += len(own)
         tail = (tail + own)[-longest:] if longest else []
+    for label, containment in index.find(lines):
+        labels.add(label)
+        score = max(score, containment)
     return {
         "n_words": before, "n_base": len(starts), "first_word": min(starts, default=None),
         "last_word": max(starts, default=None), "base_labels": ",".join(sorted(base)),
@@ -145,9 +167,9 @@ def licence_mentions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     ``n_base`` counts the places of :data:`PHRASES`; ``first_word`` and
     ``last_word`` are the least and greatest word number (from 0) at which one
-    starts, else null.  ``labels`` adds those of templates that a line contains,
-    and ``score`` is the largest share of a template found in a line, 1 where a
-    phrase is found and 0 where nothing is.  A null text counts as empty;
+    starts, else null.  ``labels`` adds those of templates that a line, or a
+    stretch of words across lines, contains, and ``score`` is the largest share of
+    a template found in one, 1 where a phrase is found and 0 where nothing is.  A null text counts as empty;
     repeated rows are scanned alike.
     """
     vocabulary = {word for _, template in TEMPLATES for word in words(template)}

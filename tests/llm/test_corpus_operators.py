@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -17,7 +18,7 @@ from storeys.llm.chat_perspectives import perspectives
 from storeys.llm.cuckoo import CuckooIndex
 from storeys.llm.encoder import tokenizer_json
 from storeys.llm.exact_dedup import digest, exact_duplicates, live_digests
-from storeys.llm.license_scan import licence_mentions
+from storeys.llm.license_scan import TEMPLATES, licence_mentions
 from storeys.llm.line_dedup import drop_repeated_lines
 from storeys.llm.lm_score import text_scores
 from storeys.llm.packing import packed_documents, plan
@@ -198,6 +199,18 @@ def test_licences(docs, nothing):
     assert licence_mentions(nothing).count() == 0
 
 
+def test_notices_are_found_across_lines(spark):
+    # Made-up sources: each notice wrapped behind comment marks, then its words far apart.
+    notices = [(label, text) for label, text in TEMPLATES if label in ("mit", "bsd", "mpl")]
+    wrapped = ["int x;\n" + textwrap.fill(text, 30, initial_indent=" * ", subsequent_indent=" * ") for _, text in notices]
+    apart = ["\n".join(word + " filler" * 9 for word in text.split()) for _, text in notices]
+    docs = spark.createDataFrame(list(enumerate(wrapped + apart)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licence_mentions(docs).collect()}
+    assert [got[i].labels for i in range(len(notices))] == [label for label, _ in notices]
+    assert all(got[i].score == 1 for i in range(len(notices)))
+    assert all(got[i].labels == "" for i in range(len(notices), 2 * len(notices)))
+
+
 def test_language_model_scores(docs, nothing):
     tokens = [re.findall("[^\x20\x09-\x0D]+", _lower(t)) + ["\n"] for t in TEXTS]
     counts = Counter(w for i, t in [*enumerate(tokens), (6, tokens[6])] if i % 5 for w in t)
