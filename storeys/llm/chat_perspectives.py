@@ -7,10 +7,10 @@ characters to learn from.  System turns stay what they are and are nobody's.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeys.llm.text import bound
+from storeys.llm.text import bound, stored
 
 SYSTEM = "system"
 UNKNOWN = "unknown"
@@ -46,6 +46,31 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     return bound(F.transform(turns, piece), joined)
 
 
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``part``: the turn's rank in its dialogue over :data:`PART_TURNS`.
+
+    Only dialogues of more than one part are sorted, over as many tasks as their
+    turns fill; ranks go on from one task to the next.
+    """
+    long = stored(rows.groupBy("conversation").count().where(F.col("count") > PART_TURNS).select(
+        F.col("conversation").alias("long")), "long-dialogues")
+    is_long = F.col("conversation").eqNullSafe(F.col("long"))
+    # The row's own number lets equal turns go to several tasks.
+    order = ["conversation", "number", "name", "text", "row"]
+    turns = rows.join(long, is_long, "left_semi").withColumn("row", F.monotonically_increasing_id())
+    placed = stored(
+        turns.repartitionByRange(*order).sortWithinPartitions(*order).drop("row")
+        .withColumn("at", F.monotonically_increasing_id()).withColumn("task", F.shiftright("at", 33)), "sorted-turns")
+    earlier = Window.partitionBy("held_in").orderBy("in_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(F.col("conversation").alias("held_in"), F.col("task").alias("in_task")).agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    rank = F.col("at") - F.col("first") + F.col("before")
+    ranked = placed.join(starts, F.col("conversation").eqNullSafe(F.col("held_in")) & (F.col("task") == F.col("in_task")))
+    return rows.join(long, is_long, "left_anti").withColumn("part", F.lit(0).cast("long")).unionByName(
+        ranked.select(*rows.columns, F.floor(rank / PART_TURNS).alias("part")))
+
+
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
                  text: str = "text") -> DataFrame:
     """(conversation, speaker, part, n_turns, text, mask) per dialogue and speaker.
@@ -54,7 +79,7 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     the end mark belongs to them.  The first column bears the name of the
     conversation column.  Turns go in order of their number, equal numbers by
     speaker and text, and turns without a number come first.  ``part`` counts
-    stretches of :data:`PART_TURNS` turn numbers.  A turn without speaker is
+    stretches of :data:`PART_TURNS` turns.  A turn without speaker is
     by ``unknown``, one without text is empty, repeated turns stay, and turns
     without conversation form one together.  A dialogue of system turns only
     has no speaker and gives no example.
@@ -62,8 +87,7 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     rows = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("number"),
         F.coalesce(F.col(speaker), F.lit(UNKNOWN)).alias("name"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    part = F.coalesce(F.floor(F.col("number") / PART_TURNS), F.lit(0).cast("long"))
-    parts = rows.groupBy("conversation", part.alias("part")).agg(
+    parts = _in_parts(rows).groupBy("conversation", "part").agg(
         F.sort_array(F.collect_list(F.struct("number", "name", "text"))).alias("turns"))
     speakers = rows.where(F.col("name") != SYSTEM).select(
         F.col("conversation").alias("held_in"), F.col("name").alias("speaker")).distinct()

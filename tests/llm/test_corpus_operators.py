@@ -260,3 +260,14 @@ def test_every_speaker_is_the_assistant_once(spark):
         "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>user name=unknown\nhm<|im_end|>\n")
     assert [got["ann"].text[m.start:m.end] for m in got["ann"]["mask"]] == ["hi<|im_end|>\n"]
     assert perspectives(turns.limit(0)).count() == 0
+
+
+def test_no_part_of_a_dialogue_is_longer_than_the_others(spark):
+    # Made-up turns without a number or all with the same, in no dialogue and in one.
+    turns = [(c, n, "ann", f"t{i % 400:03}") for c, n in ((None, None), (7, 3)) for i in range(600)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    got = perspectives(rows).collect()
+    for conversation in (None, 7):
+        parts = sorted((r.part, r.n_turns, r.text) for r in got if r.conv_id == conversation)
+        assert [p[:2] for p in parts] == [(0, 256), (1, 256), (2, 88)]
+        assert re.findall("t[0-9]{3}", "".join(p[2] for p in parts)) == sorted(t[3] for t in turns[:600])
