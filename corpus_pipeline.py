@@ -42,9 +42,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    firsts = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near copies.
+
+    One row of each group stays, also where ids are missing or repeated; a row
+    without id stays only if its whole group has none.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = near_duplicates(numbered.select(place.alias("_place"), "text"), "_place")
+    firsts = found.where(F.col("_place")["_row"] == F.col("component_id")["_row"]).select(F.col("_place")["_row"].alias("_row"))
+    return numbered.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import near_dedup
 from storeys.llm import lm_score
 from storeys.llm.bpe_round_trip import round_trip
 from storeys.llm.chat_perspectives import perspectives
@@ -271,3 +272,11 @@ def test_no_part_of_a_dialogue_is_longer_than_the_others(spark):
         parts = sorted((r.part, r.n_turns, r.text) for r in got if r.conv_id == conversation)
         assert [p[:2] for p in parts] == [(0, 256), (1, 256), (2, 88)]
         assert re.findall("t[0-9]{3}", "".join(p[2] for p in parts)) == sorted(t[3] for t in turns[:600])
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    # Made-up texts without an id, or sharing one.
+    a, b, c, d, e = (" ".join(f"{name}{i * i % 89}" for i in range(60)) for name in "abcde")
+    rows = [(None, a), (None, b), (5, c), (5, c), (3, c), (9, d), (9, d), (None, e), (4, e)]
+    kept = near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert {tuple(r) for r in kept.collect()} == {(None, a), (None, b), (3, c), (9, d), (4, e)} and kept.count() == 5
