@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_dedup
-from storeys.llm import lm_score
+from storeys.llm import lm_score, quality_classifier
 from storeys.llm.bpe_round_trip import round_trip
 from storeys.llm.chat_perspectives import perspectives
 from storeys.llm.cuckoo import CuckooIndex
@@ -280,3 +280,13 @@ def test_one_of_each_group_stays_whatever_its_id(spark):
     rows = [(None, a), (None, b), (5, c), (5, c), (3, c), (9, d), (9, d), (None, e), (4, e)]
     kept = near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
     assert {tuple(r) for r in kept.collect()} == {(None, a), (None, b), (3, c), (9, d), (4, e)} and kept.count() == 5
+
+
+def test_threshold_follows_all_labels(spark, monkeypatch):
+    # Made-up texts, one in ten labelled bad; good and bad ones overlap.
+    monkeypatch.setattr(quality_classifier, "SAMPLE", 40)
+    draw = np.random.default_rng(5)
+    texts = [" ".join("ok" if x < 0.5 + 0.1 * (i % 10 > 0) else "99" for x in draw.random(40)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 10 > 0 as int)")).scores(texts)
+    assert 0.02 < (scores < 0.3).mean() < 0.25
