@@ -26,8 +26,6 @@ MAX_REPEATED_PERCENT = 30
 
 # N-grams are counted in so many buckets.
 BUCKETS = 1 << 14
-# Trusted documents that the target multinomial is learned from, at most.
-TRUSTED_DOCUMENTS = 20_000
 # Least mean log-likelihood ratio (natural log per n-gram) of a kept document.
 MIN_RATIO = -0.1
 
@@ -90,13 +88,12 @@ def _ngrams(text: Column) -> Column:
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> list[float]:
     """Per bucket, log of its share among trusted documents over its share in ``docs``.
 
-    ``trusted`` has one column of ids; the :data:`TRUSTED_DOCUMENTS` with the
-    smallest hashes are used.  All ratios are 0 when none of them is in ``docs``.
+    ``trusted`` has one column of ids.  All ratios are 0 when none of them is in
+    ``docs``.
     """
-    chosen = trusted.toDF("_trusted").where(F.col("_trusted").isNotNull()).distinct().orderBy(
-        F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_DOCUMENTS)
+    chosen = trusted.toDF("_trusted").where(F.col("_trusted").isNotNull()).distinct()
     marked = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
-        F.broadcast(chosen), F.col("_id") == F.col("_trusted"), "left")
+        chosen, F.col("_id") == F.col("_trusted"), "left")
     counts = (
         marked.select(F.col("_trusted").isNotNull().cast("long").alias("t"), F.explode(_ngrams(F.col("_text"))).alias("bucket"))
         .groupBy("bucket").agg(F.sum("t").alias("target"), F.count(F.lit(1)).alias("corpus")).collect()

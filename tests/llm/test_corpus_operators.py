@@ -24,7 +24,7 @@ from storeys.llm.line_dedup import drop_repeated_lines
 from storeys.llm.lm_score import text_scores
 from storeys.llm.packing import packed_documents, plan
 from storeys.llm.quality_classifier import fit
-from storeys.llm.quality_rules import rated
+from storeys.llm.quality_rules import likelihood_ratios, rated
 from storeys.llm.simhash_dedup import _forest, fingerprint, near_duplicates, near_fingerprints, variant_masks
 
 SCHEMA = "doc_id long, text string, kept string, n_lines string, quality string"
@@ -290,3 +290,8 @@ def test_threshold_follows_all_labels(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 10 > 0 as int)")).scores(texts)
     assert 0.02 < (scores < 0.3).mean() < 0.25
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_100).selectExpr("id as doc_id", "concat('word', id % 7, ' end') as text")
+    assert set(likelihood_ratios(docs, docs.select("doc_id"), "doc_id", "text")) == {0.0}
