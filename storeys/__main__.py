@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from typing import get_type_hints
+
+from pyspark.sql import DataFrame
 
 from storeys.plans import bundles, catalog, changes, premises, sales, snapshots, volumes
 from storeys.plans.choice import ChosenTables
@@ -19,7 +22,8 @@ MODULES = (catalog, premises, sales, volumes, changes, snapshots, bundles)
 
 
 def jobs() -> dict[str, object]:
-    """Every public job of the plan modules: functions taking (spark, path, ...)."""
+    """Every public job of the plan modules: functions that take (spark, path, ...)
+    and return a DataFrame."""
     out = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -28,7 +32,8 @@ def jobs() -> dict[str, object]:
             params = list(inspect.signature(fn).parameters.values())
             named = [p.name for p in params[:2]]
             rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
-            if named == ["spark", "path"] and rest_optional:
+            returns = get_type_hints(fn).get("return")
+            if named == ["spark", "path"] and rest_optional and returns is DataFrame:
                 out[name] = fn
     return out
 
