@@ -18,7 +18,10 @@ from storeys.llm.lm_score import text_scores
 from storeys.llm.packing import packed_documents
 from storeys.llm.quality_classifier import THRESHOLD, QualityModel, fit
 from storeys.llm.quality_rules import rated
+from storeys.llm.running import running_totals
 from storeys.llm.simhash_dedup import near_duplicates
+from storeys.llm.source_mixing import mixture
+from storeys.llm.vector_codes import vector_codes
 from storeys.session import tune
 from storeys.sources.tables import read_table
 
@@ -97,3 +100,22 @@ def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, path: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     return round_trip(_table(spark, path), with_contents=False)
+
+
+def source_weights(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
+    """(source, weight): the sources in order, null last, get the weights in turn."""
+    sources = docs.select("source").distinct().withColumn("one", F.lit(1))
+    ranked = running_totals(sources, "one", [F.col("source").asc_nulls_last()])
+    return ranked.select("source", F.get(F.lit(list(weights)), (F.col("before") % len(weights)).cast("int")).alias("weight"))
+
+
+def source_mix(spark: SparkSession, path: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    docs = _table(spark, path)
+    return mixture(docs, source_weights(docs)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def compressed_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its error."""
+    return vector_codes(_table(spark, path, "embeddings")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
