@@ -13,12 +13,12 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
-from storeys.plans import bundles, catalog, changes, premises, sales, snapshots, volumes
+from storeys.plans import bundles, catalog, changes, norms, premises, sales, snapshots, volumes
 from storeys.plans.choice import ChosenTables
 from storeys.session import local_session, tune
 from storeys.sources import Tables
 
-MODULES = (catalog, premises, sales, volumes, changes, snapshots, bundles)
+MODULES = (catalog, premises, sales, volumes, changes, snapshots, norms, bundles)
 
 
 def jobs() -> dict[str, object]:

@@ -10,6 +10,8 @@ being hidden.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,12 @@ CRM_COLUMNS = ["crm_id", "construction_object_id", "code", "premise_no", "kind",
                "terrace_area", "sales_type", "flat_type"]
 
 
-def crm_clean(crm_lots: DataFrame) -> DataFrame:
+def crm_clean(crm_lots: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Drop title rows and rows without a code; derive premise_no from the label.
 
     Repeated exports of one row (same crm_id) count once.  premise_no is the
-    label text after its first '-', null when there is none.
+    label text after its first '-', null when there is none.  Columns named in
+    ``also`` are kept too.
     """
     code = F.col("code")
     rows = crm_lots.filter(code.isNotNull() & (F.trim(code) != "")).dropDuplicates(["crm_id"])
@@ -36,7 +39,7 @@ def crm_clean(crm_lots: DataFrame) -> DataFrame:
     dash = F.instr(label, "-")
     rest = F.substr(label, dash + 1)
     premise_no = F.when((dash > 0) & (F.length(rest) > 0), rest)
-    return rows.withColumn("premise_no", premise_no).select(*CRM_COLUMNS)
+    return rows.withColumn("premise_no", premise_no).select(*CRM_COLUMNS, *also)
 
 
 def _lot_floor():
@@ -50,11 +53,12 @@ VIEW_PAYLOAD = ["destination", "kind", "section_no", "lot_no", "position", "lot_
                 "terrace_area", "sales_type", "flat_type"]
 
 
-def lot_candidates(parts: DataFrame) -> DataFrame:
+def lot_candidates(parts: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Per (scope, premise_no) of sellable parts, the part that represents the
     lot: largest full_area (nulls last), then set order, then smallest element
     id.  Every scope of ``parts`` also keeps one row with a null premise_no,
-    so the scopes and the lots come out of one aggregation.
+    so the scopes and the lots come out of one aggregation.  ``scope`` names the
+    columns whose parts belong together.
 
     The choice is a ``min`` over an ordering struct, so it aggregates
     partially before the shuffle: a premise number repeated on many parts
@@ -71,17 +75,17 @@ def lot_candidates(parts: DataFrame) -> DataFrame:
         *[F.col(c) for c in VIEW_PAYLOAD],
         pno.alias("premise_no"),
     )
-    return x.groupBy(*SCOPE, pno.alias("_premise_no")).agg(F.min(order).alias("_best"))
+    return x.groupBy(*scope, pno.alias("_premise_no")).agg(F.min(order).alias("_best"))
 
 
-def view_from_candidates(candidates: DataFrame) -> DataFrame:
+def view_from_candidates(candidates: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """The lot view rows of :func:`lot_candidates` (those with a premise number).
 
     The test reads the premise number from the aggregate's output, so the
     optimizer cannot push it below the aggregate and this branch shares the
     aggregated shuffle with :func:`scopes_from_candidates`.
     """
-    top = candidates.filter(F.col("_best.premise_no").isNotNull()).select(*SCOPE, "_best.*")
+    top = candidates.filter(F.col("_best.premise_no").isNotNull()).select(*scope, "_best.*")
     kind = F.col("kind")
     crm_kind = F.coalesce(
         F.create_map(*[x for d, k in V.CRM_KINDS.items() for x in (F.lit(d), F.lit(k))])[F.col("destination")],
@@ -89,7 +93,7 @@ def view_from_candidates(candidates: DataFrame) -> DataFrame:
     )
     stall = F.coalesce(kind == V.KIND_STALL, F.lit(False))
     return top.select(
-        *SCOPE, "premise_no",
+        *scope, "premise_no",
         crm_kind.alias("kind"),
         "section_no",
         _lot_floor().alias("floor"),
@@ -135,7 +139,7 @@ def crm_reconcile(crm: DataFrame, view: DataFrame, scopes: DataFrame, how: str =
     """
     c = crm.join(scopes, "construction_object_id").select(
         *SCOPE, *[F.col(k).alias(f"c_{k}") for k in MATCH_KEYS],
-        F.col("premise_no").alias("premise_no_crm"),
+        F.col("premise_no").alias("premise_no_crm"), "crm_id",
         *[F.col(f"{a}_area").alias(f"c_{a}") for a in AREAS],
         F.lit(True).alias("_crm"),
     )
@@ -158,7 +162,7 @@ def crm_reconcile(crm: DataFrame, view: DataFrame, scopes: DataFrame, how: str =
     return j.select(
         *[F.coalesce(F.col(k), F.col(f"b_{k}")).alias(k) for k in SCOPE],
         *[F.when(F.col("_crm"), F.col(f"c_{k}")).otherwise(F.col(f"b_{k}")).alias(k) for k in MATCH_KEYS],
-        "premise_no_crm", "premise_no_bim", *areas,
+        "crm_id", "premise_no_crm", "premise_no_bim", *areas,
         F.coalesce(F.col("_crm"), F.lit(False)).alias("_crm"),
         F.coalesce(F.col("_bim"), F.lit(False)).alias("_bim"),
     )

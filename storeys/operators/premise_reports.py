@@ -402,6 +402,12 @@ def object_summary(parts: DataFrame) -> DataFrame:
     return _inline(g, SCOPE, rows, ["ordinal", "item", "area", "below_ground_area", "count"])
 
 
+# What the cost-calculator inputs are, in their order.
+BUDGET_ITEMS = ["sellable_area", "flat_area", "retail_area", "pantry_area", "terrace_area", "ground_terrace_area",
+                "balcony_area", "loggia_area", "common_area", "technical_area", "third_floor_area",
+                "third_floor_private_area", "parking_hall_area", "stall_area", "stalls", "area_per_stall"]
+
+
 def budget_inputs(parts: DataFrame) -> DataFrame:
     """Sixteen area and count inputs per scope for the cost calculator."""
     first = F.col("_first")

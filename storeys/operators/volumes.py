@@ -108,17 +108,16 @@ def enrich_location(elements: DataFrame, object_sections: DataFrame, object_floo
     )
 
 
-def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
-                    spec: DataFrame, object_sections: DataFrame, object_floors: DataFrame,
-                    construction_objects: DataFrame, calcs_bound: int | None = None) -> DataFrame:
-    """The wide element table of the spec's classes for all buildings and stages.
+def located_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame, spec: DataFrame,
+                     calcs_bound: int | None = None) -> DataFrame:
+    """(calc_id, element, element_class, section, floor_label, floor, attrs) of the
+    spec classes' elements.
 
     Steps: select elements by class (:func:`elements_of_class`), read their
-    values in the four families (:func:`element_values`), pivot with the first
-    non-null value per title winning in family order, then smallest value_id,
-    add lineage (:func:`element_lineage`) and locations
-    (:func:`enrich_location`).  ``section`` is the location section title,
-    ``floor_label`` the raw floor label and ``floor`` its normalised title.
+    values in the four families (:func:`element_values`) and pivot with the first
+    non-null value per title winning in family order, then smallest value_id.
+    ``section`` is the location section title, ``floor_label`` the raw floor
+    label and ``floor`` its normalised title.
 
     ``calcs_bound`` bounds the rows of ``calcs`` (see
     :mod:`storeys.operators.joins`).  The selected elements are joined on the
@@ -127,17 +126,23 @@ def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame
     """
     chosen = elements_of_class(param_values, params, calcs, spec, calcs_bound)
     values = element_values(param_values, params, calcs, chosen, calcs_bound)
-    wide = pivot_first(values, ELEMENT_KEY, F.col("family_rank"), 
+    wide = pivot_first(values, ELEMENT_KEY, F.col("family_rank"),
                        picked=[(V.SECTION_TITLE, LOCATION_RANK), (V.FLOOR_TITLE, LOCATION_RANK)])
-    e = element_lineage(wide, calcs, construction_objects, calcs_bound).select(
-        "construction_object_id", "object_name", "stage", "model_id", "model_name",
-        "version_index", *ELEMENT_KEY,
+    return wide.select(
+        *ELEMENT_KEY,
         F.col("attrs")[V.ELEMENT_CLASS_TITLE].alias("element_class"),
         F.col("picked_0.v").alias("section"),
         F.col("picked_1.raw").alias("floor_label"),
         floor_title("picked_1.raw").alias("floor"),
         "attrs",
     )
+
+
+def described_elements(located: DataFrame, calcs: DataFrame, object_sections: DataFrame, object_floors: DataFrame,
+                       construction_objects: DataFrame, calcs_bound: int | None = None) -> DataFrame:
+    """:func:`located_elements` with lineage (:func:`element_lineage`) and section
+    and floor context (:func:`enrich_location`)."""
+    e = element_lineage(located, calcs, construction_objects, calcs_bound)
     return enrich_location(e, object_sections, object_floors).select(
         "construction_object_id", "object_name", "stage", "model_id", "model_name",
         "version_index", *ELEMENT_KEY, "element_class", "section", "floor_label", "floor",
@@ -146,6 +151,14 @@ def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame
     )
 
 
+def volume_elements(param_values: DataFrame, params: DataFrame, calcs: DataFrame,
+                    spec: DataFrame, object_sections: DataFrame, object_floors: DataFrame,
+                    construction_objects: DataFrame, calcs_bound: int | None = None) -> DataFrame:
+    """The wide element table of the spec's classes for all buildings and stages."""
+    return described_elements(located_elements(param_values, params, calcs, spec, calcs_bound), calcs,
+                              object_sections, object_floors, construction_objects, calcs_bound)
+
+
 def fill_defaults(elements: DataFrame, columns=("morphotype", "section", "floor", "floor_type")) -> DataFrame:
     """Replace nulls in the report's text columns by the missing marker."""
     return elements.fillna(V.MISSING, subset=list(columns))

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from storeys import vocabulary as V
 from storeys.operators import catalog as C
 from storeys.operators import changes as CH
-from storeys.operators import estimates, readiness
+from storeys.operators import estimates, history, portfolio, readiness
+from storeys.operators import premise_reports as R
 from storeys.operators import volumes as VO
 from storeys.plans.common import elements, parts, spec, tables, volume_calcs
+from storeys.plans.premises import object_passport
 from storeys.session import checkpoint_dir
 from storeys.sources import Tables
 from storeys.sources.sinks import read_written, run_folder, write_table
@@ -42,6 +44,37 @@ def quantity_changes(spark: SparkSession, path: str) -> DataFrame:
         "element_class", "measure", "old_total", "new_total", "delta", "delta_pct")
 
 
+def element_matches(spark: SparkSession, path: str) -> DataFrame:
+    """Structural elements kept, added and removed since the previous version of each volumes model."""
+    t = tables(spark, path)
+    latest = C.latest_version(t.models, t.model_stages, t.stages, t.model_versions)
+    return history.element_matches(t.param_values, t.params, _compared(t, latest), spec(t), t.version_count).select(
+        "construction_object_id", "stage", "model_id", "old_version", "new_version", "element_class",
+        "old_element_id", "new_element_id", "status")
+
+
+def value_history(spark: SparkSession, path: str) -> DataFrame:
+    """The periods over which each element's parameter kept a value, across recalculations."""
+    t = tables(spark, path)
+    return history.value_history(t.param_values, t.params, t.calcs, t.calc_count)
+
+
+def stage_drift(spark: SparkSession, path: str) -> DataFrame:
+    """How every passport figure of a building moved from one design stage to the next."""
+    figures = object_passport(spark, path)
+    folder = run_folder(spark, None, "drift-figures")
+    write_table(figures, folder)
+    return portfolio.stage_drift(read_written(spark, folder, figures), tables(spark, path).stages)
+
+
+def material_intensity(spark: SparkSession, path: str) -> DataFrame:
+    """Material quantities per square metre of each building and stage, beside the portfolio's."""
+    t = tables(spark, path)
+    calcs = volume_calcs(t)
+    located = VO.located_elements(t.param_values, t.params, calcs, spec(t), t.version_count)
+    return portfolio.material_intensity(located, calcs, spec(t), R.sfa_gfa(parts(t)), t.version_count)
+
+
 def quantity_estimate(spark: SparkSession, path: str) -> DataFrame:
     """Material quantities expected of each building from the portfolio's per-floor norms."""
     t = tables(spark, path)

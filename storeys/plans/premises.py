@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,34 +217,34 @@ def section_lots(spark: SparkSession, path: str, set_name: str = "pantry",
 def object_passport(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """One long table per scope: object summary, cost inputs, SFA/GFA and section indicators.
 
-    Every figure becomes a row (report, ordinal, item, section, value), so the
-    four reports stack into one table keyed by scope.  The parts table is
-    written once (to ``out`` or a fresh folder under the checkpoint folder)
-    and the four reports read it, so the pivot runs once instead of once per
-    report.
+    Every figure becomes a row (report, ordinal, section, item, value), numbered
+    within its report, so the four reports stack into one table keyed by scope.
+    The parts table is written once (to ``out`` or a fresh folder under the
+    checkpoint folder) and the four reports read it, so the pivot runs once
+    instead of once per report.
     """
     folder = run_folder(spark, out, "passport")
     typed = _parts(spark, path)
     write_table(typed, f"{folder}/premise_parts")
     p = read_written(spark, f"{folder}/premise_parts", typed)
     summary = R.object_summary(p)
+    measures = ("area", "below_ground_area", "count")
     figures = F.array(*[
-        F.struct(F.concat(F.col("item"), F.lit(suffix)).alias("item"), F.col(c).cast("double").alias("value"))
-        for suffix, c in ((".area", "area"), (".below_ground_area", "below_ground_area"), (".count", "count"))
+        F.struct((F.col("ordinal") * len(measures) - len(measures) + i).alias("ordinal"),
+                 F.concat(F.col("item"), F.lit(f".{c}")).alias("item"), F.col(c).cast("double").alias("value"))
+        for i, c in enumerate(measures, 1)
     ])
+    lines = F.array(*map(F.lit, ("house_sfa", "parking_sfa", "house_gfa", "parking_gfa")))
     rows = [
-        summary.select(*R.SCOPE, F.lit("object_summary").alias("report"), "ordinal",
+        summary.select(*R.SCOPE, F.lit("object_summary").alias("report"),
                        F.lit(None).cast("string").alias("section"), F.inline(figures)),
         R.budget_inputs(p).select(*R.SCOPE, F.lit("budget_inputs").alias("report"), "ordinal",
-                                  F.lit(None).cast("string").alias("item"),
+                                  F.get(F.lit(R.BUDGET_ITEMS), F.col("ordinal") - 1).alias("item"),
                                   F.lit(None).cast("string").alias("section"), "value"),
         R.sfa_gfa(p).select(*R.SCOPE, F.lit("sfa_gfa").alias("report"),
-                            F.lit(None).cast("int").alias("ordinal"), "item",
+                            F.array_position(lines, F.col("item")).cast("int").alias("ordinal"), "item",
                             F.lit(None).cast("string").alias("section"), F.col("area").alias("value")),
         I.section_indicators(p).select(*R.SCOPE, F.lit("section_indicators").alias("report"), "ordinal",
                                        F.col("indicator").alias("item"), "section", "value"),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, rows).select(*R.SCOPE, "report", "ordinal", "section", "item", "value")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeys.operators import crm as CR
+from storeys.operators import crm_history, crm_suggestions
 from storeys.plans.common import parts, tables
+from storeys.session import checkpoint_dir
 
 RECONCILE_COLUMNS = ["construction_object_id", "stage", "kind", "section_no", "floor", "lot_index",
                      "premise_no_crm", "premise_no_bim", "total_crm", "total_bim", "total_delta",
@@ -39,3 +41,17 @@ def crm_reconcile(spark: SparkSession, path: str, how: str = "full") -> DataFram
 def crm_reconcile_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per building, stage and kind: matched, one-sided and the total area gap."""
     return CR.crm_reconcile_summary(_reconciled(spark, path, "full"))
+
+
+def crm_as_of(spark: SparkSession, path: str) -> DataFrame:
+    """Sales lots against the model version in force when they were exported."""
+    t = tables(spark, path)
+    return crm_history.crm_as_of(CR.crm_clean(t.crm_lots, also=["exported_at"]), t.models, t.model_stages, t.stages,
+                                 t.model_versions, t.calcs, t.param_values, t.params, t.version_count)
+
+
+def crm_near_matches(spark: SparkSession, path: str, max_gap: float = crm_suggestions.MAX_GAP) -> DataFrame:
+    """For sales lots without a model lot, the one they probably mean: a single key mistyped."""
+    checkpoint_dir(spark)
+    return crm_suggestions.accepted_pairs(
+        crm_suggestions.candidate_pairs(_reconciled(spark, path, "full").checkpoint(), max_gap))

@@ -8,7 +8,7 @@ from storeys.operators import catalog as C
 from storeys.operators import quality as Q
 from storeys.operators import volumes as VO
 from storeys.plans.common import elements, spec, tables, volume_calcs
-from storeys.sources.sinks import read_written, report_sink, run_folder, write_clustered
+from storeys.sources.sinks import read_written, report_sink, run_folder, write_clustered, write_table
 from storeys.sources.spec import takeoff_spec_clean as clean_spec
 
 
@@ -20,14 +20,20 @@ def takeoff_spec_clean(spark: SparkSession, path: str) -> DataFrame:
 def volume_elements(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Wide table of the spec classes' elements with lineage and location context.
 
-    The table is written (range-clustered by building, stage and element) to
-    ``out`` or a fresh folder under the checkpoint folder, and returned as
-    written.
+    The pivoted elements are written first (``located``); the full table
+    (``elements``, range-clustered by building, stage and element) is made from
+    them, so that sampling the ranges repeats neither the pivot nor its joins.
+    Both go to ``out`` or a fresh folder under the checkpoint folder; the full
+    table is returned as written.
     """
-    e = elements(tables(spark, path))
+    t = tables(spark, path)
     folder = run_folder(spark, out, "volume-elements")
-    write_clustered(e, folder, ["construction_object_id", "stage", "calc_id", "model_version_element_id"])
-    return read_written(spark, folder, e)
+    located = VO.located_elements(t.param_values, t.params, volume_calcs(t), spec(t), t.version_count)
+    write_table(located, f"{folder}/located")
+    e = VO.described_elements(read_written(spark, f"{folder}/located", located), volume_calcs(t), t.object_sections,
+                              t.object_floors, t.construction_objects, t.version_count)
+    write_clustered(e, f"{folder}/elements", ["construction_object_id", "stage", "calc_id", "model_version_element_id"])
+    return read_written(spark, f"{folder}/elements", e)
 
 
 def _chosen(t):

@@ -101,3 +101,8 @@ class Tables:
         number never exceeds this count; Parquet answers it from metadata.
         """
         return self.model_versions.count()
+
+    @cached_property
+    def calc_count(self) -> int:
+        """Rows of ``calcs``, for jobs that read every calculation."""
+        return self.calcs.count()
