@@ -51,7 +51,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     found = near_duplicates(numbered.select(place.alias("_place"), "text"), "_place")
     firsts = found.where(F.col("_place")["_row"] == F.col("component_id")["_row"]).select(F.col("_place")["_row"].alias("_row"))
-    return numbered.join(firsts, "_row", "left_semi").select(*docs.columns)
+    # The kept rows grow with the corpus, so the join shuffles at every size.
+    return numbered.join(firsts.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
