@@ -91,7 +91,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str, text: st
     ``trusted`` has one column of ids.  All ratios are 0 when none of them is in
     ``docs``.
     """
-    chosen = trusted.toDF("_trusted").where(F.col("_trusted").isNotNull()).distinct()
+    # The trusted ids grow with the corpus, so the join shuffles at every size.
+    chosen = trusted.toDF("_trusted").where(F.col("_trusted").isNotNull()).distinct().hint("merge")
     marked = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
         chosen, F.col("_id") == F.col("_trusted"), "left")
     counts = (
