@@ -24,6 +24,9 @@ from storeys.llm.text import stored, words
 
 SHARE = 1 << 17
 
+# Texts converted at once, which bounds what a worker holds.
+TEXTS_AT_ONCE = 500
+
 
 def frequent_words(docs: DataFrame, text: str, definition: str) -> DataFrame:
     """(word, ids, decoded) of the words that hold one part in ``SHARE`` of all
@@ -97,7 +100,7 @@ def round_trip(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", toke
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(*shared.value)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
                      *((ids, decoded.decode()) if with_contents else ()))
                     for ids, decoded in codec.convert(batch.column(1).to_pylist())]
