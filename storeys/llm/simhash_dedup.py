@@ -3,7 +3,7 @@
 Candidates come from meet-in-the-middle ball hashing: every distinct
 fingerprint emits all variants of itself within half the distance, and two
 fingerprints within the distance share a variant.  An odd distance leaves one
-bit over: the fingerprint is then also blanked in each of four blocks in turn,
+bit over: the fingerprint is then also blanked in each of three blocks in turn,
 one of which holds a differing bit.  Variants are shuffled, and fingerprints
 that meet at one are linked once their distance is verified.
 """
@@ -28,7 +28,7 @@ MAX_DISTANCE = 3
 SEED = 42
 
 BITS = 64
-BLOCKS = 4
+BLOCKS = 3
 ALL_BITS = (1 << BITS) - 1
 
 # Shingle hashes whose bits are unpacked at once.
@@ -79,10 +79,10 @@ def variant_masks(distance: int) -> list[tuple[int, int]]:
 
     Fingerprints at most ``distance`` bits apart have a variant in common.
     """
-    width = BITS // BLOCKS
     kept = [ALL_BITS]
     if distance % 2:
-        kept = [ALL_BITS ^ (((1 << width) - 1) << (width * b)) for b in range(BLOCKS)]
+        ends = [BITS * b // BLOCKS for b in range(BLOCKS + 1)]
+        kept = [ALL_BITS ^ ((1 << end) - (1 << start)) for start, end in zip(ends, ends[1:])]
     return [
         (_signed(mask), _signed(sum(1 << b for b in flipped)))
         for mask in kept
