@@ -224,20 +224,44 @@ def test_language_model_scores(docs, nothing):
     assert text_scores(nothing.selectExpr("*", "false as held_out"), "held_out").count() == 0
 
 
-@pytest.mark.parametrize("share", [4, 1 << 18])
-def test_rare_pairs_count_in_a_corpus_of_any_size(docs, monkeypatch, share):
-    # With a small share most words and pairs are as rare as in a huge corpus.
+def _power(n):
+    """The middle of the power of two that a count lies in."""
+    return (3 * 2 ** int(np.log2(n)) - 1) / 2 if n else 0
+
+
+@pytest.mark.parametrize("share,filter_bytes", [(1 << 20, 1 << 20), (4, 1 << 20), (4, 1 << 13)])
+def test_scores_follow_word_pairs(docs, monkeypatch, share, filter_bytes):
+    # With a small share most words are as rare as in a huge corpus, a small filter is
+    # sent in parts, and one with much room has no false positives.
     monkeypatch.setattr(lm_score, "SHARE", share)
+    monkeypatch.setattr(lm_score, "GRAM_BITS", 1 << 10)
     tokens = [re.findall("[^\x20\x09-\x0D]+", _lower(t)) + ["\n"] for t in TEXTS]
-    learned = [t for i, t in [*enumerate(tokens), (6, tokens[6])] if i % 5]
-    words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:]))
-    total = sum(words.values()) + 0.1
-    for r in text_scores(docs.selectExpr("*", "doc_id % 5 = 0 as held_out"), "held_out").collect():
+    rows = [*enumerate(tokens), (6, tokens[6])]
+    words, pairs = (Counter(x for i, t in rows if i % 5 for x in cut(t)) for cut in (list, lambda t: zip(t, t[1:])))
+    uses = Counter(w for _, t in rows for w in t)
+    total, n_words = sum(uses.values()), sum(words.values())
+    for r in text_scores(docs.selectExpr("*", "doc_id % 5 = 0 as held_out"), "held_out", filter_bytes=filter_bytes).collect():
         own, expected = tokens[r.doc_id], 0.0
         for before, after in zip([None, *own], own):
-            alone = max(words[after], 0.1) / total
-            expected += np.log10(min(pairs[before, after] / words[before] + 0.1 * alone, 1) if words[before] else alone)
-        assert r.score == pytest.approx(expected)
+            alone = (words[after] + 0.1) / (n_words + 0.1 * (len(words) + 1))
+            n = words[before] if uses[before] * share >= total else _power(words[before])
+            pair = min(_power(pairs[before, after]) if pairs[before, after] > 1 else 0, n)
+            expected += np.log10(min((pair + 10 * alone) / (n + 10), 1) if n else alone)
+        assert r.score == pytest.approx(expected, rel=1e-5)
+
+
+def test_filter_tells_counts_within_a_power_of_two():
+    rng = np.random.default_rng(3)
+    grams, others = rng.integers(0, 1 << 63, (2, 30_000)).astype(np.uint64)
+    counts = np.maximum(rng.zipf(1.8, len(grams)), 1).clip(max=10**6)
+    filter_ = np.zeros(len(grams) * lm_score.GRAM_BITS // 64, np.uint64)
+    for level in range(21):
+        reached = grams[counts >= 1 << level]
+        np.bitwise_or.at(filter_, lm_score._block(reached, len(filter_)), lm_score._level(reached, level))
+    found = lm_score.probed(grams, filter_)
+    # Never too low; too high, or found at all, only by chance.
+    assert (found * 4 / 3 + 1 >= counts).all() and (found <= counts * 1.5).mean() > 0.9
+    assert (lm_score.probed(others, filter_) > 0).mean() < 0.1
 
 
 def test_round_trip_equals_the_library(docs, nothing):
