@@ -40,7 +40,7 @@ LEVELS = 40
 FILTER_BYTES = 64 << 20
 
 # Tokens that a task works on at once.
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 200_000
 
 _END = b"\n"  # the text's end counts as a token; no word can equal it
 _START = np.uint64(0)  # stands before the first token of a text
