@@ -4,9 +4,9 @@ Fixed phrases name a licence outright.  Notices that are reworded or wrapped in
 other text are found by an exact set-similarity join of texts with licence templates:
 words are ordered by how rare they are in the whole corpus, a text must hold one
 of a template's rarest words to be a candidate, texts too short or matching too
-late are passed over, and in what remains every line and every stretch of words,
-wherever it is broken into lines, is compared with the template.  Nothing that
-meets the threshold is missed.
+late are passed over, and in what remains every stretch of words up to twice as
+long as the template, wherever it is broken into lines, is compared with it.
+Nothing that meets the threshold is missed.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 ]
 
-# Share of a template's distinct words that one line or stretch must hold.
+# Share of a template's distinct words that one stretch must hold.
 CONTAINMENT = 0.9
 # Words in a stretch for each word of the template: a notice may have words added.
 STRETCH = 2
@@ -56,10 +56,11 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").translate(_LOWER))
 
 
-def most_together(run: list[str], own: set[str], reach: int) -> int:
-    """Most distinct words of ``own`` in any ``reach`` neighbouring words of ``run``."""
+def most_together(run: list[str], own: set[str], reach: int) -> tuple[int, int, int]:
+    """Most distinct words of ``own`` in any ``reach`` neighbouring words of ``run``,
+    and the numbers of the first and last of them where that is first so."""
     places = [(at, word) for at, word in enumerate(run) if word in own]
-    held, first, most = Counter(), 0, 0
+    held, first, best = Counter(), 0, (0, 0, 0)
     for at, word in places:
         held[word] += 1
         while places[first][0] <= at - reach:
@@ -68,8 +69,9 @@ def most_together(run: list[str], own: set[str], reach: int) -> int:
             if not held[gone]:
                 del held[gone]
             first += 1
-        most = max(most, len(held))
-    return most
+        if len(held) > best[0]:
+            best = len(held), places[first][0], at
+    return best
 
 
 class TemplateIndex:
@@ -92,10 +94,9 @@ class TemplateIndex:
                 self.prefixes[word].append((number, len(tokens) - position))
         self.vocabulary = self.rank.keys()
 
-    def find(self, lines: list[list[str]]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of each template that a line or a stretch of words
-        over any number of lines contains."""
-        run = [word for line in lines for word in line]
+    def find(self, run: list[str]) -> Iterator[tuple[str, float, int, int]]:
+        """(label, containment, first word, last word) of each template that some
+        stretch of words contains, with the best such stretch."""
         tokens = sorted(set(run) & self.vocabulary, key=self.rank.__getitem__)
         seen = set()
         for position, word in enumerate(tokens):
@@ -109,9 +110,9 @@ class TemplateIndex:
                     label, own, reach = self.templates[number]
                     if len(own.intersection(tokens)) < needed:
                         continue
-                    common = max(most_together(run, own, reach), *(len(own.intersection(line)) for line in lines))
+                    common, first, last = most_together(run, own, reach)
                     if common >= needed:
-                        yield label, common / len(own)
+                        yield label, common / len(own), first, last
 
 
 def word_counts(docs: DataFrame, text: str, vocabulary: set[str]) -> dict[str, int]:
@@ -150,30 +151,35 @@ def scan_text(text: str | None, index: TemplateIndex, phrases: dict[tuple[str, .
                         base.add(phrases[phrase])
         before += len(own)
         tail = (tail + own)[-longest:] if longest else []
-    for label, containment in index.find(lines):
+    notices = []
+    for label, containment, first, last in index.find([word for own in lines for word in own]):
         labels.add(label)
         score = max(score, containment)
+        notices.append({"label": label, "share": containment, "first_word": first, "last_word": last})
     return {
         "n_words": before, "n_base": len(starts), "first_word": min(starts, default=None),
         "last_word": max(starts, default=None), "base_labels": ",".join(sorted(base)),
         "labels": ",".join(sorted(base | labels)), "score": 1.0 if base else score,
+        "notices": sorted(notices, key=lambda n: (n["first_word"], n["label"], n["last_word"])),
     }
 
 
 def licence_mentions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     containment: float = CONTAINMENT) -> DataFrame:
+                     containment: float = CONTAINMENT, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """One row per document: (id, n_words, n_base, first_word, last_word,
-    base_labels, labels, score).
+    base_labels, labels, score, notices).
 
     ``n_base`` counts the places of :data:`PHRASES`; ``first_word`` and
     ``last_word`` are the least and greatest word number (from 0) at which one
-    starts, else null.  ``labels`` adds those of templates that a line, or a
-    stretch of words across lines, contains, and ``score`` is the largest share of
-    a template found in one, 1 where a phrase is found and 0 where nothing is.  A null text counts as empty;
-    repeated rows are scanned alike.
+    starts, else null.  ``labels`` adds those of ``templates`` (label, text) that
+    a stretch of words contains, and ``notices`` says where: (label, share,
+    first_word, last_word), the best stretch for each template.  ``score`` is the
+    largest share of a template found, 1 where a phrase is found and 0 where
+    nothing is.  A null text counts as empty; repeated rows are scanned alike, and
+    other columns are not read.
     """
-    vocabulary = {word for _, template in TEMPLATES for word in words(template)}
-    index = TemplateIndex(TEMPLATES, word_counts(docs, text, vocabulary), containment)
+    vocabulary = {word for _, template in templates for word in words(template)}
+    index = TemplateIndex(templates, word_counts(docs, text, vocabulary), containment)
     phrases = {tuple(words(phrase)): label for phrase, label in PHRASES.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +189,11 @@ def licence_mentions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     schema = pa.schema([
         ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
-        ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())])
+        ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64()),
+        ("notices", pa.list_(pa.struct([("label", pa.string()), ("share", pa.float64()), ("first_word", pa.int64()),
+                                        ("last_word", pa.int64())])))])
     rows = docs.select(F.col(doc_id).alias("id"), text)
     return rows.mapInArrow(run, f"id {rows.dtypes[0][1]}, n_words bigint, n_base bigint, first_word bigint, "
-                                "last_word bigint, base_labels string, labels string, score double"
+                                "last_word bigint, base_labels string, labels string, score double, "
+                                "notices array<struct<label:string,share:double,first_word:bigint,last_word:bigint>>"
                            ).withColumnRenamed("id", doc_id)

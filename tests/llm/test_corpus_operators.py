@@ -19,7 +19,7 @@ from storeys.llm.chat_perspectives import perspectives
 from storeys.llm.cuckoo import CuckooIndex
 from storeys.llm.encoder import tokenizer_json
 from storeys.llm.exact_dedup import digest, exact_duplicates, live_digests
-from storeys.llm.license_scan import TEMPLATES, licence_mentions
+from storeys.llm.license_scan import TEMPLATES, licence_mentions, words
 from storeys.llm.line_dedup import drop_repeated_lines
 from storeys.llm.lm_score import text_scores
 from storeys.llm.packing import packed_documents, plan
@@ -212,6 +212,36 @@ def test_notices_are_found_across_lines(spark):
     assert all(got[i].labels == "" for i in range(len(notices), 2 * len(notices)))
 
 
+def test_notices_equal_a_scan_without_filters(spark):
+    # Made-up notices, and texts of their words, of filler and of line breaks.
+    rng = np.random.default_rng(12)
+    templates = [("one", "free to use copy and sell this work"), ("two", "use of this work is free of charge"), ("six", "No warranty")]
+    pool = sorted({w for _, t in templates for w in words(t)}) + ["filler", "more", "text"]
+    texts = [" ".join(rng.choice(pool, n)).replace("more", "\n") for n in rng.integers(0, 60, 300)]
+    texts += ["released " + "x " * 300 + "under the MIT " + "y " * 300 + "license"]
+
+    def expected(text):
+        run, found = words(text), []
+        for label, template in templates:
+            own, reach = set(words(template)), 2 * len(words(template))
+            most = max((len(own & set(run[i:i + reach])) for i in range(len(run))), default=0)
+            if most >= 0.7 * len(own) - 1e-9:
+                found.append((label, most / len(own)))
+        return sorted(found)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    some = 0
+    for r in licence_mentions(docs, containment=0.7, templates=templates).collect():
+        assert sorted((n.label, n.share) for n in r.notices) == expected(texts[r.doc_id])
+        for n in r.notices:
+            own = set(words(dict(templates)[n.label]))
+            assert len(own & set(words(texts[r.doc_id])[n.first_word:n.last_word + 1])) == round(n.share * len(own))
+        some += len(r.notices)
+    assert 50 < some < 3 * len(texts)
+    # The words of a notice far apart on one line are no notice.
+    assert licence_mentions(docs.where("doc_id = 300")).first().labels == ""
+
+
 def test_language_model_scores(docs, nothing):
     tokens = [re.findall("[^\x20\x09-\x0D]+", _lower(t)) + ["\n"] for t in TEXTS]
     counts = Counter(w for i, t in [*enumerate(tokens), (6, tokens[6])] if i % 5 for w in t)
