@@ -10,6 +10,7 @@ as they were.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -60,12 +61,15 @@ def norms_update(spark: SparkSession, path: str, location: str | None = None) ->
     """Bring stored per-floor norms up to date, reading only models that changed.
 
     Returns one row per norm with its stored and its updated value.  Without
-    ``location`` the store lives in the session's shared folder.  A change of the
-    take-off spec has all models read again; updates of one store must not
-    overlap.
+    ``location`` the store of these tables lives in the session's shared folder.
+    A change of the take-off spec has all models read again; updates of one store
+    must not overlap.
     """
     t = tables(spark, path)
-    location = (location or f"{shared_folder(spark).rstrip('/')}/storeys-norms").rstrip("/")
+    if location is None:
+        key = hashlib.sha1(t.identity.encode()).hexdigest()[:12]
+        location = f"{shared_folder(spark).rstrip('/')}/storeys-norms/{key}"
+    location = location.rstrip("/")
     checkpoint_dir(spark)
     before = _last_update(spark, location)
     held = spark.createDataFrame([], HELD_SCHEMA) if before is None else spark.read.schema(HELD_SCHEMA).parquet(

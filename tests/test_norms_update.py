@@ -59,3 +59,9 @@ def test_sums_of_known_calculations_are_not_read_again(spark, tmp_path):
     first = norms_update(spark, path, store)
     # The values of known calculations are gone or changed, which an update does not notice.
     assert stored(norms_update(spark, Changed(spark, path, doubled=True), store)) == stored(first)
+
+
+def test_each_set_of_tables_has_its_own_store(spark):
+    one, other = write_building(spark), write_building(spark)
+    assert stored(norms_update(spark, one)) == before(norms_update(spark, one))
+    assert before(norms_update(spark, other)) == []
