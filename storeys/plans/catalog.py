@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeys import vocabulary as V
 from storeys.operators import catalog as C
 from storeys.operators import eav as E
+from storeys.operators import parameters
 from storeys.plans.common import tables
 
 
@@ -66,6 +67,12 @@ def search_parameters(spark: SparkSession, path: str, word: str = "Своб") ->
     return E.search_parameters(t.param_values, t.params, word)
 
 
+def parameter_twins(spark: SparkSession, path: str, least: float = 0.8) -> DataFrame:
+    """Pairs of parameters with different titles but alike values."""
+    t = tables(spark, path)
+    return parameters.parameter_twins(t.param_values, t.params, least)
+
+
 def eav_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """Element parameters holding several distinct values in one calculation."""
     t = tables(spark, path)

@@ -29,7 +29,7 @@ def committed_attempt(spark: SparkSession, location: str) -> str | None:
 
 
 def snapshot(spark: SparkSession, location: str, build: Callable[[], DataFrame],
-             schema: StructType) -> DataFrame:
+             schema: StructType | str) -> DataFrame:
     """Return the committed snapshot at ``location``, writing it first when absent.
 
     ``build`` is called only when no committed attempt exists.  The result is

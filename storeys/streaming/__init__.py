@@ -1,5 +1,6 @@
-"""Streaming: refresh the premises parts of the scopes that new calculations touch."""
+"""Streaming: what new calculations change, as they arrive."""
 
+from storeys.streaming.newest import follow_newest_calcs, newest_calcs
 from storeys.streaming.refresh import refresh_parts, refreshed_parts, touched_scopes
 
-__all__ = ["refresh_parts", "refreshed_parts", "touched_scopes"]
+__all__ = ["follow_newest_calcs", "newest_calcs", "refresh_parts", "refreshed_parts", "touched_scopes"]
