@@ -102,22 +102,6 @@ def _d(name: str) -> Column:
 # ---------------------------------------------------------------------------
 # Lots and areas
 # ---------------------------------------------------------------------------
-def lots(parts: DataFrame) -> DataFrame:
-    """One row per sellable lot, each figure the minimum over its parts."""
-    s = sellable(parts).filter(F.col("lot_no").isNotNull())
-    return s.groupBy(*SCOPE, "set", "lot_no").agg(
-        *[F.min(c).alias(c) for c in LOT_FIGURES], F.count(F.lit(1)).alias("parts")
-    )
-
-
-def _per_lot(parts: DataFrame, **aggs: Column) -> DataFrame:
-    """Every part with its sets (unsold parts once with a null set), aggregated
-    per (scope, set, lot_no) -- lot_no may be null."""
-    return with_sets(parts, keep_unsold=True).groupBy(*SCOPE, "set", "lot_no").agg(
-        *[c.alias(n) for n, c in aggs.items()]
-    )
-
-
 def _is(set_name: str) -> Column:
     return F.col("set") == set_name
 
@@ -126,37 +110,79 @@ def _has_lot() -> Column:
     return F.col("lot_no").isNotNull()
 
 
-def sellable_area(parts: DataFrame) -> DataFrame:
+def _cond_sum(cond: Column, value: str = "area") -> Column:
+    return _dsum(F.when(cond, F.col(value)))
+
+
+def lot_figures(parts: DataFrame) -> DataFrame:
+    """What the lot reports are made from: one row per (scope, set, lot_no).
+
+    Parts outside every set have a null ``set``, parts without a lot a null
+    ``lot_no``.  Common and technical figures count a part once, even if it is in
+    two sets.  Reports that are given this table as ``per_lot`` do not read the
+    parts; those that are not compute just the columns they use.
+    """
+    name = F.col("name")
+    summer, terrace = name.isin(V.SUMMER_ROOM_NAMES), name.contains(V.TERRACE_WORD)
+    first = F.col("_first")
+    budget_floor = first & (F.col("floor") == V.BUDGET_FLOOR) & F.col("category").isNotNull()
+    sums = {
+        "summer_rooms": summer & ~terrace,
+        "terraces": summer & terrace,
+        "below_ground": F.col("floor") <= -1,
+        "roof_terrace": name == V.TERRACE,
+        "ground_terrace": name == V.GROUND_TERRACE,
+        "balcony": name.contains(V.BALCONY_WORD),
+        "loggia": name.contains(V.LOGGIA_WORD),
+        "common": first & (F.col("kind") == V.KIND_COMMON),
+        "technical": first & (F.col("kind") == V.KIND_TECHNICAL),
+        "third_floor": budget_floor,
+        "third_floor_private": budget_floor & ~F.col("kind").eqNullSafe(V.KIND_COMMON),
+        "parking_hall": first & (F.col("category") == V.CATEGORY_PARKING) & name.contains(V.PARKING_HALL_WORD),
+    }
+    return with_sets(parts, keep_unsold=True).groupBy(*SCOPE, "set", "lot_no").agg(
+        *[F.min(c).alias(c) for c in LOT_FIGURES], F.count(F.lit(1)).alias("parts"),
+        _dsum(F.col("area")).alias("parts_area"), *[_cond_sum(cond).alias(c) for c, cond in sums.items()],
+    )
+
+
+def lots(parts: DataFrame, per_lot: DataFrame | None = None) -> DataFrame:
+    """One row per sellable lot, each figure the minimum over its parts."""
+    per_lot = lot_figures(parts) if per_lot is None else per_lot
+    return per_lot.filter(F.col("set").isNotNull() & _has_lot()).select(*SCOPE, "set", "lot_no", *LOT_FIGURES, "parts")
+
+
+def sellable_area(parts: DataFrame, per_lot: DataFrame | None = None) -> DataFrame:
     """Per scope and set: area summed over parts and over lot full areas."""
-    per_lot = _per_lot(parts, a=_dsum(F.col("area")), f=F.min("full_area"))
+    per_lot = lot_figures(parts) if per_lot is None else per_lot
     figures = []
     for s in V.SETS:
-        figures.append(_dsum(F.when(_is(s), F.col("a"))).alias(f"p_{s}"))
-        figures.append(_dsum(F.when(_is(s) & _has_lot(), F.col("f"))).alias(f"l_{s}"))
+        figures.append(_dsum(F.when(_is(s), F.col("parts_area"))).alias(f"p_{s}"))
+        figures.append(_dsum(F.when(_is(s) & _has_lot(), F.col("full_area"))).alias(f"l_{s}"))
     g = per_lot.groupBy(*SCOPE).agg(*figures)
     rows = [(F.lit(s), _to_double(F.col(f"p_{s}")), _to_double(F.col(f"l_{s}"))) for s in V.SETS]
     return _inline(g, SCOPE, rows, ["set", "by_part", "by_lot"])
 
 
-def sellable_summary(parts: DataFrame) -> DataFrame:
+def sellable_summary(parts: DataFrame, per_lot: DataFrame | None = None) -> DataFrame:
     """Per scope and set: number of lots and sellable area."""
-    per_lot = _per_lot(parts, a=_dsum(F.col("area")))
+    per_lot = lot_figures(parts) if per_lot is None else per_lot
     figures = []
     for s in V.SETS:
         figures.append(F.count(F.when(_is(s) & _has_lot(), 1)).alias(f"n_{s}"))
-        figures.append(_dsum(F.when(_is(s), F.col("a"))).alias(f"a_{s}"))
+        figures.append(_dsum(F.when(_is(s), F.col("parts_area"))).alias(f"a_{s}"))
     g = per_lot.groupBy(*SCOPE).agg(*figures)
     rows = [(F.lit(s), F.col(f"n_{s}"), _to_double(F.col(f"a_{s}"))) for s in V.SETS]
     return _inline(g, SCOPE, rows, ["set", "lots", "area"])
 
 
-def area_totals(parts: DataFrame) -> DataFrame:
+def area_totals(parts: DataFrame, per_lot: DataFrame | None = None) -> DataFrame:
     """Per scope and set: part area and lot totals of the lot-level areas."""
+    per_lot = lot_figures(parts) if per_lot is None else per_lot
     lot_cols = ["full_area", "weighted_area", "indoor_area", "summer_area", "living_area"]
-    per_lot = _per_lot(parts, a=_dsum(F.col("area")), **{c: F.min(c) for c in lot_cols})
     figures = []
     for s in V.SETS:
-        figures.append(_dsum(F.when(_is(s), F.col("a"))).alias(f"a_{s}"))
+        figures.append(_dsum(F.when(_is(s), F.col("parts_area"))).alias(f"a_{s}"))
         for c in lot_cols:
             figures.append(_dsum(F.when(_is(s) & _has_lot(), F.col(c))).alias(f"{c}_{s}"))
     g = per_lot.groupBy(*SCOPE).agg(*figures)
@@ -165,16 +191,13 @@ def area_totals(parts: DataFrame) -> DataFrame:
     return _inline(g, SCOPE, rows, ["set", "parts_area", *lot_cols])
 
 
-def area_mismatches(parts: DataFrame) -> DataFrame:
+def area_mismatches(parts: DataFrame, per_lot: DataFrame | None = None) -> DataFrame:
     """Lots whose full area is missing or differs from the sum of their part
     areas, both rounded to 2 decimals."""
-    s = sellable(parts).filter(_has_lot())
-    g = s.groupBy(*SCOPE, "set", "lot_no").agg(
-        F.min("full_area").alias("full_area"), sum_values(F.col("area")).alias("parts_area")
-    )
-    return g.filter(
-        F.col("full_area").isNull() | (round2("full_area") != round2("parts_area"))
-    ).select(*SCOPE, "set", "lot_no", "full_area", "parts_area")
+    per_lot = lot_figures(parts) if per_lot is None else per_lot
+    g = per_lot.filter(F.col("set").isNotNull() & _has_lot()).select(
+        *SCOPE, "set", "lot_no", "full_area", F.coalesce("parts_area", F.lit(0.0)).alias("parts_area"))
+    return g.filter(F.col("full_area").isNull() | (round2("full_area") != round2("parts_area")))
 
 
 def flat_type_mix(parts: DataFrame) -> DataFrame:
@@ -360,33 +383,19 @@ def window_orientation(parts: DataFrame, fallback: bool = False) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Passport figures
 # ---------------------------------------------------------------------------
-def _cond_sum(cond: Column, value: str = "area") -> Column:
-    return _dsum(F.when(cond, F.col(value)))
-
-
-def object_summary(parts: DataFrame) -> DataFrame:
+def object_summary(parts: DataFrame, per_lot: DataFrame | None = None) -> DataFrame:
     """Six passport lines per scope: area, below-ground area and count."""
-    names_in = F.col("name").isin(V.SUMMER_ROOM_NAMES)
-    terrace = F.col("name").contains(V.TERRACE_WORD)
-    below = F.col("floor") <= -1
-    per_lot = _per_lot(
-        parts,
-        a=_dsum(F.col("area")),
-        summer=_cond_sum(names_in & ~terrace),
-        terr=_cond_sum(names_in & terrace),
-        below=_cond_sum(below),
-        retail_below=_cond_sum(F.col("lot_no").rlike(".-")),
-    )
+    per_lot = lot_figures(parts) if per_lot is None else per_lot
     g = per_lot.groupBy(*SCOPE).agg(
-        _dsum(F.when(_is("flat"), F.col("a"))).alias("flat"),
-        _dsum(F.when(_is("flat"), F.col("summer"))).alias("summer"),
-        _dsum(F.when(_is("flat"), F.col("terr"))).alias("terr"),
-        _dsum(F.when(_is("retail"), F.col("a"))).alias("retail"),
-        _dsum(F.when(_is("retail"), F.col("retail_below"))).alias("retail_below"),
-        _dsum(F.when(_is("parking"), F.col("a"))).alias("parking"),
-        _dsum(F.when(_is("parking"), F.col("below"))).alias("parking_below"),
-        _dsum(F.when(_is("pantry"), F.col("a"))).alias("pantry"),
-        _dsum(F.when(_is("pantry"), F.col("below"))).alias("pantry_below"),
+        _cond_sum(_is("flat"), "parts_area").alias("flat"),
+        _cond_sum(_is("flat"), "summer_rooms").alias("summer"),
+        _cond_sum(_is("flat"), "terraces").alias("terr"),
+        _cond_sum(_is("retail"), "parts_area").alias("retail"),
+        _cond_sum(_is("retail") & F.col("lot_no").rlike(".-"), "parts_area").alias("retail_below"),
+        _cond_sum(_is("parking"), "parts_area").alias("parking"),
+        _cond_sum(_is("parking"), "below_ground").alias("parking_below"),
+        _cond_sum(_is("pantry"), "parts_area").alias("pantry"),
+        _cond_sum(_is("pantry"), "below_ground").alias("pantry_below"),
         *[F.count(F.when(_is(s) & _has_lot(), 1)).alias(f"n_{s}") for s in V.SETS],
     )
     d = _d
@@ -408,39 +417,23 @@ BUDGET_ITEMS = ["sellable_area", "flat_area", "retail_area", "pantry_area", "ter
                 "third_floor_private_area", "parking_hall_area", "stall_area", "stalls", "area_per_stall"]
 
 
-def budget_inputs(parts: DataFrame) -> DataFrame:
+def budget_inputs(parts: DataFrame, per_lot: DataFrame | None = None) -> DataFrame:
     """Sixteen area and count inputs per scope for the cost calculator."""
-    first = F.col("_first")
-    name = F.col("name")
-    per_lot = with_sets(parts, keep_unsold=True).groupBy(*SCOPE, "set", "lot_no").agg(
-        _dsum(F.col("area")).alias("a"),
-        _cond_sum(name == V.TERRACE).alias("terrace"),
-        _cond_sum(name == V.GROUND_TERRACE).alias("ground"),
-        _cond_sum(name.contains(V.BALCONY_WORD)).alias("balcony"),
-        _cond_sum(name.contains(V.LOGGIA_WORD)).alias("loggia"),
-        _cond_sum(first & (F.col("kind") == V.KIND_COMMON)).alias("common"),
-        _cond_sum(first & (F.col("kind") == V.KIND_TECHNICAL)).alias("technical"),
-        _cond_sum(first & (F.col("floor") == V.BUDGET_FLOOR) & F.col("category").isNotNull()).alias("f3"),
-        _cond_sum(first & (F.col("floor") == V.BUDGET_FLOOR) & F.col("category").isNotNull()
-                  & ~F.col("kind").eqNullSafe(V.KIND_COMMON)).alias("f3_private"),
-        _cond_sum(first & (F.col("category") == V.CATEGORY_PARKING)
-                  & name.contains(V.PARKING_HALL_WORD)).alias("hall"),
-    )
-    flat = _is("flat")
+    per_lot = lot_figures(parts) if per_lot is None else per_lot
     g = per_lot.groupBy(*SCOPE).agg(
-        _dsum(F.when(F.col("set").isNotNull(), F.col("a"))).alias("all_sets"),
-        *[_dsum(F.when(_is(s), F.col("a"))).alias(s) for s in V.SETS],
-        *[_dsum(F.when(flat, F.col(c))).alias(c) for c in ("terrace", "ground", "balcony", "loggia")],
-        *[_dsum(F.col(c)).alias(c) for c in ("common", "technical", "f3", "f3_private", "hall")],
+        _cond_sum(F.col("set").isNotNull(), "parts_area").alias("all_sets"),
+        *[_cond_sum(_is(s), "parts_area").alias(s) for s in V.SETS],
+        *[_cond_sum(_is("flat"), c).alias(c) for c in ("roof_terrace", "ground_terrace", "balcony", "loggia")],
+        *[_dsum(F.col(c)).alias(c) for c in ("common", "technical", "third_floor", "third_floor_private", "parking_hall")],
         F.count(F.when(_is("parking") & _has_lot(), 1)).alias("stall_lots"),
     )
     d = _d
     ratio = F.when(F.col("stall_lots") > 0, round2(d("parking") / F.col("stall_lots"))).otherwise(F.lit(0.0))
     values = [
         d("all_sets"), d("flat"), d("retail"), d("pantry"),
-        d("terrace"), d("ground"), d("balcony"), d("loggia"),
+        d("roof_terrace"), d("ground_terrace"), d("balcony"), d("loggia"),
         round2(d("common")), round2(d("technical")),
-        d("f3"), d("f3_private"), d("hall"),
+        d("third_floor"), d("third_floor_private"), d("parking_hall"),
         d("parking"), F.col("stall_lots").cast("double"), ratio,
     ]
     rows = [(F.lit(i + 1), v) for i, v in enumerate(values)]

@@ -60,27 +60,27 @@ def norms_bundle(spark: SparkSession, path: str, out: str | None = None) -> Data
     return written.select(*VO.GROUP, "norm", "floors")
 
 
-def premise_reports(parts: DataFrame) -> dict[str, DataFrame]:
-    """Every premises report over one parts table, by name."""
+def premise_reports(parts: DataFrame, per_lot: DataFrame) -> dict[str, DataFrame]:
+    """Every premises report over one parts table and its lot figures, by name."""
     return {
         "sellable_parts": R.sellable_parts(parts),
-        "lots": R.lots(parts),
-        "sellable_area": R.sellable_area(parts),
-        "sellable_summary": R.sellable_summary(parts),
+        "lots": R.lots(parts, per_lot),
+        "sellable_area": R.sellable_area(parts, per_lot),
+        "sellable_summary": R.sellable_summary(parts, per_lot),
         "flat_type_mix": R.flat_type_mix(parts),
         "common_area_register": R.common_area_register(parts),
         "classify_equipment": R.classify_equipment(parts),
         "technical_register": R.technical_register(parts),
-        "object_summary": R.object_summary(parts),
-        "budget_inputs": R.budget_inputs(parts),
+        "object_summary": R.object_summary(parts, per_lot),
+        "budget_inputs": R.budget_inputs(parts, per_lot),
         "flat_windows": R.flat_windows(parts),
         "window_orientation": R.window_orientation(parts),
         "gross_area_by_floor": R.gross_area_by_floor(parts),
         "flats_with_summer_rooms": R.flats_with_summer_rooms(parts),
         "summer_areas": R.summer_areas(parts),
         "multi_level_flats": R.multi_level_flats(parts),
-        "area_totals": R.area_totals(parts),
-        "area_mismatches": R.area_mismatches(parts),
+        "area_totals": R.area_totals(parts, per_lot),
+        "area_mismatches": R.area_mismatches(parts, per_lot),
         "sfa_gfa": R.sfa_gfa(parts),
         "section_indicators": I.section_indicators(parts),
         "flats_with_features": R.flats_with_features(parts),
@@ -93,14 +93,17 @@ def premise_reports(parts: DataFrame) -> dict[str, DataFrame]:
 def premises_report_bundle(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Compute and write every premises report for the whole portfolio.
 
-    The parts table (and the quarantined elements) are written first and read
-    back, so each report starts from storage.  The sales reconciliation and
+    The parts table (and the quarantined elements) and the figures of each lot are
+    written first and read back, so each report starts from storage and the lot
+    reports share one shuffle of the parts.  The sales reconciliation and
     its summary are included.  Returns one row per written report with its row count.
     """
     folder = run_folder(spark, out, "premises")
     t = tables(spark, path)
     parts = write_parts(spark, path, folder)
-    reports = premise_reports(parts)
+    figures = R.lot_figures(parts)
+    write_table(figures, f"{folder}/_lots")
+    reports = premise_reports(parts, read_written(spark, f"{folder}/_lots", figures))
     # The reports are independent jobs over the written parts; submitting a
     # few at once keeps the cluster busy while each one's small final stages run.
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:

@@ -19,7 +19,8 @@ def bundle(spark, sf001, tmp_path_factory):
     return out, manifest
 
 
-@pytest.mark.parametrize("name", ["premise_parts", "sellable_summary", "section_indicators",
+@pytest.mark.parametrize("name", ["premise_parts", "sellable_summary", "section_indicators", "lots",
+                                  "sellable_area", "area_totals", "area_mismatches", "object_summary", "budget_inputs",
                                   "technical_register", "crm_lot_view", "find_premises",
                                   "section_lots", "crm_reconcile", "crm_reconcile_summary"])
 def test_bundle_outputs_equal_jobs(spark, sf001, bundle, name):
@@ -34,6 +35,14 @@ def test_bundle_outputs_equal_jobs(spark, sf001, bundle, name):
     assert spark_rows(written.select(*expected.columns)) == spark_rows(expected)
 
 
+def test_lot_reports_read_the_lot_table_alone(spark, bundle):
+    out, _ = bundle
+    reports = bundles.premise_reports(spark.read.parquet(f"{out}/premise_parts"), spark.read.parquet(f"{out}/_lots"))
+    for name in ("lots", "sellable_area", "sellable_summary", "area_totals", "area_mismatches", "object_summary",
+                 "budget_inputs"):
+        assert {f.rsplit("/", 2)[1] for f in reports[name].inputFiles()} == {"_lots"}
+
+
 def test_bundle_reconciles_sales(spark, bundle):
     out, manifest = bundle
     assert manifest["crm_reconcile"][1] > 0
