@@ -14,6 +14,7 @@ from storeys.operators import premise_reports as R
 from storeys.operators import premises as P
 from storeys.operators.eav import titled_values
 from storeys.operators.joins import join_bounded
+from storeys.operators.rules import parameter_rules as find_rules
 from storeys.plans.common import parts, premise_calcs, tables
 from storeys.sources.sinks import read_written, run_folder, write_clustered, write_table
 
@@ -116,6 +117,21 @@ def premise_values(spark: SparkSession, path: str) -> DataFrame:
     return premise_value_rows(spark, path)
 
 
+def _rules(spark: SparkSession, path: str, least: float) -> tuple[DataFrame, DataFrame]:
+    t = tables(spark, path)
+    return find_rules(P.premise_elements(t.param_values, t.params, premise_calcs(t), t.version_count), least)
+
+
+def parameter_rules(spark: SparkSession, path: str, least: float = 0.9) -> DataFrame:
+    """Premises parameters that determine another, found in the current values."""
+    return _rules(spark, path, least)[0]
+
+
+def parameter_rule_exceptions(spark: SparkSession, path: str, least: float = 0.9) -> DataFrame:
+    """Elements that break such a rule, with the value that the rule would give."""
+    return _rules(spark, path, least)[1]
+
+
 def flat_type_mix(spark: SparkSession, path: str) -> DataFrame:
     """Flats per flat type, by design typology and by sales type."""
     return R.flat_type_mix(_parts(spark, path))

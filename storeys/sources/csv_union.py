@@ -4,13 +4,14 @@ A multi-file CSV read binds columns by position, so files listing the same
 columns in another order, or missing some, would silently swap values.  Here
 files are grouped by their header line; each group is read with a schema in
 its own header order, and the groups are stacked by name with missing
-columns as nulls.  Only one header line per file is read on the driver; the
-rows are read by the executors.
+columns as nulls.  Only one header line per file is read on the driver, of many
+files at a time; the rows are read by the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from storeys.sources.files import first_line, list_files
 
+# Headers read at the same time; each waits for storage, not for a processor.
+HEADERS_AT_ONCE = 32
+
 
 def _split_header(line: str, sep: str) -> list[str]:
     return [h.strip().strip('"') for h in line.split(sep)]
@@ -38,8 +42,9 @@ def csv_union(spark: SparkSession, paths: str | Sequence[str], schema: StructTyp
         files += list_files(spark, p)
     types = {f.name: f.dataType for f in schema.fields}
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        line = first_line(spark, f, encoding)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda f: first_line(spark, f, encoding), files))
+    for f, line in zip(files, headers):
         if line is None:
             continue
         groups.setdefault(tuple(_split_header(line, sep)), []).append(f)
