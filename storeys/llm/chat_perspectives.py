@@ -49,11 +49,11 @@ def _rendered(turns: Column, speaker: Column) -> Column:
 def _in_parts(rows: DataFrame) -> DataFrame:
     """``rows`` with ``part``: the turn's rank in its dialogue over :data:`PART_TURNS`.
 
-    Only dialogues of more than one part are sorted, over as many tasks as their
+    The first system turn of part 0 comes again in every later part.  Only dialogues of more than one part are sorted, over as many tasks as their
     turns fill; ranks go on from one task to the next.
     """
     long = stored(rows.groupBy("conversation").count().where(F.col("count") > PART_TURNS).select(
-        F.col("conversation").alias("long")), "long-dialogues")
+        F.col("conversation").alias("long"), F.floor((F.col("count") - 1) / PART_TURNS).alias("last")), "long-dialogues")
     is_long = F.col("conversation").eqNullSafe(F.col("long"))
     # The row's own number lets equal turns go to several tasks.
     order = ["conversation", "number", "name", "text", "row"]
@@ -66,9 +66,14 @@ def _in_parts(rows: DataFrame) -> DataFrame:
         F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).withColumn(
         "before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     rank = F.col("at") - F.col("first") + F.col("before")
-    ranked = placed.join(starts, F.col("conversation").eqNullSafe(F.col("held_in")) & (F.col("task") == F.col("in_task")))
+    ranked = placed.join(starts, F.col("conversation").eqNullSafe(F.col("held_in")) & (F.col("task") == F.col("in_task"))).select(
+        *rows.columns, F.floor(rank / PART_TURNS).alias("part"))
+    opening = ranked.where((F.col("part") == 0) & (F.col("name") == SYSTEM)).groupBy("conversation").agg(
+        F.min(F.struct("number", "name", "text")).alias("turn"))
+    repeated = opening.join(long, is_long).select(
+        "conversation", "turn.*", F.explode(F.sequence(F.lit(1).cast("long"), "last")).alias("part"))
     return rows.join(long, is_long, "left_anti").withColumn("part", F.lit(0).cast("long")).unionByName(
-        ranked.select(*rows.columns, F.floor(rank / PART_TURNS).alias("part")))
+        ranked).unionByName(repeated)
 
 
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
@@ -79,7 +84,8 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     the end mark belongs to them.  The first column bears the name of the
     conversation column.  Turns go in order of their number, equal numbers by
     speaker and text, and turns without a number come first.  ``part`` counts
-    stretches of :data:`PART_TURNS` turns.  A turn without speaker is
+    stretches of :data:`PART_TURNS` turns; later ones repeat the system turn that the
+    dialogue opens with.  A turn without speaker is
     by ``unknown``, one without text is empty, repeated turns stay, and turns
     without conversation form one together.  A dialogue of system turns only
     has no speaker and gives no example.

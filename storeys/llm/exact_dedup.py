@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from storeys.llm.cuckoo import CuckooIndex
 from storeys.llm.shares import join_counted
@@ -105,9 +106,8 @@ def live_digests(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def _live(digested: DataFrame, known: DataFrame | None, withdrawn: DataFrame | None) -> DataFrame:
     id_type = digested.dtypes[0][1]
     ddl = f"bucket int, digest string, group_size bigint, keep_length bigint, keep_id {id_type}"
-    arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
     schema = pa.schema([("bucket", pa.int32()), ("digest", pa.string()), ("group_size", pa.int64()),
-                        ("keep_length", pa.int64()), ("keep_id", arrow[id_type])])
+                        ("keep_length", pa.int64()), ("keep_id", to_arrow_type(digested.schema["id"].dataType))])
     bucket = F.conv(F.substring("digest", 1, 4), 16, 10).cast("int").alias("bucket")
     insert = F.lit(INSERT).alias("change")
 
@@ -131,9 +131,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      known: DataFrame | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
     """One row per document: (id, digest, group_size, keep_id, kept).
 
-    ``id`` bears the name of the id column.  Null texts count as empty; an
-    empty table gives no rows.  Rows that repeat a kept id and text are all
-    kept: they are one document delivered twice.  A withdrawn text has no
+    ``id`` bears the name of the id column and may have any type that has an
+    order.  Null texts count as empty; an empty table gives no rows.  Rows of a
+    group that share the id that stays are all kept, also where their white space
+    differs: they count as one document delivered twice.  A withdrawn text has no
     ``keep_id``, a ``group_size`` of 0 and is not kept.
     """
     digested = stored(_digested(docs, doc_id, text), "digests")

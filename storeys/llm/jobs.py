@@ -65,7 +65,8 @@ def quality_rules(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _held_out(parts: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % parts == 0
+    """Whether a document is one of every so many held out; one without id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 0, F.lit(False))
 
 
 def quality_model(spark: SparkSession, path: str) -> QualityModel:
