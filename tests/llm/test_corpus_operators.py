@@ -336,9 +336,8 @@ def test_one_of_each_group_stays_whatever_its_id(spark):
     assert {tuple(r) for r in kept.collect()} == {(None, a), (None, b), (3, c), (9, d), (4, e)} and kept.count() == 5
 
 
-def test_threshold_follows_all_labels(spark, monkeypatch):
+def test_threshold_follows_all_labels(spark):
     # Made-up texts, one in ten labelled bad; good and bad ones overlap.
-    monkeypatch.setattr(quality_classifier, "SAMPLE", 40)
     draw = np.random.default_rng(5)
     texts = [" ".join("ok" if x < 0.5 + 0.1 * (i % 10 > 0) else "99" for x in draw.random(40)) for i in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -346,6 +345,21 @@ def test_threshold_follows_all_labels(spark, monkeypatch):
     assert 0.02 < (scores < 0.3).mean() < 0.25
 
 
+def test_quality_is_learned_from_all_pairs_of_labelled_documents(spark):
+    # Made-up texts: few of very many bad ones shout, and only these tell of it.
+    calm, loud = "some calm words.", "SOME LOUD WORDS!"
+    docs = spark.range(24_000).selectExpr("id AS doc_id", f"if(id % 2 = 0 OR id % 2999 > 0, '{calm}', '{loud}') AS text")
+    model = fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 AS int)"))
+    n = docs.where(f"text = '{loud}'").count()
+    gap = np.array(quality_classifier.features(calm)) - np.array(quality_classifier.features(loud))
+    # Where the loss over all pairs is least, its slope and that of the penalty cancel out.
+    share = n / 12_000
+    spread = np.abs(gap) * np.sqrt(n / 24_000 * (1 - n / 24_000)) + 1e-3
+    slope = share * gap / (1 + np.exp(gap @ model.weights))
+    assert n == 4 and model.weights @ gap > 0
+    assert np.allclose(slope / spread, quality_classifier.PENALTY * model.weights * spread, atol=1e-5)
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(20_100).selectExpr("id as doc_id", "concat('word', id % 7, ' end') as text")
     assert set(likelihood_ratios(docs, docs.select("doc_id"), "doc_id", "text")) == {0.0}
