@@ -8,6 +8,7 @@ from itertools import permutations
 
 import pytest
 
+from storeys.operators import rules as operator
 from storeys.operators.rules import parameter_rules
 
 SCHEMA = "calc_id string, model_version_element_id string, attrs map<string,string>, conflicts array<string>, note string"
@@ -70,3 +71,22 @@ def test_rules_and_exceptions_equal_brute_force(spark, least):
 def test_no_elements_have_no_rules(spark):
     rules, exceptions = parameter_rules(spark.createDataFrame([], SCHEMA))
     assert rules.count() == exceptions.count() == 0
+
+
+def test_only_pairs_that_may_be_rules_are_counted(spark):
+    elements = operator._numbered(spark.createDataFrame(list(invented_elements()), SCHEMA))
+    titles = operator._titles(elements)
+    pairs = operator._pairs(elements, titles)
+    assert not pairs.where("title = 'own' OR dependent = 'flag'").count()
+    candidates = {(r.title, r.dependent, r.within_calc) for r in operator._candidates(pairs, titles, 0.9).collect()}
+    assert {("kind", "category", False), ("flat", "area", True)} <= candidates
+    # Colours are drawn at random, so they go with every flat in turn.
+    assert not {("flat", "colour", False), ("flat", "colour", True)} & candidates
+
+
+def test_a_calculation_lies_together(spark):
+    rows = [(f"c{i % 40}", f"e{i}", {"a": "1"}, [], "x") for i in range(4000)]
+    placed = operator._numbered(spark.createDataFrame(rows, SCHEMA).repartition(5)).selectExpr("calc_id", "spark_partition_id() AS part")
+    parts = placed.distinct().groupBy("calc_id").count().collect()
+    # Most are in one of the eight partitions, and at the ends of these in two.
+    assert len(parts) == 40 and sum(r["count"] for r in parts) <= 47
